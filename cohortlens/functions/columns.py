@@ -180,3 +180,13 @@ def start_of_day(day) -> Column:
 def day_number(c: str | Column) -> Column:
     """Days since 1970-01-01, for ordering dates inside struct keys."""
     return F.unix_date(col_(c))
+
+
+def local_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone,
+    computed from its calendar fields so that no session time zone (and no
+    daylight-saving fold) can reorder two values."""
+    t = col_(ts)
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    fraction = F.date_format(t, "SSSSSS").cast("long")
+    return F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000 + seconds.cast("long") * 1_000_000 + fraction
