@@ -93,9 +93,15 @@ class CohortBuild:
 
     @cached_property
     def rates(self) -> DataFrame:
-        """Counts with tardy and unexcused-absence rates."""
-        return self.counts.select(
-            "*",
+        """Counts with tardy and unexcused-absence rates (and the latest
+        status key, for the per-student pass)."""
+        return self.summary.select(
+            STUDENT,
+            "scholar_grade",
+            "start_date",
+            "end_date",
+            *C.COUNT_COLUMNS,
+            "latest_key",
             rounded_rate("tardy_days", "total_for_tardy").alias("tardy_percent"),
             rounded_rate("absent_days", "total_days").alias("absent_percent"),
         )
@@ -163,8 +169,13 @@ class CohortBuild:
 
     @cached_property
     def per_student(self) -> DataFrame:
-        """The kept (student, grade) row with the earliest start, then the
-        smallest grade, and how many grade rows the student had."""
+        """One row per student, from one pass over the per-grade summary.
+
+        Keeps the non-excluded grade row with the earliest start, then the
+        smallest grade, counts those grade rows, and takes the latest status
+        over all grade rows (excluded ones included). Doing all three in one
+        aggregate keeps the year-to-date status slice to a single scan.
+        """
         payload = [
             "start_date",
             "scholar_grade",
@@ -175,11 +186,18 @@ class CohortBuild:
             "last_sa_day",
             "attrited",
         ]
-        agg = self.kept.groupBy(STUDENT).agg(
-            F.count(F.lit(1)).alias("grade_rows"),
-            F.min(F.struct(*[F.col(c) for c in payload])).alias("k"),
+        keep = ~self._early()
+        agg = self.labelled.groupBy(STUDENT).agg(
+            F.sum(F.when(keep, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("grade_rows"),
+            F.min(F.when(keep, F.struct(*[F.col(c) for c in payload]))).alias("k"),
+            F.min("latest_key").alias("status"),
+        )
+        return agg.filter(F.col("grade_rows") > 0).select(
+            STUDENT,
+            "grade_rows",
+            *[F.col(f"k.{c}").alias(c) for c in payload],
+            *[F.col(f"status.{c}").alias(c) for c in ("school_cd", "ell_status", "sped_status", "frpl_status")],
         )
-        return agg.select(STUDENT, "grade_rows", *[F.col(f"k.{c}").alias(c) for c in payload])
 
     @cached_property
     def collapse(self) -> DataFrame:
@@ -214,14 +232,12 @@ class CohortBuild:
         """The feature table: one row per student, columns in FEATURE_COLUMNS order."""
         base = self.per_student
         enr = self.enrollment.select(STUDENT, "new_v_returning")
-        status = self.latest_status
         inc = self.incidents
         addr = self.addresses
         com = self.commutes.select(STUDENT, "commute")
         gen = self.genders.select(STUDENT, "gender_female")
         wide = (
             base.join(enr, STUDENT, "left")
-            .join(status, STUDENT, "left")
             .join(inc, STUDENT, "left")
             .join(addr, STUDENT, "left")
             .join(com, STUDENT, "left")

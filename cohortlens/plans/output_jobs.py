@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cohortlens.plans.cohort_jobs import scoring_features
 from cohortlens.plans.report import REPORT_COLUMNS, risk_report
 from cohortlens.session import scratch_dir
-from cohortlens.sources.sinks import partition_path, read_csv, read_partitioned, write_csv, write_partition
+from cohortlens.sources.sinks import partition_path, path_exists, read_csv, read_partitioned, write_csv, write_partition
 from cohortlens.spec import as_date
 
 REPORT_SCHEMA = T.StructType(
@@ -75,10 +75,7 @@ FEATURE_SCHEMA = T.StructType(
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` finished: Spark leaves a _SUCCESS marker
     only when the job commits."""
-    try:
-        return spark.read.format("binaryFile").load(f"{path.rstrip('/')}/_SUCCESS").limit(1).count() > 0
-    except Exception:
-        return False
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def run_report(spark: SparkSession, data_dir: str, table_path: str, run_date=None, write: bool = True) -> DataFrame:

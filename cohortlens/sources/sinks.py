@@ -14,14 +14,16 @@ from pyspark.sql import types as T
 
 # Options that make Spark's CSV files round-trip text with commas, quotes,
 # line breaks and non-ASCII letters: quotes doubled inside quoted fields,
-# UTF-8, nulls as empty unquoted fields and empty text as "".
+# UTF-8, surrounding spaces kept, and nulls as empty unquoted fields. Empty text keeps Spark's default
+# of a quoted "" on write, read back as empty text.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -65,10 +67,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On reading, the parser hands an unquoted empty field over as the null marker
+# and a quoted "" as empty text; Spark then turns values equal to nullValue
+# into null. A marker no text holds keeps empty text apart from null.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files written by ``write_csv`` with the given schema; quoted
-    fields may span lines."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read CSV files written by ``write_csv`` with the given schema: quoted
+    fields may span lines, empty fields are null and "" is empty text."""
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_MARKER)
+        .option("multiLine", "true")
+        .csv(path)
+    )
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -78,3 +92,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except Exception:
         return False
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -172,7 +172,7 @@ def test_later_rows_change_nothing_and_order_does_not_matter(spark):
     shifted = later.withColumn("attendance_status", F.lit("A")).withColumn("excused", F.lit("False"))
     reordered = src.daily_status.filter(F.col("date_key") <= F.lit(SCORING.as_of)).unionByName(shifted).repartition(7, "school_cd")
     again = CohortBuild(src.with_status(reordered), SCORING).features
-    assert sorted(base.collect()) == sorted(again.collect())
+    assert sorted(base.collect(), key=repr) == sorted(again.collect(), key=repr)
 
 
 def test_feature_laws_on_odd_tables(spark):
