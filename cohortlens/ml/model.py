@@ -12,6 +12,7 @@ through scoring unchanged.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.session import materialize, scratch_dir
+from cohortlens.sources.sinks import path_exists
 
 # The eleven model inputs, in vector order.
 FEATURES = (
@@ -151,24 +153,45 @@ class EmptyTrainingSet(ValueError):
     """The training cohort has no rows, so there is nothing to learn from."""
 
 
-def fit(training_features: DataFrame, params: BoostingParams = DEFAULT_PARAMS, save_to: str | None = None) -> FittedModel:
+def _fingerprint(stats, params: BoostingParams, spark_version: str) -> str:
+    """Key of a fitted model: the training inputs' row count, label count and
+    order-independent content hash, the settings and the Spark version. The
+    fit is deterministic (seed 0), so equal keys mean equal models."""
+    text = repr((int(stats["n"]), int(stats["pos"] or 0), str(stats["content"]), params, FEATURES, spark_version))
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
+
+
+def fit(
+    training_features: DataFrame,
+    params: BoostingParams = DEFAULT_PARAMS,
+    save_to: str | None = None,
+    store: str | None = None,
+) -> FittedModel:
     """Fit the classifier on every training row and save it with its indexes.
 
     The training inputs are checkpointed first: boosting reads them once per
     tree level, and a lost executor then re-reads the checkpoint instead of
-    rebuilding the features from the sources.
+    rebuilding the features from the sources. With a ``store`` folder, a
+    model already saved there for the same inputs and settings is loaded
+    instead of being fitted again.
     """
     spark = training_features.sparkSession
     cols = [_raw_col(c) if c in CATEGORICAL else input_col(c) for c in FEATURES]
     inputs = materialize(with_inputs(training_features, with_label=True).select(*cols, LABEL))
+    row_hash = F.xxhash64(*[F.col(c) for c in cols], F.col(LABEL)).cast("decimal(38,0)")
     stats = inputs.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(LABEL).alias("pos"),
+        F.sum(row_hash).alias("content"),
         *[F.countDistinct(_raw_col(c)).alias(c) for c in CATEGORICAL],
     ).first()
     n = int(stats["n"])
     if n == 0:
         raise EmptyTrainingSet("the training cohort is empty: no student was enrolled on the training as-of date")
+    if store and not save_to:
+        save_to = f"{store.rstrip('/')}/{_fingerprint(stats, params, spark.version)}"
+        if path_exists(spark, f"{save_to}/metadata/_SUCCESS") and path_exists(spark, f"{save_to}/stages"):
+            return FittedModel(PipelineModel.load(save_to), save_to, n, int(stats["pos"] or 0))
     # maxBins must exceed the number of categories of every categorical input.
     max_bins = max(params.min_max_bins, max(int(stats[c]) for c in CATEGORICAL) + 2)
     gbt = GBTClassifier(

@@ -169,12 +169,11 @@ def upsert_status_versions(incoming: DataFrame, table_path: str, table_exists: b
     """
     spark = incoming.sparkSession
     cols = SCHEMAS["daily_status"].fieldNames()
-    merged_input = incoming.select(*cols)
+    merged = latest_versions(incoming.select(*cols))
     if table_exists:
         days = incoming.select("date_key").distinct()
         current = spark.read.schema(SCHEMAS["daily_status"]).parquet(table_path).join(days, "date_key", "left_semi")
-        merged_input = merged_input.unionByName(current.select(*cols))
-    merged = materialize(latest_versions(merged_input))
+        merged = materialize(latest_versions(incoming.select(*cols).unionByName(current.select(*cols))))
     merge_partitions(merged, table_path, "date_key")
     return spark.read.schema(SCHEMAS["daily_status"]).parquet(table_path).select(*cols)
 

@@ -17,6 +17,7 @@ from cohortlens.functions.columns import commute_label, restore_grade, risk_band
 from cohortlens.ml import explain as X
 from cohortlens.ml.model import DEFAULT_PARAMS, FEATURES, BoostingParams, FittedModel, fit, score
 from cohortlens.plans.features import build_features
+from cohortlens.session import work_root
 from cohortlens.sources.tables import STUDENT, Sources, load_sources
 from cohortlens.spec import SCORING, TRAINING, CohortSpec, as_date, specs_for_run_date
 
@@ -54,15 +55,21 @@ def fitted_model(
     params: BoostingParams = DEFAULT_PARAMS,
     sources: Sources | None = None,
 ) -> FittedModel:
-    """The model fitted on the training cohort of ``data_dir``; fitted once
-    per session and reused."""
+    """The model fitted on the training cohort of ``data_dir``: fitted once
+    per session, and across sessions loaded from the model store in the
+    shared work folder when the training inputs are unchanged."""
     key = (spark.sparkContext.applicationId, data_dir, training, params)
     if key not in _FITTED:
         src = sources or load_sources(spark, data_dir)
-        _FITTED[key] = fit(build_features(src, training), params)
+        _FITTED[key] = fit(build_features(src, training), params, store=model_store(spark))
     return _FITTED[key]
 
 
+def model_store(spark: SparkSession) -> str:
+    """Folder of saved models, keyed by training inputs and settings."""
+    return f"{work_root(spark)}/cohortlens/models"
+
+
 def explainer_for(spark: SparkSession, model: FittedModel) -> X.Explainer:
     """Attribution tables of a saved model, built once per model."""
     if model.path not in _EXPLAINERS:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import getpass
+import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,8 +15,10 @@ def work_root(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints, saved models and result tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh temporary folder; on a cluster a missing setting is an
-    error, because a machine-local folder would not survive a lost executor.
+    one uses a folder of its own under the system temporary folder (the same
+    one for every local session of the user, so saved models are reused); on
+    a cluster a missing setting is an error, because a machine-local folder
+    would not survive a lost executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -21,7 +26,8 @@ def work_root(spark: SparkSession) -> str:
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints and result tables")
-        base = tempfile.mkdtemp(prefix="cohortlens-")
+        base = os.path.join(tempfile.gettempdir(), f"cohortlens-{getpass.getuser()}")
+        os.makedirs(base, exist_ok=True)
         spark.sparkContext.setCheckpointDir(base)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
@@ -41,7 +47,13 @@ def materialize(df: DataFrame) -> DataFrame:
     instead of recomputing the plan from the sources.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist while checkpointing: otherwise the plan is computed once to
+    # count and once more to write the checkpoint files.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def local_session(cores: str = "*", app_name: str = "cohortlens") -> SparkSession:
