@@ -16,7 +16,7 @@ _HELPERS = {
     "cohort_build", "attendance_code_counts", "unpivot", "key_profile", "status_rejection_reason", "validate_status",
     "clean_status", "quarantined_status", "latest_versions", "upsert_status_versions", "committed", "run_report",
     "merge_feature_history", "run_update_stream", "current_table", "attendance_count_updates", "incident_count_updates",
-    "exit_updates", "explanation_check", "build_features", "risk_report", "scoring_features_for",
+    "exit_updates", "build_features", "risk_report", "scoring_features_for",
 }
 
 

@@ -53,9 +53,12 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploded.select(STUDENT, names[F.col("pos")].alias("feature"), "attribution")
 
 
-def explanation_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per scoring student: log-odds, the model's expected log-odds and the
-    sum of attributions; the two sides must agree."""
+def explanation_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the attributions behind the report, per scoring student: the
+    model's own log-odds, the log-odds rebuilt from the trees, the model's
+    expected log-odds and the sum of the eleven attributions. Expected
+    log-odds plus the sum must equal the log-odds; a gap flags a model whose
+    saved trees and scores disagree."""
     model = fitted_model(spark, data_dir, TRAINING)
     expected = explainer_for(spark, model).expected_value
     total = F.aggregate("attributions", F.lit(0.0), lambda acc, x: acc + x)

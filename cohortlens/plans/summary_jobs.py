@@ -16,7 +16,7 @@ from cohortlens.operators import cohort as C
 from cohortlens.operators import sides as S
 from cohortlens.operators.cohort import ABSENT, NOT_APPLICABLE, PRESENT, TARDY
 from cohortlens.operators.keys import join_checked
-from cohortlens.plans.features import build_features
+from cohortlens.plans.features import CohortBuild, build_features
 from cohortlens.plans.report import risk_report
 from cohortlens.session import materialize
 from cohortlens.sources.tables import STUDENT, load_sources, read_table
@@ -222,6 +222,31 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.join(s, "feature", "full_outer").select("feature", "train_mean", "score_mean", "train_nulls", "score_nulls")
 
 
+# Missing at least this share of the days counted so far makes a student
+# chronically absent (excused and unexcused absences together).
+CHRONIC_ABSENCE_SHARE = 0.1
+
+
+def chronic_absence_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school of this year's cohort: students with counted days, and how
+    many missed at least 10% of them, excused or not. Each student counts
+    once, at the school of their latest countable day, with the day counts
+    of the grade row the feature build keeps."""
+    b = CohortBuild(load_sources(spark, data_dir), SCORING)
+    counts = b.per_student.select(STUDENT, "school_cd", "scholar_grade").join(
+        b.counts.select(STUDENT, "scholar_grade", "absent_days", "excused_absent_days", "total_days"), [STUDENT, "scholar_grade"]
+    )
+    missed = F.col("absent_days") + F.col("excused_absent_days")
+    chronic = (F.col("total_days") > 0) & (missed >= F.lit(CHRONIC_ABSENCE_SHARE) * F.col("total_days"))
+    agg = counts.groupBy(F.col("school_cd").alias("school_name")).agg(
+        count_where(F.col("total_days") > 0).alias("students"), count_where(chronic).alias("chronically_absent")
+    )
+    return agg.select(
+        "school_name", "students", "chronically_absent",
+        F.when(F.col("students") > 0, F.col("chronically_absent") / F.col("students")).alias("chronic_share"),
+    )
+
+
 def approx_commute_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate commute-time quantiles over all commute records (rank
     error about 1/accuracy), computed with a mergeable sketch."""
