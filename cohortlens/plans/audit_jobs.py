@@ -32,25 +32,29 @@ def _distinct_count(*cols: str) -> F.Column:
 
 def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """One row: row count, null keys, distinct keys, repeated keys and
-    repeated rows of one table."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    keys = per_key.agg(
-        F.sum("n").cast("long").alias("row_count"),
+    repeated rows of one table, from one pass over it.
+
+    Rows are reduced to distinct rows with their multiplicity (partially on
+    the map side), then to one row per key holding its rows and its distinct
+    rows, and the table's figures are sums over the keys: one chain, so the
+    table is read and shuffled once.
+    """
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = distinct.groupBy(key).agg(F.sum("_copies").alias("n"), F.count(F.lit(1)).alias("d"))
+    totals = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_ids"),
-        F.count(key).alias("distinct_ids"),
-        F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.lit(1))).alias("repeated_ids"),
-    )
-    rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    both = keys.unionByName(rows, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("row_count", "null_ids", "distinct_ids", "repeated_ids", "distinct_rows")]
+        F.count(key).cast("long").alias("distinct_ids"),
+        F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.lit(1))).cast("long").alias("repeated_ids"),
+        F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("distinct_rows"),
     )
-    return both.select(
+    return totals.select(
         F.lit(table_name).alias("table_name"),
-        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce("null_ids", F.lit(0)).cast("long").alias("null_ids"),
-        F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
-        F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
-        (F.coalesce("row_count", F.lit(0)) - F.coalesce("distinct_rows", F.lit(0))).cast("long").alias("repeated_rows"),
+        "row_count",
+        "null_ids",
+        "distinct_ids",
+        "repeated_ids",
+        (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
     )
 
 
@@ -127,19 +131,22 @@ def status_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct keys of each side table whose student never appears
-    in daily status."""
+    in daily status. The side tables' keys are stacked and meet the known
+    students in a single anti join, so daily status is read once."""
     known = read_table(spark, data_dir, "daily_status").select(STUDENT).distinct()
-    out = None
-    for name in SOURCE_TABLES:
-        if name == "daily_status":
-            continue
-        key = KEY_COLUMN[name]
-        side = read_table(spark, data_dir, name).select(F.col(key).alias(STUDENT)).filter(F.col(STUDENT).isNotNull())
-        orphans = side.join(known, STUDENT, "left_anti")
-        part = orphans.agg(F.count(F.lit(1)).alias("orphan_rows"), F.countDistinct(STUDENT).alias("orphan_ids"))
-        part = part.select(F.lit(name).alias("table_name"), "orphan_rows", "orphan_ids")
-        out = part if out is None else out.unionByName(part)
-    return out
+    sides = [name for name in SOURCE_TABLES if name != "daily_status"]
+    keys = None
+    for name in sides:
+        part = read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), F.col(KEY_COLUMN[name]).alias(STUDENT))
+        keys = part if keys is None else keys.unionByName(part)
+    orphans = keys.filter(F.col(STUDENT).isNotNull()).join(known, STUDENT, "left_anti")
+    counts = orphans.groupBy("table_name").agg(F.count(F.lit(1)).alias("orphan_rows"), F.countDistinct(STUDENT).alias("orphan_ids"))
+    names = spark.createDataFrame([(n,) for n in sides], "table_name string")
+    return names.join(F.broadcast(counts), "table_name", "left").select(
+        "table_name",
+        F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
+        F.coalesce("orphan_ids", F.lit(0)).cast("long").alias("orphan_ids"),
+    )
 
 
 STATUS_KEY = [STUDENT, "date_key", "scholar_grade", "school_cd"]

@@ -185,6 +185,8 @@ class CohortBuild:
             "absent_percent",
             "last_sa_day",
             "attrited",
+            "absent_days",
+            "excused_absent_days",
         ]
         keep = ~self._early()
         agg = self.labelled.groupBy(STUDENT).agg(

@@ -232,10 +232,7 @@ def chronic_absence_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     many missed at least 10% of them, excused or not. Each student counts
     once, at the school of their latest countable day, with the day counts
     of the grade row the feature build keeps."""
-    b = CohortBuild(load_sources(spark, data_dir), SCORING)
-    counts = b.per_student.select(STUDENT, "school_cd", "scholar_grade").join(
-        b.counts.select(STUDENT, "scholar_grade", "absent_days", "excused_absent_days", "total_days"), [STUDENT, "scholar_grade"]
-    )
+    counts = CohortBuild(load_sources(spark, data_dir), SCORING).per_student
     missed = F.col("absent_days") + F.col("excused_absent_days")
     chronic = (F.col("total_days") > 0) & (missed >= F.lit(CHRONIC_ABSENCE_SHARE) * F.col("total_days"))
     agg = counts.groupBy(F.col("school_cd").alias("school_name")).agg(
