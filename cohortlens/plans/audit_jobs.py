@@ -32,29 +32,44 @@ def _distinct_count(*cols: str) -> F.Column:
 
 def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """One row: row count, null keys, distinct keys, repeated keys and
-    repeated rows of one table, from one pass over it.
-
-    Rows are reduced to distinct rows with their multiplicity (partially on
-    the map side), then to one row per key holding its rows and its distinct
-    rows, and the table's figures are sums over the keys: one chain, so the
-    table is read and shuffled once.
+    repeated rows of one table.
+
+    Whole rows are not shuffled to find repeats. Rows are grouped by (key,
+    two independent 64-bit row hashes): equal rows always share a group, and
+    a hot key is spread over many groups. Groups of one row are distinct rows
+    for certain; only the rows of groups with several rows (the repeats, plus
+    any hash collision) are compared in full, so the count stays exact while
+    the shuffle carries 24 bytes per row.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = distinct.groupBy(key).agg(F.sum("_copies").alias("n"), F.count(F.lit(1)).alias("d"))
+    cols = [F.col(c) for c in df.columns]
+    hashed = df.select(F.col(key).alias("_key"), F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    groups = hashed.groupBy("_key", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
+    per_key = groups.groupBy("_key").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("n") == 1, F.lit(1)).otherwise(F.lit(0))).alias("single_groups")
+    )
     totals = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_ids"),
-        F.count(key).cast("long").alias("distinct_ids"),
-        F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.lit(1))).cast("long").alias("repeated_ids"),
-        F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_ids"),
+        F.count("_key").cast("long").alias("distinct_ids"),
+        F.count(F.when(F.col("_key").isNotNull() & (F.col("n") > 1), F.lit(1))).cast("long").alias("repeated_ids"),
+        F.coalesce(F.sum("single_groups"), F.lit(0)).cast("long").alias("single_rows"),
     )
-    return totals.select(
+    candidates = materialize(groups.filter(F.col("n") > 1).select("_key", "_h1", "_h2"))
+    tagged = df.select("*", F.col(key).alias("_key"), F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    repeated = join_checked(tagged, candidates, ["_key", "_h1", "_h2"], "left_semi").drop("_key", "_h1", "_h2")
+    distinct_repeated = repeated.distinct().agg(F.count(F.lit(1)).cast("long").alias("distinct_repeated"))
+    both = totals.unionByName(distinct_repeated, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("row_count", "null_ids", "distinct_ids", "repeated_ids", "single_rows", "distinct_repeated")]
+    )
+    return both.select(
         F.lit(table_name).alias("table_name"),
-        "row_count",
-        "null_ids",
-        "distinct_ids",
-        "repeated_ids",
-        (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("null_ids", F.lit(0)).cast("long").alias("null_ids"),
+        F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
+        F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
+        (
+            F.coalesce("row_count", F.lit(0)) - F.coalesce("single_rows", F.lit(0)) - F.coalesce("distinct_repeated", F.lit(0))
+        ).cast("long").alias("repeated_rows"),
     )
 
 
