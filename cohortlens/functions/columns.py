@@ -190,3 +190,13 @@ def local_micros(ts: str | Column) -> Column:
     seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
     fraction = F.date_format(t, "SSSSSS").cast("long")
     return F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000 + seconds.cast("long") * 1_000_000 + fraction
+
+
+# Text dates in calendars are written month-day-year without padding, e.g. 8-15-2022.
+MONTH_DAY_YEAR = "M-d-yyyy"
+
+
+def month_day_year(text: str | Column) -> Column:
+    """Date from month-day-year text such as '8-15-2022'; text that is not
+    such a date fails the job (ANSI)."""
+    return F.to_date(col_(text), MONTH_DAY_YEAR)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import count_where, day_number, normalize_grade, nulls_last
+from cohortlens.functions.columns import count_where, day_number, month_day_year, normalize_grade, nulls_last
 from cohortlens.operators.keys import join_checked
 from cohortlens.session import materialize
 from cohortlens.sources.tables import STUDENT
@@ -72,6 +72,17 @@ def year_calendar(calendar: DataFrame, school_year: str) -> DataFrame:
     )
 
 
+def calendar_from_text(calendar_text: DataFrame) -> DataFrame:
+    """A calendar given as text (school_year, scholar_grade, start and end as
+    month-day-year text) in the shape of the ``school_calendar`` table."""
+    return calendar_text.select(
+        "school_year",
+        "scholar_grade",
+        month_day_year("start_date").alias("start_date"),
+        month_day_year("end_date").alias("end_date"),
+    )
+
+
 def grade_calendar_lookup(cohort: DataFrame, calendar: DataFrame, school_year: str) -> DataFrame:
     """Each cohort pair with its grade's first and last day. A grade without
     a calendar row (such as 'PK' or null) keeps its row with null dates.

@@ -117,3 +117,14 @@ def test_local_micros_orders_like_timestamps(spark):
     got = [r[0] for r in df.select(C.local_micros("x")).collect()]
     epoch = dt.datetime(1970, 1, 1)
     assert got == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
+
+
+def test_month_day_year_dates(spark):
+    from cohortlens.operators.cohort import calendar_from_text
+
+    rows = [("2022-2023", "0", "8-15-2022", "6-16-2023"), ("2022-2023", "9", "8-8-2022", "6-7-2023")]
+    cal = calendar_from_text(spark.createDataFrame(rows, "school_year string, scholar_grade string, start_date string, end_date string"))
+    got = [tuple(r) for r in cal.collect()]
+    assert got == [("2022-2023", "0", dt.date(2022, 8, 15), dt.date(2023, 6, 16)), ("2022-2023", "9", dt.date(2022, 8, 8), dt.date(2023, 6, 7))]
+    with pytest.raises(Exception):
+        one_column(spark, ["2022-08-15x"], "string").select(C.month_day_year("x")).collect()
