@@ -111,19 +111,28 @@ def countable_status(daily_status: DataFrame, lo: dt.date | None, as_of: dt.date
     return daily_status.filter(cond)
 
 
-def attendance_window_days(daily_status: DataFrame, pairs: DataFrame, calendar: DataFrame, school_year: str, as_of: dt.date) -> DataFrame:
+def attendance_window_days(
+    daily_status: DataFrame,
+    pairs: DataFrame,
+    calendar: DataFrame,
+    school_year: str,
+    as_of: dt.date,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Each cohort pair's countable status rows from its grade's first day up
     to the earlier of its last day and ``as_of``, both ends included.
 
     ``pairs`` is the output of ``grade_calendar_lookup``. Rows of the student
     count whatever their own grade, school or school year; a student with two
-    cohort grades has their days once per grade.
+    cohort grades has their days once per grade. ``extra`` names further
+    status columns to carry (such as ``loaded_at``).
     """
     lo = earliest_start(calendar, school_year)
     if lo is None:
-        return _empty_window(daily_status, pairs)
+        return _empty_window(daily_status, pairs, extra)
     status = countable_status(daily_status, lo, as_of).select(
-        STUDENT, "date_key", "school_cd", "ell_status", "sped_status", "frpl_status", "attendance_status", "excused"
+        STUDENT, "date_key", "school_cd", "ell_status", "sped_status", "frpl_status", "attendance_status", "excused",
+        *extra,
     )
     dated = materialize(pairs.filter(F.col("start_date").isNotNull()))
     joined = join_checked(status, dated, STUDENT, "inner")
@@ -141,16 +150,18 @@ def attendance_window_days(daily_status: DataFrame, pairs: DataFrame, calendar:
         "frpl_status",
         "attendance_status",
         "excused",
+        *extra,
     )
 
 
-def _empty_window(daily_status: DataFrame, pairs: DataFrame) -> DataFrame:
+def _empty_window(daily_status: DataFrame, pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     s = daily_status.select(
-        STUDENT, "date_key", "school_cd", "ell_status", "sped_status", "frpl_status", "attendance_status", "excused"
+        STUDENT, "date_key", "school_cd", "ell_status", "sped_status", "frpl_status", "attendance_status", "excused",
+        *extra,
     )
     return pairs.join(s, STUDENT, "inner").filter(F.lit(False)).select(
         STUDENT, "scholar_grade", "start_date", "end_date", "date_key", "school_cd", "ell_status",
-        "sped_status", "frpl_status", "attendance_status", "excused",
+        "sped_status", "frpl_status", "attendance_status", "excused", *extra,
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort as C
 from cohortlens.operators import sides as S
+from cohortlens.operators import streaks as R
 from cohortlens.plans.features import FEATURE_COLUMNS, CohortBuild, point_in_time
 from cohortlens.sources.tables import STUDENT, load_sources
 from cohortlens.spec import SCORING, TRAINING, CohortSpec, as_date
@@ -57,6 +58,18 @@ def attendance_counts(spark: SparkSession, data_dir: str, as_of=None, school_yea
     return cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year)).counts
 
 
+def absence_streaks(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
+    """Per cohort member with counted days this year: the longest and the
+    current run of consecutive unexcused absences, an early-warning signal
+    that rates averaged over the year hide."""
+    b = cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year))
+    s = b.spec
+    rows = C.attendance_window_days(
+        b.sources.daily_status, b.pairs, b.sources.calendar, s.school_year, s.as_of, extra=("loaded_at",)
+    )
+    return R.absence_streaks(rows)
+
+
 def _rates(build: CohortBuild) -> DataFrame:
     return build.rates.select(STUDENT, "scholar_grade", "total_days", "tardy_percent", "absent_percent")
 
