@@ -77,6 +77,22 @@ class BoostingParams:
 
 DEFAULT_PARAMS = BoostingParams()
 
+# Training rows per partition while fitting. Boosting runs several small jobs
+# per tree, each with one task per partition, so a few thousand rows spread
+# over many partitions spend their time launching tasks; large cohorts still
+# use every core. Override with the session setting cohortlens.fitRowsPerPartition.
+DEFAULT_FIT_ROWS_PER_PARTITION = 50_000
+
+
+def fit_partitions(spark, rows: int) -> int:
+    """Partitions for fitting ``rows`` training rows: one per
+    ``cohortlens.fitRowsPerPartition`` rows, at least one, at most the
+    session's default parallelism."""
+    value = spark.conf.get("cohortlens.fitRowsPerPartition", None)
+    per_partition = int(value) if value else DEFAULT_FIT_ROWS_PER_PARTITION
+    wanted = -(-rows // per_partition)
+    return max(1, min(wanted, spark.sparkContext.defaultParallelism))
+
 
 def with_inputs(features: DataFrame, with_label: bool = False) -> DataFrame:
     """Feature rows plus their unindexed model inputs.
@@ -171,7 +187,9 @@ def fit(
 
     The training inputs are checkpointed first: boosting reads them once per
     tree level, and a lost executor then re-reads the checkpoint instead of
-    rebuilding the features from the sources. With a ``store`` folder, a
+    rebuilding the features from the sources. Their partitions are then
+    merged, without a shuffle, to the number ``fit_partitions`` gives for the
+    row count. With a ``store`` folder, a
     model already saved there for the same inputs and settings is loaded
     instead of being fitted again.
     """
@@ -192,6 +210,9 @@ def fit(
         save_to = f"{store.rstrip('/')}/{_fingerprint(stats, params, spark.version)}"
         if path_exists(spark, f"{save_to}/metadata/_SUCCESS") and path_exists(spark, f"{save_to}/stages"):
             return FittedModel(PipelineModel.load(save_to), save_to, n, int(stats["pos"] or 0))
+    parts = fit_partitions(spark, n)
+    if parts < inputs.rdd.getNumPartitions():
+        inputs = inputs.coalesce(parts)
     # maxBins must exceed the number of categories of every categorical input.
     max_bins = max(params.min_max_bins, max(int(stats[c]) for c in CATEGORICAL) + 2)
     gbt = GBTClassifier(
