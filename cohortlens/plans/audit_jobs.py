@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import day_number, local_micros, nulls_last
+from cohortlens.functions.columns import count_where, day_number, local_micros, normalize_grade, nulls_last
 from cohortlens.operators.cohort import ABSENT, EXCUSED_NO, EXCUSED_YES, NOT_APPLICABLE, PRESENT, TARDY
 from cohortlens.operators.keys import first_per_key, join_checked
 from cohortlens.session import materialize, scratch_dir
@@ -246,3 +246,50 @@ def school_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.filter(F.col("schools") >= 2).select(
         STUDENT, "school_yr", "schools", F.col("first.s").alias("first_school"), F.col("last.s").alias("last_school")
     )
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school year and school: countable status rows (status neither null
+    nor 'N/A') and how many fall outside their grade's calendar window for
+    that year, before its first day, after its last day, or in a grade or
+    year without a calendar row (such as 'PK' or a null grade), with the
+    first and last status day. A school whose rows sit outside the windows
+    points at calendar rows that no longer match that school; the attendance
+    jobs silently drop those rows.
+
+    A grade's window runs from its earliest first day to its latest last day
+    in the year. The calendar holds one row per year and grade, so it is
+    broadcast; the aggregate is computed partially on the map side, so a
+    school with a large share of the rows does not load one task.
+    """
+    s = F.col("attendance_status")
+    rows = read_table(spark, data_dir, "daily_status").filter(s.isNotNull() & (s != NOT_APPLICABLE)).select(
+        "school_yr", "school_cd", "date_key", normalize_grade("scholar_grade").alias("scholar_grade")
+    )
+    windows = (
+        read_table(spark, data_dir, "school_calendar")
+        .groupBy(F.col("school_year").alias("school_yr"), "scholar_grade")
+        .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+    )
+    joined = rows.join(F.broadcast(windows), ["school_yr", "scholar_grade"], "left")
+    d = F.col("date_key")
+    agg = joined.groupBy("school_yr", "school_cd").agg(
+        F.count(F.lit(1)).alias("status_rows"),
+        count_where(F.col("start_date").isNull()).alias("no_calendar_rows"),
+        count_where(d < F.col("start_date")).alias("before_start_rows"),
+        count_where(d > F.col("end_date")).alias("after_end_rows"),
+        F.min(d).alias("first_day"),
+        F.max(d).alias("last_day"),
+    )
+    outside = F.col("no_calendar_rows") + F.col("before_start_rows") + F.col("after_end_rows")
+    return agg.select(
+        "school_yr",
+        "school_cd",
+        "status_rows",
+        "no_calendar_rows",
+        "before_start_rows",
+        "after_end_rows",
+        outside.alias("outside_rows"),
+        "first_day",
+        "last_day",
+    )
