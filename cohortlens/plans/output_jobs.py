@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.plans.cohort_jobs import scoring_features
-from cohortlens.plans.report import REPORT_COLUMNS, risk_report
+from cohortlens.plans.report import REPORT_COLUMNS, band_history_changes, risk_report
 from cohortlens.session import scratch_dir
 from cohortlens.sources.sinks import partition_path, path_exists, read_csv, read_partitioned, write_csv, write_partition
 from cohortlens.spec import as_date
@@ -130,6 +130,13 @@ def as_of_backfill(spark: SparkSession, data_dir: str, table_path: str | None =
     return read_partitioned(spark, path, REPORT_SCHEMA)
 
 
+def risk_report_history_changes(spark: SparkSession, data_dir: str, table_path: str | None = None, run_dates: Iterable = BACKFILL_RUNS) -> DataFrame:
+    """Per student, the run dates on which the stored risk band changed from
+    their previous stored run, read from the dated results table after the
+    backfill of ``run_dates`` (dates already stored are not recomputed)."""
+    return band_history_changes(as_of_backfill(spark, data_dir, table_path, run_dates))
+
+
 HISTORY_RUNS = (dt.date(2023, 11, 13), dt.date(2023, 11, 14), dt.date(2023, 11, 15), dt.date(2023, 11, 14))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import commute_label, restore_grade, risk_band
@@ -132,3 +132,37 @@ def risk_report(spark: SparkSession, data_dir: str, run_date=None, params: Boost
     day = as_date(run_date, SCORING.as_of)
     training, scoring = specs_for_run_date(day)
     return risk_report_for(spark, data_dir, day, training, scoring, params).orderBy(STUDENT)
+
+
+BAND_CHANGE_COLUMNS = (
+    "sa_scholar_id",
+    "ds",
+    "previous_ds",
+    "previous_risk",
+    "attrition_risk",
+    "previous_probability",
+    "attrition_probability",
+)
+
+
+def band_history_changes(history: DataFrame) -> DataFrame:
+    """Per student, each run date (``ds``) of a dated report table whose risk
+    band differs from the student's previous stored run, with that run's date,
+    band and probability. A student absent from a run is compared with their
+    latest earlier run; a student's first run is not a change.
+
+    The window holds one student's runs, one row per stored run date, so its
+    size is bounded by the number of dates whatever the data size.
+    """
+    runs = Window.partitionBy(STUDENT).orderBy("ds")
+    with_previous = history.select(
+        STUDENT,
+        "ds",
+        "attrition_risk",
+        "attrition_probability",
+        F.lag("ds").over(runs).alias("previous_ds"),
+        F.lag("attrition_risk").over(runs).alias("previous_risk"),
+        F.lag("attrition_probability").over(runs).alias("previous_probability"),
+    )
+    changed = F.col("previous_ds").isNotNull() & ~F.col("previous_risk").eqNullSafe(F.col("attrition_risk"))
+    return with_previous.filter(changed).select(*BAND_CHANGE_COLUMNS)
