@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, token_counts
+from cohortlens.llm import byte_bpe, mixing, quality_classifier, quality_rules, token_counts
+from cohortlens.llm.labels import held_out, training_labels
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +36,25 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str |
     """Tokens of every document, and which documents exceed 512."""
     docs = corpus_table(spark, data_dir, "documents")
     return token_counts.count_tokens(docs, vocabulary("byte_bpe_50k.json", tokenizers))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighted 5, 2, 1 in turn, takes from every document."""
+    plan = mixing.plan_mix(corpus_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Repetition and vocabulary-fit measures of every document, and whether the rules keep it."""
+    return quality_rules.judge(corpus_table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model", tokenizers))
+
+
+def _with_split(scores: DataFrame, parts: int, part: int) -> DataFrame:
+    return scores.select("doc_id", held_out(parts, part).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *[c for c in scores.columns if c not in ("doc_id", "score")])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled two thirds that are not held out."""
+    labels = training_labels(corpus_table(spark, data_dir, "labels"), "quality", 3, 1)
+    scores = quality_classifier.score_quality(corpus_table(spark, data_dir, "documents"), labels)
+    return _with_split(scores, 3, 1)
