@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, mixing, quality_classifier, quality_rules, token_counts
+from cohortlens.llm import byte_bpe, language, mixing, quality_classifier, quality_rules, token_counts, toxicity
 from cohortlens.llm.labels import held_out, training_labels
 
 
@@ -58,3 +58,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = training_labels(corpus_table(spark, data_dir, "labels"), "quality", 3, 1)
     scores = quality_classifier.score_quality(corpus_table(spark, data_dir, "documents"), labels)
     return _with_split(scores, 3, 1)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the three quarters that are not held out."""
+    docs = corpus_table(spark, data_dir, "documents")
+    found = language.identify(docs, language.learn(docs, ~held_out(4, 2)))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled four fifths that are not held out."""
+    labels = training_labels(corpus_table(spark, data_dir, "labels"), "toxic", 5, 0)
+    return _with_split(toxicity.score_toxicity(corpus_table(spark, data_dir, "documents"), labels), 5, 0)
