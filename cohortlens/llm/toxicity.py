@@ -27,7 +27,8 @@ from cohortlens.session import materialize
 EXAMPLES_PER_LABEL = 4000
 MOST_TERMS = 4000
 FEWEST_DOCUMENTS = 4  # with a term, among the examples
-LEAST_EVIDENCE = 5.0  # standard errors between the term's shares of toxic and other examples
+LEAST_EVIDENCE = 4.0  # standard errors between the term's shares of toxic and other examples
+LEAST_LIFT = 8.0  # times as frequent in one kind as in the other; a lower ratio reflects topic or language
 STEM = 4
 NEAREST = 15
 BLOCK = 64
@@ -63,7 +64,8 @@ def choose_terms(examples: DataFrame) -> list[str]:
     difference = F.col("a") / toxic - (F.col("n") - F.col("a")) / (total - toxic)
     error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / (total - toxic)))
     evidence = F.when(error > 0, F.abs(difference) / error)
-    chosen = counts.withColumn("evidence", evidence).where((F.col("n") >= FEWEST_DOCUMENTS) & (F.col("evidence") >= LEAST_EVIDENCE))
+    lift = F.log((F.col("a") + 0.5) / toxic) - F.log((F.col("n") - F.col("a") + 0.5) / (total - toxic))
+    chosen = counts.withColumn("evidence", evidence).where((F.col("n") >= FEWEST_DOCUMENTS) & (F.col("evidence") >= LEAST_EVIDENCE) & (F.abs(lift) >= F.log(F.lit(LEAST_LIFT))))
     return [row["term"] for row in chosen.orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).collect()]
 
 
