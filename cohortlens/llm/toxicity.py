@@ -27,7 +27,7 @@ from cohortlens.session import materialize
 EXAMPLES_PER_LABEL = 4000
 MOST_TERMS = 4000
 FEWEST_DOCUMENTS = 4  # with a term, among the examples
-LEAST_EVIDENCE = 4.0  # standard errors between the term's shares of toxic and other examples
+LEAST_EVIDENCE = 6.0  # standard errors between the term's shares of toxic and other examples
 LEAST_LIFT = 8.0  # times as frequent in one kind as in the other; a lower ratio reflects topic or language
 STEM = 4
 NEAREST = 15
@@ -183,7 +183,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sizes = {row["label"]: float(row["count"]) for row in labels.groupBy("label").count().collect()}
     part = F.when(F.col("label") == 1, EXAMPLES_PER_LABEL / sizes.get(1.0, 1.0)).otherwise(EXAMPLES_PER_LABEL / sizes.get(0.0, 1.0))
     sample = materialize(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003))
-    terms = choose_terms(materialize(join_checked(docs.select("doc_id", "text"), sample, "doc_id")))
+    examples = join_checked(docs.select("doc_id", "text"), sample, "doc_id")
+    # Copies of one text are one piece of evidence: by their first words too, for copies with small changes.
+    terms = choose_terms(materialize(examples.dropDuplicates(["text"]).withColumn("start", F.substring("text", 1, 60)).dropDuplicates(["start"])))
     kind = docs.schema["doc_id"].dataType.simpleString()
     if not terms:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.array().cast(f"array<{kind}>").alias("neighbours"))
