@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, language, mixing, quality_classifier, quality_rules, token_counts, toxicity
+from cohortlens.llm import byte_bpe, jaccard, language, mixing, quality_classifier, quality_rules, token_counts, toxicity
 from cohortlens.llm.labels import held_out, training_labels
 
 
@@ -71,3 +71,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled four fifths that are not held out."""
     labels = training_labels(corpus_table(spark, data_dir, "labels"), "toxic", 5, 0)
     return _with_split(toxicity.score_toxicity(corpus_table(spark, data_dir, "documents"), labels), 5, 0)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to, by exact shingle overlap."""
+    return jaccard.link_documents(corpus_table(spark, data_dir, "documents"))
