@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, jaccard, language, mixing, quality_classifier, quality_rules, token_counts, toxicity
+from cohortlens.llm import binary_codes, byte_bpe, jaccard, language, mixing, quality_classifier, quality_rules, token_counts, toxicity
 from cohortlens.llm.labels import held_out, training_labels
 
 
@@ -76,3 +76,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to, by exact shingle overlap."""
     return jaccard.link_documents(corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings nearest by sign code to every hundredth one (ids divisible by 100)."""
+    vectors = corpus_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    codes = binary_codes.sign_codes(vectors)
+    found = binary_codes.nearest_codes(codes.where(F.col("id") % 100 == 0), codes, 10)
+    return found.select(F.col("query_id").alias("vec_id"), "rank", F.col("id").alias("neighbour_id"), "distance")
