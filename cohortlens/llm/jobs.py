@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import binary_codes, byte_bpe, jaccard, language, mixing, quality_classifier, quality_rules, token_counts, toxicity
+from cohortlens.llm import binary_codes, byte_bpe, jaccard, language, mixing, quality_classifier, quality_rules, repeated_passages, token_counts, toxicity
 from cohortlens.llm.labels import held_out, training_labels
 
 
@@ -84,3 +84,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = binary_codes.sign_codes(vectors)
     found = binary_codes.nearest_codes(codes.where(F.col("id") % 100 == 0), codes, 10)
     return found.select(F.col("query_id").alias("vec_id"), "rank", F.col("id").alias("neighbour_id"), "distance")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of documents, of 50 words or more, that other documents have too."""
+    return repeated_passages.find_repeats(corpus_table(spark, data_dir, "documents"))
