@@ -1,7 +1,7 @@
 """Documents whose sets of word n-grams are nearly equal, found without comparing all pairs.
 
-Two sets can only reach the threshold if they share one of a few shingles: the
-first ones of each set in any fixed order. The order used puts rare shingles
+Two sets can only reach the threshold if they share several of a few shingles:
+the first ones of each set in any fixed order. The order used puts rare shingles
 first, by a sketch of shingle counts over all documents, so what only passages
 and boilerplate share brings few documents together. Documents that meet are
 compared in tiles of similar set size: bitmaps bound the overlap from above, and
@@ -87,8 +87,17 @@ def shingle_counts(summary: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def fewest_shared(n):
+    """How many of their first shingles two similar sets share, if the smaller one has ``n`` (a number or column)."""
+    return 1 + (n - n % 20) / 20
+
+
 def first_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """key, place, set_id and n: the shingles of which similar sets share at least one, rarest first."""
+    """key, place, set_id and n: the first shingles of each set, rarest first.
+
+    If two sets overlap in at least o shingles, the first n - o + c of each have
+    c in common, whatever the order; o is at least PERCENT percent of either n.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches):
@@ -101,8 +110,9 @@ def first_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     if not len(shingles) or number in done:
                         continue
                     done.add(number)
-                    take = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + 1
+                    take = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + int(fewest_shared(len(shingles)))
                     order = np.lexsort((shingles, sent.value[(shingles % np.uint64(SKETCH_CELLS)).astype(np.int64)]))[:take]
+                    take = len(order)
                     keys.append(shingles[order].view(np.int64))
                     places.append(np.arange(take))
                     ids.append(np.full(take, number))
@@ -119,7 +129,15 @@ def shared(first: DataFrame) -> DataFrame:
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
     other_before = (F.lag("set_id").over(by_size) != F.col("set_id")) & (100 * smaller >= PERCENT * F.col("n"))
     other_after = (F.lead("set_id").over(by_size) != F.col("set_id")) & (100 * F.col("n") >= PERCENT * larger)
-    return first.distinct().withColumn("other", other_before | other_after).where("other").drop("other")
+    return first.withColumn("other", other_before | other_after).where("other").drop("other")
+
+
+def candidates(first: DataFrame) -> DataFrame:
+    """The shared rows of the sets that share enough of their first shingles to have a similar set at all."""
+    several = shared(first).dropDuplicates(["key", "set_id"])
+    smallest = F.ceil(F.col("n") * PERCENT / 100)
+    enough = F.count("*").over(Window.partitionBy("set_id")) >= fewest_shared(smallest)
+    return shared(several.withColumn("enough", enough).where("enough").drop("enough"))
 
 
 def tiles(members: DataFrame) -> DataFrame:
@@ -127,21 +145,23 @@ def tiles(members: DataFrame) -> DataFrame:
 
     ``members`` has key, set_id, n and component. Similar sets lie in the same
     band of sizes or in neighbouring ones, so a tile holds two bands; sets that
-    are already connected need no tile. Tiles of over TILE_ROWS sets are split
-    into all pairs of blocks.
+    are already connected need no tile. Similar sets share many keys, so tiles
+    with the same members are one: a tile is known by the sum of its members'
+    hashes. Tiles of over TILE_ROWS sets are split into all pairs of blocks.
     """
     band = F.floor(F.log("n") / float(np.log(100 / (PERCENT - 0.1)))).cast("int")
     tile = Window.partitionBy("key", "tile")
     dealt = members.withColumn("band", band).withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     dealt = dealt.withColumns({
+        "members": F.sum(F.shiftright(F.xxhash64("set_id"), 24)).over(tile),
         "low": F.min("band").over(tile),
         "connected": F.min("component").over(tile) == F.max("component").over(tile),
         "blocks": F.ceil(F.count("*").over(tile) / TILE_ROWS).cast("int"),
     })
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = dealt.where((F.col("low") == F.col("tile")) & ~F.col("connected")).withColumn("own", own)
+    dealt = dealt.where((F.col("low") == F.col("tile")) & ~F.col("connected")).dropDuplicates(["members", "set_id"]).withColumn("own", own)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select("key", "tile", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "component")
+    return dealt.select("members", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "component")
 
 
 def link_sets(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int, int]]:
@@ -188,7 +208,7 @@ def compare(dealt: DataFrame, sets: DataFrame) -> DataFrame:
         links = np.array(link_sets(arrays, table.column("component").to_numpy()), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    return dealt.join(sets, "set_id").groupBy("key", "tile", "x", "y").applyInArrow(run, "a bigint, b bigint")
+    return dealt.join(sets, "set_id").groupBy("members", "x", "y").applyInArrow(run, "a bigint, b bigint")
 
 
 def shingle_arrays(docs: DataFrame) -> DataFrame:
@@ -216,7 +236,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     by_set = found.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     by_set = materialize(by_set)
 
-    members = materialize(shared(first_shingles(docs, shingle_counts(summary))))
+    members = materialize(candidates(first_shingles(docs, shingle_counts(summary))))
     wanted = materialize(members.select("set_id").distinct().join(by_set, "set_id").select(F.col("first").alias("doc_id")).distinct())
     sets = materialize(shingle_arrays(join_checked(docs.select("doc_id", "text"), wanted, "doc_id")))
 
