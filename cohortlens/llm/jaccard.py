@@ -244,7 +244,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     nearest = members.withColumn("place", place).where(F.col("place") <= FIRST_KEYS).withColumn("component", F.col("set_id"))
     links = materialize(compare(tiles(nearest), sets))
     joined = connected_components(links).withColumnRenamed("node", "set_id")
-    rest = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    # One shared shingle brings a pair together, and the first n - o + 1 have one.
+    first = members.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100))
+    rest = first.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     links = links.union(materialize(compare(tiles(rest), sets)))
 
     joined = connected_components(links).withColumnRenamed("node", "set_id")
