@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.jobs import catalog
 from cohortlens.plans.output_jobs import run_report
@@ -27,6 +27,13 @@ def _session() -> SparkSession:
     return local_session()
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row, tab-separated under a header, fetching one partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
@@ -50,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         df = run_report(spark, args.data, args.table, args.run_date, write=not args.no_write)
         if args.no_write:
-            df.show(50, truncate=False)
+            print_rows(df)
         else:
             print(f"{df.count()} rows stored for ds={df.select('ds').first()[0] if df.take(1) else args.run_date}")
         return 0
@@ -62,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
-        df.show(50, truncate=False)
+        print_rows(df)
     return 0
 
 

@@ -74,12 +74,16 @@ def restore_grade(grade: str | Column) -> Column:
 def commute_seconds(transit: str | Column = "transit_time", walking: str | Column = "walking_time") -> Column:
     """Transit time when present, walking time otherwise, as a double.
 
-    The empty string counts as missing. Text that is not a number fails the
-    job (ANSI cast) instead of being skipped silently.
+    The empty string counts as missing. Text that is not a decimal number fails
+    the job instead of being skipped silently, whatever the ANSI setting.
     """
     t = F.nullif(col_(transit), F.lit(""))
     w = F.nullif(col_(walking), F.lit(""))
-    return F.coalesce(t, w).cast("double")
+    text = F.coalesce(t, w)
+    is_decimal = text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.when(text.isNull() | is_decimal, text.cast("double")).otherwise(
+        F.raise_error(F.concat(F.lit("commute time is not a decimal number: "), text)).cast("double")
+    )
 
 
 def range_code(value: str | Column, bands: Sequence[tuple[float | None, float, int]], otherwise: int) -> Column:

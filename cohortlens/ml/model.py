@@ -60,7 +60,8 @@ def _raw_col(feature: str) -> str:
 class BoostingParams:
     """Settings of the gradient-boosted trees.
 
-    Logistic loss, 100 trees, learning rate 0.1, depth up to 5 (at most 32
+    Logistic loss, 100 trees, learning rate 0.1 (MLlib gives the first tree
+    full weight), depth up to 5 (at most 32
     leaves), at least 20 training rows per leaf, every feature and every row
     in every tree, seed 0.
     """
@@ -165,6 +166,10 @@ class FittedModel:
         return self.trees.getNumTrees
 
 
+# Table inside a saved model that says that every part of it was written.
+COMPLETE = "complete"
+
+
 class EmptyTrainingSet(ValueError):
     """The training cohort has no rows, so there is nothing to learn from."""
 
@@ -172,7 +177,8 @@ class EmptyTrainingSet(ValueError):
 def _fingerprint(stats, params: BoostingParams, spark_version: str) -> str:
     """Key of a fitted model: the training inputs' row count, label count and
     order-independent content hash, the settings and the Spark version. The
-    fit is deterministic (seed 0), so equal keys mean equal models."""
+    seed is fixed, so equal keys mean equal models as long as MLlib looks for
+    splits in all rows; it samples them beyond some 65,000."""
     text = repr((int(stats["n"]), int(stats["pos"] or 0), str(stats["content"]), params, FEATURES, spark_version))
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
@@ -208,13 +214,17 @@ def fit(
         raise EmptyTrainingSet("the training cohort is empty: no student was enrolled on the training as-of date")
     if store and not save_to:
         save_to = f"{store.rstrip('/')}/{_fingerprint(stats, params, spark.version)}"
-        if path_exists(spark, f"{save_to}/metadata/_SUCCESS") and path_exists(spark, f"{save_to}/stages"):
+        if path_exists(spark, f"{save_to}/{COMPLETE}/_SUCCESS"):
             return FittedModel(PipelineModel.load(save_to), save_to, n, int(stats["pos"] or 0))
     parts = fit_partitions(spark, n)
     if parts < inputs.rdd.getNumPartitions():
         inputs = inputs.coalesce(parts)
-    # maxBins must exceed the number of categories of every categorical input.
-    max_bins = max(params.min_max_bins, max(int(stats[c]) for c in CATEGORICAL) + 2)
+    # maxBins must exceed the number of categories of every categorical input. It
+    # holds for all inputs, so beyond 253 schools numeric inputs get more splits too.
+    categories = max(int(stats[c]) for c in CATEGORICAL) + 2
+    max_bins = max(params.min_max_bins, categories)
+    if n < categories:
+        raise ValueError(f"{n} training rows are too few for inputs with {categories} categories")
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol=LABEL,
@@ -234,6 +244,8 @@ def fit(
     model = Pipeline(stages=[indexer(), assembler, gbt]).fit(inputs)
     path = save_to or scratch_dir(spark, "model")
     model.write().overwrite().save(path)
+    # Written last: a save that was interrupted has no such table and is replaced by the next fit.
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/{COMPLETE}")
     return FittedModel(PipelineModel.load(path), path, n, int(stats["pos"] or 0))
 
 

@@ -189,14 +189,19 @@ def attendance_summary(window_days: DataFrame) -> DataFrame:
     time. ``total_days`` adds the four disjoint counts.
     """
     s, e = F.col("attendance_status"), F.col("excused")
-    agg = window_days.groupBy(STUDENT, "scholar_grade", "start_date", "end_date").agg(
+    pair = (STUDENT, "scholar_grade", "start_date", "end_date")
+    # Counts and a date fit a hash aggregate; the ordering by text below would
+    # sort its input, so it gets one row per pair and set of statuses.
+    by_status = window_days.groupBy(*pair, "school_cd", "ell_status", "sped_status", "frpl_status").agg(
+        F.max("date_key").alias("date_key"),
         count_where(s == PRESENT).alias("present_days"),
         count_where(s == TARDY).alias("tardy_days"),
         count_where(s.isin(PRESENT, TARDY)).alias("total_for_tardy"),
         count_where((s == ABSENT) & (e == EXCUSED_NO)).alias("absent_days"),
         count_where((s == ABSENT) & (e == EXCUSED_YES)).alias("excused_absent_days"),
-        F.min(status_order_key()).alias("latest_key"),
     )
+    counts = ("present_days", "tardy_days", "total_for_tardy", "absent_days", "excused_absent_days")
+    agg = by_status.groupBy(*pair).agg(*[F.sum(c).alias(c) for c in counts], F.min(status_order_key()).alias("latest_key"))
     total = F.col("present_days") + F.col("tardy_days") + F.col("absent_days") + F.col("excused_absent_days")
     return agg.withColumn("total_days", total.cast("long"))
 

@@ -56,7 +56,9 @@ def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     )
     candidates = materialize(groups.filter(F.col("n") > 1).select("_key", "_h1", "_h2"))
     tagged = df.select("*", F.col(key).alias("_key"), F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
-    repeated = join_checked(tagged, candidates, ["_key", "_h1", "_h2"], "left_semi").drop("_key", "_h1", "_h2")
+    candidates = candidates.select(*[F.col(c).alias(f"{c}_of") for c in ("_key", "_h1", "_h2")])
+    same = F.col("_key").eqNullSafe(F.col("_key_of")) & (F.col("_h1") == F.col("_h1_of")) & (F.col("_h2") == F.col("_h2_of"))
+    repeated = join_checked(tagged, candidates, same, "left_semi").drop("_key", "_h1", "_h2")
     distinct_repeated = repeated.distinct().agg(F.count(F.lit(1)).cast("long").alias("distinct_repeated"))
     both = totals.unionByName(distinct_repeated, allowMissingColumns=True).agg(
         *[F.max(c).alias(c) for c in ("row_count", "null_ids", "distinct_ids", "repeated_ids", "single_rows", "distinct_repeated")]

@@ -17,15 +17,20 @@ from cohortlens.operators import cohort as C
 from cohortlens.operators import sides as S
 from cohortlens.operators import streaks as R
 from cohortlens.plans.features import FEATURE_COLUMNS, CohortBuild, point_in_time
-from cohortlens.sources.tables import STUDENT, load_sources
-from cohortlens.spec import SCORING, TRAINING, CohortSpec, as_date
+from cohortlens.session import scratch_dir
+from cohortlens.sources.tables import STUDENT, load_sources, school_years
+from cohortlens.spec import SCORING, TRAINING, CohortSpec, as_date, spec_on
 
 
 def cohort_build(spark: SparkSession, data_dir: str, spec: CohortSpec) -> CohortBuild:
     return CohortBuild(load_sources(spark, data_dir), spec)
 
 
-def _spec(default: CohortSpec, as_of=None, school_year: str | None = None) -> CohortSpec:
+def _spec(spark: SparkSession, data_dir: str, default: CohortSpec, as_of=None, school_year: str | None = None) -> CohortSpec:
+    """``default`` without an as-of date; with one, the build in the school year
+    that the calendar gives it, unless a year is named."""
+    if as_of is not None and school_year is None:
+        return spec_on(as_date(as_of), school_years(spark, data_dir))
     spec = default.at(as_date(as_of, default.as_of))
     return spec if school_year is None else CohortSpec(spec.as_of, school_year, spec.reprimand_start, spec.suspension_start, spec.grace_days)
 
@@ -45,24 +50,24 @@ def enrolled_cohort(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def grade_calendar_lookup(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Each cohort pair with its grade's first and last calendar day."""
-    return cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year)).pairs
+    return cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year)).pairs
 
 
 def attendance_window_days(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Each cohort pair's countable status rows inside its grade's window."""
-    return cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year)).window_days
+    return cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year)).window_days
 
 
 def attendance_counts(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Present, tardy, unexcused and excused absent days per cohort pair."""
-    return cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year)).counts
+    return cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year)).counts
 
 
 def absence_streaks(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Per cohort member with counted days this year: the longest and the
     current run of consecutive unexcused absences, an early-warning signal
     that rates averaged over the year hide."""
-    b = cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year))
+    b = cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year))
     s = b.spec
     rows = C.attendance_window_days(
         b.sources.daily_status, b.pairs, b.sources.calendar, s.school_year, s.as_of, extra=("loaded_at",)
@@ -76,20 +81,20 @@ def _rates(build: CohortBuild) -> DataFrame:
 
 def attendance_rates(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Tardy and unexcused absence rates so far this year per cohort pair."""
-    return _rates(cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year)))
+    return _rates(cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year)))
 
 
 def point_in_time_attendance_rates(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Attendance rates as known at the end of the as-of day: status rows
     loaded later are ignored, also when finding who is enrolled."""
-    spec = _spec(SCORING, as_of, school_year)
+    spec = _spec(spark, data_dir, SCORING, as_of, school_year)
     src = point_in_time(load_sources(spark, data_dir), spec.as_of)
     return _rates(CohortBuild(src, spec))
 
 
 def latest_status(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """School and support statuses from each cohort member's latest countable day."""
-    return cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year)).latest_status
+    return cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year)).latest_status
 
 
 def latest_exit(spark: SparkSession, data_dir: str, school_year: str = SCORING.school_year) -> DataFrame:
@@ -104,7 +109,7 @@ def latest_enrollment(spark: SparkSession, data_dir: str, school_year: str = SCO
 
 def first_address(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """One address per cohort member who has contact rows: the first in text order."""
-    b = cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year))
+    b = cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year))
     members = b.counts.select(STUDENT)
     return b.addresses.join(members, STUDENT, "left_semi")
 
@@ -121,38 +126,49 @@ def commute_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Reprimands and suspensions per student inside the counting windows."""
-    spec = _spec(SCORING, as_of)
+    spec = _spec(spark, data_dir, SCORING, as_of)
     return cohort_build(spark, data_dir, spec).incidents
 
 
 def new_student_flag(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Whether each cohort pair counts as new to the school network this year."""
-    return cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year)).new_flags
+    return cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year)).new_flags
 
 
 def attrition_label(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Whether each cohort pair left before the grade's last calendar day."""
-    b = cohort_build(spark, data_dir, _spec(TRAINING, as_of, school_year))
+    b = cohort_build(spark, data_dir, _spec(spark, data_dir, TRAINING, as_of, school_year))
     return b.labelled.select(STUDENT, "scholar_grade", "last_sa_day", "end_date", "attrited")
 
 
 def early_leaver_exclusion(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Cohort pairs left out because the exit falls in the grade's first week."""
-    b = cohort_build(spark, data_dir, _spec(TRAINING, as_of, school_year))
+    b = cohort_build(spark, data_dir, _spec(spark, data_dir, TRAINING, as_of, school_year))
     return b.early_leavers.select(STUDENT, "scholar_grade", "start_date", "last_sa_day")
 
 
 def feature_row_collapse(spark: SparkSession, data_dir: str, as_of=None, school_year: str | None = None) -> DataFrame:
     """Students with several candidate feature rows, how many, and the kept one."""
-    b = cohort_build(spark, data_dir, _spec(SCORING, as_of, school_year))
+    b = cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of, school_year))
     return b.collapse.filter(F.col("candidates") > 1)
 
 
-def training_features(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Last year's cohort: one labelled feature row per student."""
-    return cohort_build(spark, data_dir, _spec(TRAINING, as_of)).features.select(*FEATURE_COLUMNS)
+def _written(df: DataFrame, path: str | None, label: str) -> DataFrame:
+    """``df`` written as a Parquet table, which replaces the one at ``path``, and read back."""
+    target = path or scratch_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-def scoring_features(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """This year's cohort: one feature row per currently enrolled student."""
-    return cohort_build(spark, data_dir, _spec(SCORING, as_of)).features.select(*FEATURE_COLUMNS)
+def training_features(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, path: str | None = None) -> DataFrame:
+    """Last year's cohort: one labelled feature row per student, written to
+    ``path`` (or a new folder in the work folder) and read back."""
+    features = cohort_build(spark, data_dir, _spec(spark, data_dir, TRAINING, as_of)).features.select(*FEATURE_COLUMNS)
+    return _written(features, path, "training-features")
+
+
+def scoring_features(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, path: str | None = None) -> DataFrame:
+    """This year's cohort: one feature row per currently enrolled student,
+    written and read back like the training rows."""
+    features = cohort_build(spark, data_dir, _spec(spark, data_dir, SCORING, as_of)).features.select(*FEATURE_COLUMNS)
+    return _written(features, path, "scoring-features")

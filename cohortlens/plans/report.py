@@ -1,7 +1,6 @@
 """The attrition risk report: fit on last year's cohort, score this year's.
 
-One model is fitted per training spec and data folder and kept for the
-session, so scores, attributions and every report built on them share it.
+A model is fitted once for the same training inputs, so scores, attributions and every report built on them share it.
 The fitted pipeline is saved under the shared work folder together with its
 category indexes, and the attributions are computed from the saved trees.
 """
@@ -18,7 +17,7 @@ from cohortlens.ml import explain as X
 from cohortlens.ml.model import DEFAULT_PARAMS, FEATURES, BoostingParams, FittedModel, fit, score
 from cohortlens.plans.features import build_features
 from cohortlens.session import work_root
-from cohortlens.sources.tables import STUDENT, Sources, load_sources
+from cohortlens.sources.tables import STUDENT, Sources, load_sources, school_years
 from cohortlens.spec import SCORING, TRAINING, CohortSpec, as_date, specs_for_run_date
 
 REPORT_COLUMNS = (
@@ -44,7 +43,6 @@ REPORT_COLUMNS = (
     "ds",
 )
 
-_FITTED: dict[tuple, FittedModel] = {}
 _EXPLAINERS: dict[str, X.Explainer] = {}
 
 
@@ -55,14 +53,11 @@ def fitted_model(
     params: BoostingParams = DEFAULT_PARAMS,
     sources: Sources | None = None,
 ) -> FittedModel:
-    """The model fitted on the training cohort of ``data_dir``: fitted once
-    per session, and across sessions loaded from the model store in the
-    shared work folder when the training inputs are unchanged."""
-    key = (spark.sparkContext.applicationId, data_dir, training, params)
-    if key not in _FITTED:
-        src = sources or load_sources(spark, data_dir)
-        _FITTED[key] = fit(build_features(src, training), params, store=model_store(spark))
-    return _FITTED[key]
+    """The model of the training cohort of ``data_dir``. While the training
+    inputs are unchanged it is taken from the model store in the shared work
+    folder; corrected rows give a new one."""
+    src = sources or load_sources(spark, data_dir)
+    return fit(build_features(src, training), params, store=model_store(spark))
 
 
 def model_store(spark: SparkSession) -> str:
@@ -118,20 +113,25 @@ def risk_report_for(
     training: CohortSpec,
     scoring: CohortSpec,
     params: BoostingParams = DEFAULT_PARAMS,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Report of the scoring cohort with a model fitted on the training cohort."""
+    """Report of the scoring cohort with a model fitted on the training cohort.
+
+    ``ordered`` sorts by student before scoring: sorting the scored rows would
+    compute them twice, once to find the ranges."""
     src = load_sources(spark, data_dir)
     model = fitted_model(spark, data_dir, training, params, src)
-    explained = scored_and_explained(spark, model, build_features(src, scoring))
+    features = build_features(src, scoring)
+    explained = scored_and_explained(spark, model, features.orderBy(STUDENT) if ordered else features)
     return format_report(explained, run_date)
 
 
-def risk_report(spark: SparkSession, data_dir: str, run_date=None, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
+def risk_report(spark: SparkSession, data_dir: str, run_date=None, params: BoostingParams = DEFAULT_PARAMS, ordered: bool = True) -> DataFrame:
     """Report for a run date: scoring as of the run date, training as of 365
-    days earlier, rows ordered by student."""
+    days earlier, rows ordered by student unless ``ordered`` is false."""
     day = as_date(run_date, SCORING.as_of)
-    training, scoring = specs_for_run_date(day)
-    return risk_report_for(spark, data_dir, day, training, scoring, params).orderBy(STUDENT)
+    training, scoring = specs_for_run_date(day, school_years(spark, data_dir))
+    return risk_report_for(spark, data_dir, day, training, scoring, params, ordered)
 
 
 BAND_CHANGE_COLUMNS = (

@@ -68,7 +68,7 @@ def school_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school: scored students per risk band and mean probability."""
-    r = risk_report(spark, data_dir)
+    r = risk_report(spark, data_dir, ordered=False)
     return r.groupBy("school_name").agg(
         F.count(F.lit(1)).alias("students"),
         *[count_where(F.col("attrition_risk") == label).alias(name) for name, label in BANDS],
@@ -78,7 +78,7 @@ def school_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_driver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school: how often each feature is the leading driver."""
-    r = risk_report(spark, data_dir)
+    r = risk_report(spark, data_dir, ordered=False)
     return r.groupBy("school_name", F.col("first_driver").alias("driver")).agg(F.count(F.lit(1)).alias("students"))
 
 
@@ -89,7 +89,7 @@ def risk_watchlist_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     only k rows per school in every task before the shuffle, so a school
     with a large share of students costs no more than any other.
     """
-    r = risk_report(spark, data_dir)
+    r = risk_report(spark, data_dir, ordered=False)
     w = Window.partitionBy("school_name").orderBy(F.col("attrition_probability").desc(), F.col(STUDENT).asc())
     ranked = r.select("school_name", STUDENT, "attrition_probability", "attrition_risk", "first_driver", F.row_number().over(w).alias("rank"))
     return ranked.filter(F.col("rank") <= k).select(

@@ -45,9 +45,10 @@ def merge_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
     Rows are first clustered by the partition column so that each partition
     is written by few tasks instead of every task writing a file into every
-    partition."""
+    partition. Adaptive execution splits a partition that is too large for one
+    task."""
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

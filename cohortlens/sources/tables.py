@@ -174,6 +174,12 @@ def align_incidents(incidents: DataFrame) -> DataFrame:
     )
 
 
+def school_years(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """Name, first and last day of every school year of the calendar, over all grades."""
+    rows = read_table(spark, data_dir, "school_calendar").groupBy("school_year").agg(F.min("start_date"), F.max("end_date"))
+    return [tuple(row) for row in rows.collect()]
+
+
 def load_sources(spark: SparkSession, data_dir: str) -> Sources:
     """All sources of ``data_dir`` with declared schemas and one key name."""
     def r(name: str) -> DataFrame:

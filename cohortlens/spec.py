@@ -8,6 +8,7 @@ spec names the school year whose calendar rows apply.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 
@@ -55,18 +56,26 @@ SCORING = CohortSpec(
 TRAINING_LAG_DAYS = 365
 
 
-def specs_for_run_date(
-    run_date: dt.date,
-    training: CohortSpec = TRAINING,
-    scoring: CohortSpec = SCORING,
-) -> tuple[CohortSpec, CohortSpec]:
+def spec_on(day: dt.date, years: Iterable[tuple[str, dt.date, dt.date]]) -> CohortSpec:
+    """The build as of ``day``, in the school year that covers it.
+
+    ``years`` holds each school year's name, first and last calendar day. The
+    incident counts of a year without values of its own start on its first day.
+    """
+    covering = [(start, name) for name, start, end in years if start <= day <= end]
+    if not covering:
+        raise ValueError(f"no school year in the school calendar covers {day}")
+    start, name = max(covering)
+    known = {spec.school_year: spec for spec in (TRAINING, SCORING)}
+    return known[name].at(day) if name in known else CohortSpec(day, name, start, start)
+
+
+def specs_for_run_date(run_date: dt.date, years: Iterable[tuple[str, dt.date, dt.date]]) -> tuple[CohortSpec, CohortSpec]:
     """Training and scoring specs for one run: scoring as of the run date,
     training as of the same day 365 days earlier (not one calendar year
-    across a leap day)."""
-    return (
-        training.at(run_date - dt.timedelta(days=TRAINING_LAG_DAYS)),
-        scoring.at(run_date),
-    )
+    across a leap day), each in the school year of its day."""
+    years = list(years)
+    return spec_on(run_date - dt.timedelta(days=TRAINING_LAG_DAYS), years), spec_on(run_date, years)
 
 
 def as_date(value: dt.date | str | None, default: dt.date | None = None) -> dt.date:
