@@ -6,7 +6,8 @@ first, by a sketch of shingle counts over all documents, so what only passages
 and boilerplate share brings few documents together. Documents that meet are
 compared in tiles of similar set size: bitmaps bound the overlap from above, and
 only pairs that can still reach the threshold have their sorted arrays
-intersected.
+intersected. Where few pairs can, the bitmaps travel to the tiles first, and the
+arrays only of the sets that they leave.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ PERCENT = 85
 SKETCH_CELLS = 1 << 20
 _SKETCH_PARTS = 256
 BITMAP_BITS = 2048
+# Bits per shingle, at least, of the bitmaps by which the second round screens its tiles.
+SCREEN_BITS = 8
 # Members compared in one tile; larger groups are split into tiles of pairs of blocks.
 TILE_ROWS = 2000
 # Shared shingles by which a document is compared in the first round.
@@ -198,6 +201,75 @@ def link_sets(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int,
     return links
 
 
+def screen_bitmap(shingles: np.ndarray) -> bytes:
+    """A bitmap of the shingles whose width, a power of two, grows with their number."""
+    width = max(64, SCREEN_BITS << (len(shingles) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[(shingles % np.uint64(width)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def folded(bitmaps: list[bytes]) -> np.ndarray:
+    """The bitmaps as rows of 64-bit numbers, all folded to the width of the narrowest."""
+    width = min(map(len, bitmaps))
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8)) for b in bitmaps])
+
+
+def with_possible_link(sizes: np.ndarray, components: np.ndarray, bitmaps: list[bytes]) -> np.ndarray:
+    """Positions of the sets that may be similar to one of another component, as far as bitmaps tell."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, components, rows = sizes[order], components[order], folded(bitmaps)[order]
+    possible = np.zeros(len(sizes), bool)
+    for i in range(1, len(sizes)):
+        start = int(np.searchsorted(100 * sizes[:i], PERCENT * sizes[i]))
+        open_pairs = components[start:i] != components[i]
+        if possible[i]:
+            open_pairs &= ~possible[start:i]
+        near = start + np.flatnonzero(open_pairs)
+        most = np.minimum(sizes[i] - np.bitwise_count(rows[i] & ~rows[near]).sum(axis=1), sizes[near] - np.bitwise_count(rows[near] & ~rows[i]).sum(axis=1))
+        found = near[(100 + PERCENT) * most >= PERCENT * (sizes[i] + sizes[near])]
+        possible[found] = True
+        possible[i] |= len(found) > 0
+    return order[possible]
+
+
+def screen(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``dealt`` whose set may be similar to one of another component in its tile."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        kept = with_possible_link(table.column("n").to_numpy(), table.column("component").to_numpy(), table.column("bitmap").to_pylist())
+        return table.select(["members", "x", "y", "set_id", "component"]).take(pa.array(kept))
+
+    bitmaps = sets.select("set_id", "n", "bitmap")
+    return dealt.join(bitmaps, "set_id").groupBy("members", "x", "y").applyInArrow(run, dealt.schema)
+
+
+def widest(dealt: DataFrame) -> DataFrame:
+    """The rows of ``dealt`` in the tiles that are the largest of any of their sets.
+
+    A large family of similar sets meets in very many tiles; nearly all its
+    links are found in these few.
+    """
+    tile = ["members", "x", "y"]
+    sizes = dealt.join(dealt.groupBy(tile).agg(F.count("*").alias("size")), tile)
+    best = sizes.groupBy("set_id").agg(F.max(F.struct("size", *tile)).alias("best")).select("best.*").select(tile).distinct()
+    return dealt.join(best, tile, "left_semi").select(dealt.columns)
+
+
+def unconnected(dealt: DataFrame, joined: DataFrame) -> DataFrame:
+    """``dealt`` with the components of ``joined``, without the tiles that these connect."""
+    tile = Window.partitionBy("members", "x", "y")
+    rows = with_component(dealt.drop("component"), joined)
+    apart = F.min("component").over(tile) < F.max("component").over(tile)
+    return rows.withColumn("apart", apart).where("apart").select(dealt.columns)
+
+
+def with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with the component of each set_id; a set without links is its own."""
+    return rows.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
 def compare(dealt: DataFrame, sets: DataFrame) -> DataFrame:
     """Links a, b between similar sets that meet in a tile."""
 
@@ -208,17 +280,18 @@ def compare(dealt: DataFrame, sets: DataFrame) -> DataFrame:
         links = np.array(link_sets(arrays, table.column("component").to_numpy()), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    return dealt.join(sets, "set_id").groupBy("members", "x", "y").applyInArrow(run, "a bigint, b bigint")
+    return dealt.join(sets.select("set_id", "shingles"), "set_id").groupBy("members", "x", "y").applyInArrow(run, "a bigint, b bigint")
 
 
 def shingle_arrays(docs: DataFrame) -> DataFrame:
-    """set_id and shingles (ascending 64-bit hashes) of every text, each set once."""
+    """set_id, n, shingles (ascending 64-bit hashes) and bitmap of every text, each set once."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text"))
-        return pa.RecordBatch.from_pydict({"set_id": pa.array(list(map(set_number, sets)), pa.int64()), "shingles": [x.tobytes() for x in sets]})
+        columns = {"set_id": pa.array(list(map(set_number, sets)), pa.int64()), "n": pa.array(list(map(len, sets)), pa.int64())}
+        return pa.RecordBatch.from_pydict(columns | {"shingles": [x.tobytes() for x in sets], "bitmap": list(map(screen_bitmap, sets))})
 
-    return map_batches(docs.select("text"), run, "set_id bigint, shingles binary").dropDuplicates(["set_id"])
+    return map_batches(docs.select("text"), run, "set_id bigint, n bigint, shingles binary, bitmap binary").dropDuplicates(["set_id"])
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -243,14 +316,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("place", "key"))
     nearest = members.withColumn("place", place).where(F.col("place") <= FIRST_KEYS).withColumn("component", F.col("set_id"))
     links = materialize(compare(tiles(nearest), sets))
-    joined = connected_components(links).withColumnRenamed("node", "set_id")
     # One shared shingle brings a pair together, and the first n - o + 1 have one.
     first = members.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100))
-    rest = first.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    links = links.union(materialize(compare(tiles(rest), sets)))
+    open_tiles = materialize(screen(tiles(with_component(first, connected_components(links))), sets))
+    links = links.union(materialize(compare(widest(open_tiles), sets)))
+    open_tiles = materialize(screen(unconnected(open_tiles, connected_components(links)), sets))
+    links = links.union(materialize(compare(open_tiles, sets)))
 
-    joined = connected_components(links).withColumnRenamed("node", "set_id")
-    by_set = by_set.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    by_set = with_component(by_set, connected_components(links))
     least = by_set.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("rows").alias("rows")).where("rows > 1")
     groups = materialize(by_set.select("set_id", "component").join(least, "component").select("set_id", "component_id"))
     return join_checked(found, groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -97,6 +97,25 @@ def test_near_copies_by_brute_force(spark):
     assert [(row.n_shingles, row.component_id) for row in rows] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_bitmaps_miss_no_similar_set_of_another_component():
+    rng = np.random.default_rng(11)
+    sets = []
+    for n in (1, 3, 60, 64, 65, 70, 300):  # families of sets around the threshold, and narrow beside wide bitmaps
+        base = rng.integers(0, 2**63, n, dtype=np.uint64)
+        for changed in (0, n // 20, n // 12, n // 4):
+            sets.append(np.unique(np.concatenate([base[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64)])))
+    components = np.arange(len(sets)) // 2
+    sizes = np.array(list(map(len, sets)))
+    found = set(jaccard.with_possible_link(sizes, components, list(map(jaccard.screen_bitmap, sets))).tolist())
+    linked = set()
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            overlap = len(np.intersect1d(a, b))
+            if components[i] != components[j] and 100 * overlap >= 85 * (len(a) + len(b) - overlap):
+                linked |= {i, j}
+    assert linked and linked <= found < set(range(len(sets)))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 50), (61, 60), (None, 3)], "a long, b long")
     found = {row.node: row.component for row in components.connected_components(links).collect()}
