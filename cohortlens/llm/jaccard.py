@@ -24,6 +24,7 @@ from cohortlens.llm.words import mix, ngrams, words
 from cohortlens.operators.keys import join_checked
 from cohortlens.session import materialize
 
+# Words of a shingle, and the least similarity in percent, unless the caller says otherwise.
 SHINGLE_WORDS = 4
 PERCENT = 85
 
@@ -38,12 +39,12 @@ TILE_ROWS = 2000
 FIRST_KEYS = 2
 
 
-def shingle_sets(column: pa.Array) -> list[np.ndarray]:
+def shingle_sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The distinct shingles of each text as ascending hashes; a text with fewer words is one shingle."""
     found = words(column, fold_case=True)
     out = []
     for a, b in zip(found.first[:-1], found.first[1:], strict=True):
-        size = min(SHINGLE_WORDS, b - a)
+        size = min(shingle_words, b - a)
         out.append(np.unique(ngrams(found.hashes[a:b], size) ^ np.uint64(size)) if size else np.zeros(0, np.uint64))
     return out
 
@@ -53,14 +54,14 @@ def set_number(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)).view(np.int64)[0]) if len(shingles) else 0
 
 
-def summarise(docs: DataFrame) -> DataFrame:
+def summarise(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, n_shingles and set_id of every document, and rows with parts of the task's shingle counts."""
 
     def run(batches):
         cells = np.zeros(SKETCH_CELLS, np.uint32)
         for batch in batches:
             for piece in pieces(batch):
-                sets = shingle_sets(piece.column("text"))
+                sets = shingle_sets(piece.column("text"), shingle_words)
                 cells += np.bincount((np.concatenate(sets) % np.uint64(SKETCH_CELLS)).astype(np.int64), minlength=SKETCH_CELLS).astype(np.uint32)
                 rows = {"doc_id": piece.column("doc_id"), "n_shingles": list(map(len, sets)), "set_id": pa.array(list(map(set_number, sets)), pa.int64())}
                 yield pa.RecordBatch.from_pydict(rows | {"part": pa.nulls(len(sets), pa.int64()), "cells": pa.nulls(len(sets), pa.binary())})
@@ -90,16 +91,21 @@ def shingle_counts(summary: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def fewest_shared(n):
-    """How many of their first shingles two similar sets share, if the smaller one has ``n`` (a number or column)."""
-    return 1 + (n - n % 20) / 20
+def fewest_shared(n, percent: int):
+    """How many of their first shingles two similar sets share, if the smaller one has ``n`` (a number or column).
+
+    Any number up to the overlap is right; a third of the shingles that may differ keeps both the first ones and
+    the sets that meet by chance few.
+    """
+    differ = n * (100 - percent)
+    return 1 + (differ - differ % 300) / 300
 
 
-def first_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def first_shingles(docs: DataFrame, counts: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
     """key, place, set_id and n: the first shingles of each set, rarest first.
 
     If two sets overlap in at least o shingles, the first n - o + c of each have
-    c in common, whatever the order; o is at least PERCENT percent of either n.
+    c in common, whatever the order; o is at least ``percent`` percent of either n.
     """
     sent = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -108,12 +114,12 @@ def first_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch):
                 keys, places, ids, sizes = [], [], [], []
-                for shingles in shingle_sets(piece.column("text")):
+                for shingles in shingle_sets(piece.column("text"), shingle_words):
                     number = set_number(shingles)
                     if not len(shingles) or number in done:
                         continue
                     done.add(number)
-                    take = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + int(fewest_shared(len(shingles)))
+                    take = len(shingles) - (percent * len(shingles) + 99) // 100 + int(fewest_shared(len(shingles), percent))
                     order = np.lexsort((shingles, sent.value[(shingles % np.uint64(SKETCH_CELLS)).astype(np.int64)]))[:take]
                     take = len(order)
                     keys.append(shingles[order].view(np.int64))
@@ -126,24 +132,24 @@ def first_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key bigint, place bigint, set_id bigint, n bigint")
 
 
-def shared(first: DataFrame) -> DataFrame:
+def shared(first: DataFrame, percent: int) -> DataFrame:
     """The rows of ``first`` whose key another set of similar size has as well."""
     by_size = Window.partitionBy("key").orderBy("n", "set_id")
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
-    other_before = (F.lag("set_id").over(by_size) != F.col("set_id")) & (100 * smaller >= PERCENT * F.col("n"))
-    other_after = (F.lead("set_id").over(by_size) != F.col("set_id")) & (100 * F.col("n") >= PERCENT * larger)
+    other_before = (F.lag("set_id").over(by_size) != F.col("set_id")) & (100 * smaller >= percent * F.col("n"))
+    other_after = (F.lead("set_id").over(by_size) != F.col("set_id")) & (100 * F.col("n") >= percent * larger)
     return first.withColumn("other", other_before | other_after).where("other").drop("other")
 
 
-def candidates(first: DataFrame) -> DataFrame:
+def candidates(first: DataFrame, percent: int) -> DataFrame:
     """The shared rows of the sets that share enough of their first shingles to have a similar set at all."""
-    several = shared(first).dropDuplicates(["key", "set_id"])
-    smallest = F.ceil(F.col("n") * PERCENT / 100)
-    enough = F.count("*").over(Window.partitionBy("set_id")) >= fewest_shared(smallest)
-    return shared(several.withColumn("enough", enough).where("enough").drop("enough"))
+    several = shared(first, percent).dropDuplicates(["key", "set_id"])
+    smallest = F.ceil(F.col("n") * percent / 100)
+    enough = F.count("*").over(Window.partitionBy("set_id")) >= fewest_shared(smallest, percent)
+    return shared(several.withColumn("enough", enough).where("enough").drop("enough"), percent)
 
 
-def tiles(members: DataFrame) -> DataFrame:
+def tiles(members: DataFrame, percent: int) -> DataFrame:
     """Deal the sets that share a key out to tiles in which every pair worth comparing meets.
 
     ``members`` has key, set_id, n and component. Similar sets lie in the same
@@ -152,7 +158,7 @@ def tiles(members: DataFrame) -> DataFrame:
     with the same members are one: a tile is known by the sum of its members'
     hashes. Tiles of over TILE_ROWS sets are split into all pairs of blocks.
     """
-    band = F.floor(F.log("n") / float(np.log(100 / (PERCENT - 0.1)))).cast("int")
+    band = F.floor(F.log("n") / float(np.log(100 / (percent - 0.1)))).cast("int")
     tile = Window.partitionBy("key", "tile")
     dealt = members.withColumn("band", band).withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     dealt = dealt.withColumns({
@@ -167,7 +173,7 @@ def tiles(members: DataFrame) -> DataFrame:
     return dealt.select("members", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "component")
 
 
-def link_sets(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int, int]]:
+def link_sets(sets: list[np.ndarray], components: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
     """Pairs (positions in ``sets``) of similar sets that connect different ``components``.
 
     Every similar pair ends up connected, but not every one is returned: pairs
@@ -183,19 +189,19 @@ def link_sets(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int,
     bitmaps = np.packbits(bits, axis=1).view(np.uint64)
     links = []
     for i in range(1, len(sets)):
-        start = int(np.searchsorted(100 * sizes[:i], PERCENT * sizes[i]))
+        start = int(np.searchsorted(100 * sizes[:i], percent * sizes[i]))
         near = start + np.flatnonzero(root[start:i] != root[i])
         if not len(near):
             continue
         # A bit that only one of the two has stands for at least one shingle that the other lacks.
         most = np.minimum(sizes[i] - np.bitwise_count(bitmaps[i] & ~bitmaps[near]).sum(axis=1), sizes[near] - np.bitwise_count(bitmaps[near] & ~bitmaps[i]).sum(axis=1))
-        needed = -(-PERCENT * (sizes[i] + sizes[near]) // (100 + PERCENT))
+        needed = -(-percent * (sizes[i] + sizes[near]) // (100 + percent))
         possible = near[most >= needed][np.argsort(-(most - needed)[most >= needed], kind="stable")]
         for j in possible:
             if root[j] == root[i]:
                 continue
             overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * overlap >= PERCENT * (sizes[i] + sizes[j] - overlap):
+            if 100 * overlap >= percent * (sizes[i] + sizes[j] - overlap):
                 links.append((int(order[i]), int(order[j])))
                 root[root == root[i]] = root[j]
     return links
@@ -215,30 +221,30 @@ def folded(bitmaps: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8)) for b in bitmaps])
 
 
-def with_possible_link(sizes: np.ndarray, components: np.ndarray, bitmaps: list[bytes]) -> np.ndarray:
+def with_possible_link(sizes: np.ndarray, components: np.ndarray, bitmaps: list[bytes], percent: int = PERCENT) -> np.ndarray:
     """Positions of the sets that may be similar to one of another component, as far as bitmaps tell."""
     order = np.argsort(sizes, kind="stable")
     sizes, components, rows = sizes[order], components[order], folded(bitmaps)[order]
     possible = np.zeros(len(sizes), bool)
     for i in range(1, len(sizes)):
-        start = int(np.searchsorted(100 * sizes[:i], PERCENT * sizes[i]))
+        start = int(np.searchsorted(100 * sizes[:i], percent * sizes[i]))
         open_pairs = components[start:i] != components[i]
         if possible[i]:
             open_pairs &= ~possible[start:i]
         near = start + np.flatnonzero(open_pairs)
         most = np.minimum(sizes[i] - np.bitwise_count(rows[i] & ~rows[near]).sum(axis=1), sizes[near] - np.bitwise_count(rows[near] & ~rows[i]).sum(axis=1))
-        found = near[(100 + PERCENT) * most >= PERCENT * (sizes[i] + sizes[near])]
+        found = near[(100 + percent) * most >= percent * (sizes[i] + sizes[near])]
         possible[found] = True
         possible[i] |= len(found) > 0
     return order[possible]
 
 
-def screen(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+def screen(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``dealt`` whose set may be similar to one of another component in its tile."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        kept = with_possible_link(table.column("n").to_numpy(), table.column("component").to_numpy(), table.column("bitmap").to_pylist())
+        kept = with_possible_link(table.column("n").to_numpy(), table.column("component").to_numpy(), table.column("bitmap").to_pylist(), percent)
         return table.select(["members", "x", "y", "set_id", "component"]).take(pa.array(kept))
 
     bitmaps = sets.select("set_id", "n", "bitmap")
@@ -270,58 +276,60 @@ def with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return rows.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
-def compare(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+def compare(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links a, b between similar sets that meet in a tile."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids = table.column("set_id").to_numpy()
         arrays = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        links = np.array(link_sets(arrays, table.column("component").to_numpy()), np.int64).reshape(-1, 2)
+        links = np.array(link_sets(arrays, table.column("component").to_numpy(), percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     return dealt.join(sets.select("set_id", "shingles"), "set_id").groupBy("members", "x", "y").applyInArrow(run, "a bigint, b bigint")
 
 
-def shingle_arrays(docs: DataFrame) -> DataFrame:
+def shingle_arrays(docs: DataFrame, shingle_words: int) -> DataFrame:
     """set_id, n, shingles (ascending 64-bit hashes) and bitmap of every text, each set once."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = shingle_sets(batch.column("text"))
+        sets = shingle_sets(batch.column("text"), shingle_words)
         columns = {"set_id": pa.array(list(map(set_number, sets)), pa.int64()), "n": pa.array(list(map(len, sets)), pa.int64())}
         return pa.RecordBatch.from_pydict(columns | {"shingles": [x.tobytes() for x in sets], "bitmap": list(map(screen_bitmap, sets))})
 
     return map_batches(docs.select("text"), run, "set_id bigint, n bigint, shingles binary, bitmap binary").dropDuplicates(["set_id"])
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
-    Two documents are linked if their sets of distinct SHINGLE_WORDS-word
-    shingles (A-Z in lower case) have a Jaccard similarity of at least PERCENT
-    percent; component_id is the least doc_id that links reach, or the
+    Two documents are linked if their sets of distinct shingles of
+    ``shingle_words`` words (A-Z in lower case) have a Jaccard similarity of at
+    least ``percent`` percent, 50 to 100; component_id is the least doc_id that links reach, or the
     document's own. A text with fewer words is a single shingle. Texts without
     words, null ones included, have no shingles and no links. Rows without a
     doc_id get no component. Equal rows get equal results.
     """
-    summary = materialize(summarise(docs))
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be 50 to 100, not {percent}")
+    summary = materialize(summarise(docs, shingle_words))
     found = summary.where("part is null").select("doc_id", "n_shingles", "set_id")
     by_set = found.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     by_set = materialize(by_set)
 
-    members = materialize(candidates(first_shingles(docs, shingle_counts(summary))))
+    members = materialize(candidates(first_shingles(docs, shingle_counts(summary), shingle_words, percent), percent))
     wanted = materialize(members.select("set_id").distinct().join(by_set, "set_id").select(F.col("first").alias("doc_id")).distinct())
-    sets = materialize(shingle_arrays(join_checked(docs.select("doc_id", "text"), wanted, "doc_id")))
+    sets = materialize(shingle_arrays(join_checked(docs.select("doc_id", "text"), wanted, "doc_id"), shingle_words))
 
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("place", "key"))
     nearest = members.withColumn("place", place).where(F.col("place") <= FIRST_KEYS).withColumn("component", F.col("set_id"))
-    links = materialize(compare(tiles(nearest), sets))
+    links = materialize(compare(tiles(nearest, percent), sets, percent))
     # One shared shingle brings a pair together, and the first n - o + 1 have one.
-    first = members.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100))
-    open_tiles = materialize(screen(tiles(with_component(first, connected_components(links))), sets))
-    links = links.union(materialize(compare(widest(open_tiles), sets)))
-    open_tiles = materialize(screen(unconnected(open_tiles, connected_components(links)), sets))
-    links = links.union(materialize(compare(open_tiles, sets)))
+    first = members.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100))
+    open_tiles = materialize(screen(tiles(with_component(first, connected_components(links)), percent), sets, percent))
+    links = links.union(materialize(compare(widest(open_tiles), sets, percent)))
+    open_tiles = materialize(screen(unconnected(open_tiles, connected_components(links)), sets, percent))
+    links = links.union(materialize(compare(open_tiles, sets, percent)))
 
     by_set = with_component(by_set, connected_components(links))
     least = by_set.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("rows").alias("rows")).where("rows > 1")
@@ -329,6 +337,6 @@ def link_documents(docs: DataFrame) -> DataFrame:
     return join_checked(found, groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
+def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document, the one of least doc_id, of each group of linked ones."""
-    return drop_documents(docs, link_documents(docs).where("doc_id <> component_id"))
+    return drop_documents(docs, link_documents(docs, shingle_words, percent).where("doc_id <> component_id"))

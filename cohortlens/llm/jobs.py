@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to, by exact shingle overlap."""
-    return jaccard.link_documents(corpus_table(spark, data_dir, "documents"))
+    return jaccard.link_documents(corpus_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

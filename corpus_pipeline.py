@@ -23,8 +23,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return jaccard.keep_first(docs)
+    """Keep one document of each group of near copies: four fifths or more of their runs of five words in common."""
+    return jaccard.keep_first(docs, shingle_words=5, percent=80)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -97,6 +97,14 @@ def test_near_copies_by_brute_force(spark):
     assert [(row.n_shingles, row.component_id) for row in rows] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_corpus_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
+    base = words(31, 200)
+    texts = [" ".join(base), " ".join(base + words(32, 40)), " ".join(base[:140] + words(33, 60))]
+    docs = documents(spark, texts)
+    assert {row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
+    assert jaccard.keep_first(docs).count() == 3
+
+
 def test_bitmaps_miss_no_similar_set_of_another_component():
     rng = np.random.default_rng(11)
     sets = []
