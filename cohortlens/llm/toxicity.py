@@ -1,38 +1,41 @@
 """Toxicity scores by the nearest labelled documents.
 
-Documents are TF-IDF vectors over the terms that tell toxic from other labelled
-documents: words, and beginnings of words, which catch inflected forms. A
-document's score is the vote of the labelled examples nearest by cosine, weighted
-by similarity. The search is exact: examples lie in an inverted index in blocks,
-and a block is skipped only when the largest weights of its terms prove that no
-example in it can be among the nearest.
+Documents are TF-IDF vectors over all terms of the labelled examples: words, and
+beginnings of words, which catch inflected forms. Terms weigh more the more
+surely they tell toxic from other examples, but none is left out. A document's
+score is the vote of the examples nearest by cosine, weighted by similarity. The
+search is exact: every document is compared with every example. Terms that many
+examples contain are multiplied as a dense matrix, the others are looked up in an
+inverted index.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import Remembered, map_batches, worker_state
+from cohortlens.llm.batches import Remembered, map_batches, pieces, worker_state
 from cohortlens.operators.keys import join_checked
 from cohortlens.session import materialize
 
 # The classifier is fitted on about this many labelled documents of each label, chosen by a hash of their ids.
 EXAMPLES_PER_LABEL = 4000
-MOST_TERMS = 4000
-FEWEST_DOCUMENTS = 4  # with a term, among the examples
-LEAST_EVIDENCE = 6.0  # standard errors between the term's shares of toxic and other examples
-LEAST_LIFT = 8.0  # times as frequent in one kind as in the other; a lower ratio reflects topic or language
+# Standard errors between a term's shares of toxic and other examples at which it has about half its full weight.
+HALF_EVIDENCE = 6.0
 STEM = 4
 NEAREST = 15
-BLOCK = 64
+# Share of the examples from which on a term's weights are kept as a dense row.
+DENSE_SHARE = 0.07
 REMEMBERED_WORDS = 300_000
+_COUNT_PARTS = 64
 
 _EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum())
 
@@ -43,159 +46,181 @@ def terms_of_word(word: str) -> tuple[str, ...]:
     return () if not word else (word, word[:STEM] + "*") if len(word) > STEM else (word,)
 
 
-def _document_terms(examples: DataFrame) -> DataFrame:
-    """label and term, one row for each distinct term of each document."""
+def example_terms(examples: DataFrame) -> pa.Table:
+    """doc_id, label, terms (ascending) and counts of each example, in the order of their ids."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [list(set(chain.from_iterable(map(terms_of_word, set((text or "").split()))))) for text in batch.column("text").to_pylist()]
-        labels = np.repeat(batch.column("label").to_numpy(zero_copy_only=False), list(map(len, found)))
-        return pa.RecordBatch.from_pydict({"label": labels, "term": pa.array(list(chain.from_iterable(found)), pa.string())})
-
-    return map_batches(examples.select("text", "label"), run, "label double, term string")
-
-
-def choose_terms(examples: DataFrame) -> list[str]:
-    """The terms whose share of documents differs most surely between toxic and other examples."""
-    toxic, total = examples.agg(F.sum("label"), F.count("*").cast("double")).first()
-    if not total or not 0 < toxic < total:
-        return []
-    counts = _document_terms(examples).groupBy("term").agg(F.sum("label").alias("a"), F.count("*").alias("n"))
-    share = F.col("n") / total
-    difference = F.col("a") / toxic - (F.col("n") - F.col("a")) / (total - toxic)
-    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / (total - toxic)))
-    evidence = F.when(error > 0, F.abs(difference) / error)
-    lift = F.log((F.col("a") + 0.5) / toxic) - F.log((F.col("n") - F.col("a") + 0.5) / (total - toxic))
-    chosen = counts.withColumn("evidence", evidence).where((F.col("n") >= FEWEST_DOCUMENTS) & (F.col("evidence") >= LEAST_EVIDENCE) & (F.abs(lift) >= F.log(F.lit(LEAST_LIFT))))
-    return [row["term"] for row in chosen.orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).collect()]
-
-
-def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """doc_id, terms (numbers in ``terms``, ascending) and counts of every document."""
-    sent = docs.sparkSession.sparkContext.broadcast({term: i for i, term in enumerate(terms)})
-    key = f"toxicity {hashlib.sha256(repr(terms).encode()).hexdigest()}"
+        found = [sorted(Counter(chain.from_iterable(map(terms_of_word, (text or "").split()))).items()) for text in batch.column("text").to_pylist()]
+        terms, counts = [[t for t, _ in row] for row in found], [[n for _, n in row] for row in found]
+        columns = {"terms": pa.array(terms, pa.list_(pa.string())), "counts": pa.array(counts, pa.list_(pa.int32()))}
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "label": batch.column("label")} | columns)
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        numbers = sent.value
-        memory = worker_state(key, lambda: Remembered(lambda new: [tuple(numbers[t] for t in terms_of_word(word) if t in numbers) for word in new], REMEMBERED_WORDS))
-        split = [(text or "").split() for text in batch.column("text").to_pylist()]
-        known = memory.results(set().union(*split))
-        found = [np.unique(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32), return_counts=True) for words in split]
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "terms": pa.array([t.tolist() for t, _ in found], pa.list_(pa.int32())), "counts": pa.array([n.tolist() for _, n in found], pa.list_(pa.int32()))})
+    kind = examples.schema["doc_id"].dataType.simpleString()
+    found = map_batches(examples.select("doc_id", "label", "text"), run, f"doc_id {kind}, label double, terms array<string>, counts array<int>")
+    return found.orderBy("doc_id", "label", "terms", "counts").toArrow()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, terms array<int>, counts array<int>")
+
+class TermNumbers:
+    """Numbers the terms of texts by their place in ``terms``; other terms are ignored."""
+
+    def __init__(self, terms: list[str]):
+        numbers = {term: i for i, term in enumerate(terms)}
+        self.words = Remembered(lambda new: [tuple(numbers[t] for t in terms_of_word(word) if t in numbers) for word in new], REMEMBERED_WORDS)
+
+    def count(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The distinct terms of each text, ascending, and how often each occurs."""
+        split = [(text or "").split() for text in texts]
+        known = self.words.results(set().union(*split))
+        return [np.unique(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32), return_counts=True) for words in split]
+
+
+def document_frequencies(docs: DataFrame, n_terms: int, numbers) -> np.ndarray:
+    """In how many of ``docs`` each term occurs, and the number of documents at the end."""
+
+    def run(batches):
+        seen = np.zeros(n_terms + 1, np.int64)
+        for batch in batches:
+            for piece in pieces(batch):
+                found = numbers().count(piece.column("text").to_pylist())
+                seen += np.bincount(np.concatenate([t for t, _ in found]), minlength=n_terms + 1)
+                seen[-1] += len(found)
+        if seen[-1]:
+            yield pa.RecordBatch.from_pydict({"part": np.arange(_COUNT_PARTS), "seen": [part.tobytes() for part in np.array_split(seen, _COUNT_PARTS)]})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(seen, np.int64) for seen in table.column("seen").to_pylist())
+        return pa.table({"part": table.column("part")[:1], "seen": [np.asarray(total).tobytes()]})
+
+    parts = docs.select("text").mapInArrow(run, "part bigint, seen binary").groupBy("part").applyInArrow(add, "part bigint, seen binary")
+    return np.concatenate([np.frombuffer(row["seen"], np.int64) for row in sorted(parts.collect())])
+
+
+def evidence(terms: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
+    """How surely each term tells toxic from other examples, above 0 and below 1.
+
+    ``terms`` holds the distinct terms of all examples in order; ``lengths`` and
+    ``toxic`` how many each example has, and its label.
+    """
+    n, a = np.bincount(terms, minlength=n_terms), np.bincount(terms, np.repeat(toxic, lengths), n_terms)
+    positive, total = toxic.sum(), len(toxic)
+    share = n / total
+    variance = share * (1 - share) * (1 / positive + 1 / (total - positive))
+    difference = a / positive - (n - a) / (total - positive)
+    errors = np.sqrt(np.divide(difference**2, variance, out=np.zeros(n_terms), where=variance > 0))
+    return (1 + errors**4) / (1 + errors**4 + HALF_EVIDENCE**4)
 
 
 @dataclass
 class ExampleIndex:
-    """Examples with unit TF-IDF vectors in an inverted index, in blocks of BLOCK.
+    """Unit vectors of labelled examples, by term.
 
-    ``postings`` holds, by term and block, the examples that contain the term
-    and their weights; ``most`` the largest of these weights.
+    ``weights`` holds the weight of each term. Terms in many examples are rows of
+    ``dense``; ``examples`` and ``values`` hold the others' examples and weights,
+    those of term t from ``first[t]`` to ``first[t + 1]``.
     """
 
-    idf: np.ndarray
+    weights: np.ndarray
     ids: list
     labels: np.ndarray
     importance: np.ndarray
-    no_terms_score: float
-    most: np.ndarray = field(init=False)
-    postings: dict = field(init=False)
+    usual_score: float
+    row: np.ndarray = field(init=False)
+    dense: np.ndarray = field(init=False)
+    first: np.ndarray = field(init=False)
+    examples: np.ndarray = field(init=False)
+    values: np.ndarray = field(init=False)
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        weights = (1 + np.log(counts)) * self.weights[terms]
         return weights / np.sqrt((weights**2).sum())
 
     def fill(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Add the (terms, counts) of each example, in order."""
-        self.most = np.zeros((len(self.idf), -(-len(vectors) // BLOCK)))
-        found: dict = {}
+        terms = np.concatenate([t for t, _ in vectors])
+        values = np.concatenate([self.vector(t, n) for t, n in vectors]).astype(np.float32)
+        examples = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])
+        common = np.flatnonzero(np.bincount(terms, minlength=len(self.weights)) >= max(2, DENSE_SHARE * len(vectors)))
+        self.row = np.full(len(self.weights), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(vectors)), np.float32)
+        inside = self.row[terms] >= 0
+        self.dense[self.row[terms[inside]], examples[inside]] = values[inside]
+        order = np.flatnonzero(~inside)[np.argsort(terms[~inside], kind="stable")]
+        self.examples, self.values = examples[order], values[order]
+        self.first = np.searchsorted(terms[order], np.arange(len(self.weights) + 1))
+
+    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of each document (rows) with each example (columns)."""
+        common, rare = np.zeros((len(vectors), len(self.dense)), np.float32), []
         for i, (terms, counts) in enumerate(vectors):
-            for term, weight in zip(terms.tolist(), self.vector(terms, counts), strict=True):
-                found.setdefault((term, i // BLOCK), []).append((i % BLOCK, weight))
-                self.most[term, i // BLOCK] = max(self.most[term, i // BLOCK], weight)
-        self.postings = {key: (np.array([i for i, _ in rows]), np.array([w for _, w in rows])) for key, rows in found.items()}
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The NEAREST most similar examples with a term in common, and their similarity; ties go to the first."""
-        query = self.vector(terms, counts)
-        bound = query @ self.most[terms]
-        examples, similarity = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            least = similarity[-1] if len(similarity) == NEAREST else 0.0
-            if bound[block] < least - 1e-9 or bound[block] <= 0:
-                break
-            score = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), query, strict=True):
-                if (rows := self.postings.get((term, int(block)))) is not None:
-                    score[rows[0]] += weight * rows[1]
-            inside = np.flatnonzero(score > 0)
-            examples = np.concatenate([examples, block * BLOCK + inside])
-            similarity = np.concatenate([similarity, score[inside]])
-            order = np.lexsort((examples, -np.round(similarity, 9)))[:NEAREST]
-            examples, similarity = examples[order], similarity[order]
-        return examples, similarity
-
-    def vote(self, terms: list[int], counts: list[int]) -> tuple[float, list]:
-        """Score of a document, and the ids of the examples that decided it."""
-        if not terms:
-            return self.no_terms_score, []
-        examples, similarity = self.nearest(np.array(terms), np.array(counts))
-        weights = similarity * self.importance[examples]
-        # One vote of the documents without terms, so that a single distant example decides nothing.
-        score = ((weights * self.labels[examples]).sum() + 0.1 * self.no_terms_score) / (weights.sum() + 0.1)
-        return float(score), [self.ids[i] for i in examples]
-
-
-def build_index(vectors: DataFrame, examples: DataFrame, terms: list[str], class_sizes: dict[float, float]) -> ExampleIndex:
-    """Index the examples, with document frequencies over all of ``vectors``.
-
-    The sample holds as many toxic as other documents; ``class_sizes`` restores
-    their true proportion in votes.
-    """
-    frequency = np.zeros(len(terms))
-    for row in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[row["term"]] = row["count"]
-    idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
-    rows = join_checked(vectors, examples.select("doc_id", "label"), "doc_id").orderBy("terms", "doc_id").collect()
-    labels = np.array([float(row["label"] >= 0.5) for row in rows])
-    taken = {label: max((labels == label).sum(), 1) for label in (0.0, 1.0)}
-    importance = np.array([class_sizes.get(label, 0.0) / taken[label] for label in labels])
-    importance = importance / importance.max() if len(rows) else importance
-    bare = np.array([not row["terms"] for row in rows], bool)
-    empty = (importance[bare] * labels[bare]).sum() / importance[bare].sum() if bare.any() else 0.0
-    rows = [row for row in rows if row["terms"]]
-    index = ExampleIndex(idf, [row["doc_id"] for row in rows], labels[~bare], importance[~bare], float(empty))
-    index.fill([(np.array(row["terms"]), np.array(row["counts"])) for row in rows])
-    return index
+            weights, row = self.vector(terms, counts), self.row[terms]
+            common[i, row[row >= 0]] = weights[row >= 0]
+            rare.append((terms[row < 0], weights[row < 0]))
+        out = common @ self.dense
+        for i, (terms, weights) in enumerate(rare):
+            start, n = self.first[terms], self.first[terms + 1] - self.first[terms]
+            at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+            out[i] += np.bincount(self.examples[at], self.values[at] * np.repeat(weights, n), out.shape[1])
+        return out
+
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list]]:
+        """Score of each document, and the ids of the NEAREST examples that decided it; ties go to the first."""
+        out = []
+        for similarity in np.round(self.similarities(vectors), 5):
+            least = np.partition(similarity, -NEAREST)[-NEAREST] if len(similarity) > NEAREST else 0.0
+            near = np.flatnonzero((similarity >= least) & (similarity > 0))
+            near = near[np.argsort(-similarity[near], kind="stable")][:NEAREST]
+            weights = similarity[near] * self.importance[near]
+            # One vote for the usual score, so that a single distant example decides nothing.
+            score = ((weights * self.labels[near]).sum() + 0.1 * self.usual_score) / (weights.sum() + 0.1)
+            out.append((float(score), [self.ids[i] for i in near]))
+        return out
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, score (0 to 1) and neighbours (ids of the deciding examples) of every document.
 
     ``labels`` has doc_id and label, the rows to learn from. Only the text
-    counts. Documents without any telling term, null and empty texts among them,
-    score as often as such documents are toxic. Without labelled documents of
-    both kinds every score is 0.
+    counts. Documents that share no term with any example, null and empty texts
+    among them, score the share of toxic documents among all labelled ones.
+    Without labelled documents of both kinds every score is 0.
     """
     is_toxic = (F.col("label") >= 0.5).cast("double").alias("label")
     labels = labels.select("doc_id", is_toxic)
     sizes = {row["label"]: float(row["count"]) for row in labels.groupBy("label").count().collect()}
     part = F.when(F.col("label") == 1, EXAMPLES_PER_LABEL / sizes.get(1.0, 1.0)).otherwise(EXAMPLES_PER_LABEL / sizes.get(0.0, 1.0))
     sample = materialize(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003))
-    examples = join_checked(docs.select("doc_id", "text"), sample, "doc_id")
-    # Copies of one text are one piece of evidence: by their first words too, for copies with small changes.
-    terms = choose_terms(materialize(examples.dropDuplicates(["text"]).withColumn("start", F.substring("text", 1, 60)).dropDuplicates(["start"])))
+    examples = example_terms(join_checked(docs.select("doc_id", "text"), sample, "doc_id"))
+    examples = examples.filter(pc.greater(pc.list_value_length(examples.column("terms")), 0)).combine_chunks()
+    toxic = examples.column("label").to_numpy()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    if not terms:
+    if not 0 < toxic.sum() < len(toxic):
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.array().cast(f"array<{kind}>").alias("neighbours"))
-    vectors = materialize(term_counts(docs, terms))
-    sent = docs.sparkSession.sparkContext.broadcast(build_index(vectors, sample, terms, sizes))
 
-    def run(batches):
-        for batch in batches:
-            votes = [sent.value.vote(t, n) for t, n in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist(), strict=True)]
-            neighbours = pa.array([ids for _, ids in votes], pa.list_(batch.column("doc_id").type))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": [s for s, _ in votes], "neighbours": neighbours})
+    coded = pc.list_flatten(examples.column("terms")).combine_chunks().dictionary_encode()
+    terms, found = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    lengths = pc.list_value_length(examples.column("terms")).to_numpy()
+    sent_terms = docs.sparkSession.sparkContext.broadcast(terms)
+    key = f"toxicity {hashlib.sha256(repr(terms).encode()).hexdigest()}"
+
+    def numbers() -> TermNumbers:
+        return worker_state(key, lambda: TermNumbers(sent_terms.value))
+
+    n_terms = len(terms)
+    seen = document_frequencies(docs, n_terms, numbers)
+    weights = (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1) * evidence(found, lengths, toxic, n_terms)
+    # The sample holds as many toxic as other documents; votes restore their true proportion.
+    importance = np.where(toxic == 1, sizes[1.0] / toxic.sum(), sizes[0.0] / (1 - toxic).sum())
+    index = ExampleIndex(weights, examples.column("doc_id").to_pylist(), toxic, importance / importance.max(), sizes[1.0] / (sizes[0.0] + sizes[1.0]))
+    ends = np.cumsum(lengths)[:-1]
+    index.fill(list(zip(np.split(found, ends), np.split(pc.list_flatten(examples.column("counts")).to_numpy(), ends), strict=True)))
+    sent = docs.sparkSession.sparkContext.broadcast(index)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = numbers().count(batch.column("text").to_pylist())
+        compared = iter(sent.value.votes([v for v in vectors if len(v[0])]))
+        votes = [next(compared) if len(terms) else (sent.value.usual_score, []) for terms, _ in vectors]
+        neighbours = pa.array([ids for _, ids in votes], pa.list_(batch.column("doc_id").type))
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": [s for s, _ in votes], "neighbours": neighbours})
 
-    return vectors.mapInArrow(run, f"doc_id {kind}, score double, neighbours array<{kind}>")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, score double, neighbours array<{kind}>")

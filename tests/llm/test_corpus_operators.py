@@ -187,6 +187,18 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert {r.lang_pred for r in language.identify(docs, language.learn(docs, F.lit(False))).collect()} == {"und"}
 
 
+def test_toxic_words_of_few_examples_count(spark):
+    # The insults are made up for the test. Each occurs in three labelled documents only.
+    texts = [" ".join(words(i, 30)) for i in range(60)]
+    texts += [" ".join([*words(700 + i, 30), *[f"zz{i % 5}fool"] * 2]) for i in range(20)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, float(i >= 60)) for i in range(75)], "doc_id long, label double")
+    rows = {row.doc_id: row for row in toxicity.score_toxicity(docs, labels).collect()}
+    for i in range(75, 80):
+        assert {60 + i % 5, 65 + i % 5, 70 + i % 5} <= set(rows[i].neighbours)
+        assert rows[i].score > max(rows[j].score for j in range(60))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert jaccard.link_documents(docs).count() == mixing.plan_mix(docs).count() == repeated_passages.find_repeats(docs).count() == 0
