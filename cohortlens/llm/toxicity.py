@@ -60,6 +60,16 @@ def example_terms(examples: DataFrame) -> pa.Table:
     return found.orderBy("doc_id", "label", "terms", "counts").toArrow()
 
 
+def without_copies(examples: pa.Table) -> pa.Table:
+    """The first of the examples that have the same label and the same set of terms: copies are one piece of evidence."""
+    coded = pc.list_flatten(examples.column("terms")).combine_chunks().dictionary_encode().indices.to_numpy()
+    ends = np.cumsum(pc.list_value_length(examples.column("terms")).to_numpy())
+    first: dict = {}
+    for i, (label, terms) in enumerate(zip(examples.column("label").to_pylist(), np.split(coded, ends[:-1]), strict=True)):
+        first.setdefault((label, terms.tobytes()), i)
+    return examples.take(pa.array(list(first.values()), pa.int64()))
+
+
 class TermNumbers:
     """Numbers the terms of texts by their place in ``terms``; other terms are ignored."""
 
@@ -192,6 +202,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = materialize(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003))
     examples = example_terms(join_checked(docs.select("doc_id", "text"), sample, "doc_id"))
     examples = examples.filter(pc.greater(pc.list_value_length(examples.column("terms")), 0)).combine_chunks()
+    examples = without_copies(examples).combine_chunks() if len(examples) else examples
     toxic = examples.column("label").to_numpy()
     kind = docs.schema["doc_id"].dataType.simpleString()
     if not 0 < toxic.sum() < len(toxic):

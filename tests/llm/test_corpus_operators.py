@@ -199,6 +199,18 @@ def test_toxic_words_of_few_examples_count(spark):
         assert rows[i].score > max(rows[j].score for j in range(60))
 
 
+def test_examples_with_one_header_are_no_copies_but_equal_texts_are(spark):
+    # The insults are made up for the test.
+    header = " ".join(words(40, 20))
+    texts = [" ".join([header, *words(800 + i, 30), *["zzfool"] * (2 * (i >= 60))]) for i in range(100)]
+    texts += [texts[70]] * 20
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, float(i >= 60)) for i in range(120) if not 90 <= i < 100], "doc_id long, label double")
+    rows = {row.doc_id: row for row in toxicity.score_toxicity(docs, labels).collect()}
+    assert all(rows[i].score >= 0.5 for i in range(90, 100))
+    assert rows[70].neighbours[0] == 70 and max(rows[70].neighbours) < 100
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert jaccard.link_documents(docs).count() == mixing.plan_mix(docs).count() == repeated_passages.find_repeats(docs).count() == 0
