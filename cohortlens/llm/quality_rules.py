@@ -28,8 +28,8 @@ FEWEST_WORDS = 10
 REPEAT_WINDOW = 5
 MOST_REPEATED_PERCENT = 20
 
-# Texts with fewer tokens are too short to judge by their tokens.
-FEWEST_TOKENS = 40
+# Up to so many tokens the entropy scatters with the length of a text; beyond, it differs more by document.
+SCATTER_TOKENS = 40
 # Width of the accepted band on each side of the median, in distances from the median to the quartile.
 BAND_WIDTH = 6.0
 
@@ -129,10 +129,12 @@ def measure(docs: DataFrame, model_path: str) -> DataFrame:
 def _bands(measured: DataFrame) -> DataFrame:
     """Per language, as a struct ``band``: the median of each measure and the median distance from it.
 
-    A measure of n tokens scatters with 1 / sqrt(n), so distances of the two
-    averages are scaled by sqrt(n) and one band serves texts of every length.
+    A measure of n tokens scatters with 1 / sqrt(n), so distances are scaled by
+    sqrt(n) and one band serves texts of every length. That of the entropy stops
+    narrowing at SCATTER_TOKENS: longer texts repeat more of their tokens, and
+    would all fall out of an ever narrower band.
     """
-    judged = measured.where(F.col("n_tokens") >= FEWEST_TOKENS)
+    judged = measured.where("n_tokens > 0")
     middle = judged.groupBy("lang").agg(*[F.percentile_approx(m, 0.5).alias(f"{m}_mid") for m in _LIMITS])
     middle = materialize(middle.select(F.struct("*").alias("band")))
     near = join_checked(judged, middle, F.col("lang").eqNullSafe(F.col("band.lang")))
@@ -145,7 +147,7 @@ _LIMITS = {"chars_per_token": (-1, 0.5), "byte_share": (1, 0.2), "token_entropy"
 
 
 def _distance(name: str) -> Column:
-    scale = F.lit(1.0) if name == "token_entropy" else F.sqrt("n_tokens")
+    scale = F.sqrt(F.least(F.col("n_tokens") / SCATTER_TOKENS, F.lit(1.0))) if name == "token_entropy" else F.sqrt("n_tokens")
     return (F.col(name) - F.col(f"band.{name}_mid")) * scale
 
 
@@ -156,14 +158,14 @@ def judge(docs: DataFrame, model_path: str, band_width: float = BAND_WIDTH) -> D
     base_failed (fewer than FEWEST_WORDS words, or over
     MOST_REPEATED_PERCENT of them in repeated windows), the measures of FIT,
     misfit (more than ``band_width`` spreads on the bad side of its language's
-    median; false for texts under FEWEST_TOKENS tokens) and kept. Null and
+    median; false for texts without tokens) and kept. Null and
     empty texts have no words and fail. Documents without a language are
     compared with one another.
     """
     measured = materialize(measure(docs, model_path))
     judged = join_checked(measured, _bands(measured), F.col("lang").eqNullSafe(F.col("band.lang")), "left")
     outside = [side * _distance(name) > band_width * F.col(f"band.{name}_spread") for name, (side, _) in _LIMITS.items()]
-    misfit = F.coalesce((F.col("n_tokens") >= FEWEST_TOKENS) & (outside[0] | outside[1] | outside[2]), F.lit(False))
+    misfit = F.coalesce(outside[0] | outside[1] | outside[2], F.lit(False))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     names = [part.split()[0] for part in f"{BASE}, {FIT}".split(", ")]
     return judged.select("doc_id", *names[:5], failed.alias("base_failed"), *names[5:], misfit.alias("misfit"), (~failed & ~misfit).alias("kept"))

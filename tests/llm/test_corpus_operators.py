@@ -72,6 +72,16 @@ def test_quality_rules_on_odd_rows(spark):
     assert all(row.kept for row in rows[7:])
 
 
+def test_quality_rules_judge_short_texts(spark):
+    # The codes and the broken encoding are made up for the test.
+    junk = ["A9 X7 Q1 K8 Z3 V7 B4 M2 R5 T1", "#4f $$ %% 0x || ** 9a && 7c << >> ^^", "Ã¤ Ã¶ Ã¼ Ã§ Â§ Ã© Ã¨ Ã± Â° Â²"]
+    prose = "the old man walked slowly down to the river and sat there until evening came while children played near their house with a small dog".split()
+    texts = junk + [" ".join(random.Random(i).sample(prose, 12 + i % 8)) for i in range(40)]
+    rows = quality_rules.judge(documents(spark, texts), os.path.join(TOKENIZERS, "piece_bpe_32k.model")).orderBy("doc_id").collect()
+    assert all(row.n_tokens < 40 and not row.base_failed for row in rows)
+    assert [row.kept for row in rows] == [False] * 3 + [True] * 40
+
+
 def test_near_copies_by_brute_force(spark):
     base = words(5, 150)
     texts = [*ODD_TEXTS, " ".join(base), " ".join(base).upper(), "a b c", "A  B\nC"]
