@@ -337,6 +337,7 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     return join_checked(found, groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document, the one of least doc_id, of each group of linked ones."""
-    return drop_documents(docs, link_documents(docs, shingle_words, percent).where("doc_id <> component_id"))
+def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT, key: str = "doc_id") -> DataFrame:
+    """``docs`` with one document, the one of least ``key``, of each group of linked ones."""
+    linked = link_documents(docs.select(F.col(key).alias("doc_id"), "text"), shingle_words, percent)
+    return drop_documents(docs, linked.where("doc_id <> component_id"), key)

@@ -129,14 +129,14 @@ def cut_words(texts: pa.Array, spans: list[list[dict] | None]) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def remove_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the passages that a document of smaller doc_id has already.
+def remove_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the passages that a document of smaller ``key`` has already.
 
     Other columns stay as they are. Documents of which no word is left are dropped.
     """
-    cuts = find_repeats(docs).where("copied").groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
+    cuts = find_repeats(docs.select(F.col(key).alias("doc_id"), "text")).where("copied").groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
     cuts = materialize(cuts.select(F.col("doc_id").alias("id"), "spans"))
-    rows = docs.select("text", F.struct(*map(docs.__getitem__, docs.columns)).alias("row"), F.col("doc_id").alias("id"))
+    rows = docs.select("text", F.struct(*map(docs.__getitem__, docs.columns)).alias("row"), F.col(key).alias("id"))
     rows = join_checked(rows, cuts, "id", "left").select("text", "row", "spans")
 
     def run(batches):

@@ -221,6 +221,15 @@ def test_examples_with_one_header_are_no_copies_but_equal_texts_are(spark):
     assert rows[70].neighbours[0] == 70 and max(rows[70].neighbours) < 100
 
 
+def test_corpus_tells_rows_apart_without_ids(spark):
+    good = [" ".join(words(60 + i, 80)) for i in range(12)]
+    rows = [(i, text) for i, text in enumerate(good)] * 2 + [(None, good[3]), (None, "too short"), (5, "too short"), (None, " ".join(words(90, 80)))]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text), "", "") for i, text in rows], SCHEMA)
+    for stage in (corpus_pipeline.apply_quality_rules, corpus_pipeline.drop_near_copies, corpus_pipeline.cut_shared_passages):
+        docs = stage(spark, docs, "")
+    assert sorted(row.text for row in docs.collect()) == sorted([*good, rows[-1][1]])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert jaccard.link_documents(docs).count() == mixing.plan_mix(docs).count() == repeated_passages.find_repeats(docs).count() == 0
