@@ -1,12 +1,12 @@
-"""Passages that several documents share, found with a sparse suffix array.
-
-Of all suffixes of all texts, only those that start at a minimiser are kept: the
-word run of least hash among neighbouring ones. The choice depends on nothing but
-the words there, so every passage of PASSAGE_WORDS words keeps the same suffix in
-each document that has it. Suffixes are brought together by their next words; a
-suffix that no other document shares ends there. From the others the match is
-extended to both sides, to the passages of PASSAGE_WORDS words around it, which
-are compared in full.
+"""Passages that several documents share, found by hashes of a few word runs and then of whole passages.
+
+Of all places in a text, only the minimisers are kept: the word run of least hash
+among neighbouring ones. The choice depends on nothing but the words there, so
+every passage of PASSAGE_WORDS words keeps the same place in each document that
+has it. The suffixes that start there are grouped by the hash of their next
+SUFFIX_WORDS words; one that no other document shares ends there. Around the
+others, all passages of PASSAGE_WORDS words are grouped by their hash, and
+overlapping ones are joined.
 """
 
 from __future__ import annotations
