@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import binary_codes, byte_bpe, jaccard, language, mixing, quality_classifier, quality_rules, repeated_passages, token_counts, toxicity
+from cohortlens.llm import binary_codes, byte_bpe, hyper_minhash, jaccard, language, mixing, quality_classifier, quality_rules, repeated_passages, token_counts, toxicity
 from cohortlens.llm.labels import held_out, training_labels
 
 
@@ -78,6 +78,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.link_documents(corpus_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, found by sketches, and whether it is the one to keep."""
+    linked = hyper_minhash.link_documents(corpus_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+    return linked.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten embeddings nearest by sign code to every hundredth one (ids divisible by 100)."""
     vectors = corpus_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
