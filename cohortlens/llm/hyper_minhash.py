@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import map_batches
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.jaccard import TILE_ROWS, compare, set_number, shingle_arrays, shingle_sets, widest, with_component
+from cohortlens.llm.jaccard import TILE_ROWS, compare, set_number, shingle_arrays, shingle_sets, with_component
 from cohortlens.llm.selection import drop_documents
 from cohortlens.llm.words import mix
 from cohortlens.operators.keys import join_checked
@@ -171,9 +171,8 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("key"))
     nearest = members.withColumn("place", place).where(F.col("place") <= FIRST_BANDS).select("key", "set_id", F.col("set_id").alias("component"))
     links = materialize(compare(screen(tiles(nearest), sets, percent), arrays, percent))
-    for choose in (widest, lambda dealt: dealt):
-        dealt = tiles(with_component(members, connected_components(links)).select("key", "set_id", "component"))
-        links = links.union(materialize(compare(choose(materialize(screen(dealt, sets, percent))), arrays, percent)))
+    dealt = tiles(with_component(members, connected_components(links)).select("key", "set_id", "component"))
+    links = links.union(materialize(compare(screen(dealt, sets, percent), arrays, percent)))
 
     grouped = with_component(sets.select("set_id", "first", "rows"), connected_components(links))
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("rows").alias("rows")).where("rows > 1")
