@@ -17,6 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.keys import join_checked
 from cohortlens.session import materialize, scratch_dir
 
 # Dimensions of widest spread that the curve runs through, and bits for each.
@@ -99,9 +100,15 @@ def in_groups(rows: DataFrame, count: int, name: str) -> DataFrame:
     parts = max(1, -(-count // (BLOCK_ROWS * PARTITION_BLOCKS)))
     order = rows.repartitionByRange(parts, "place", "id").sortWithinPartitions("place", "id")
     path = scratch_dir(rows.sparkSession, name)
-    number = F.monotonically_increasing_id()
-    order.withColumns({f"{name}_row": number, name: F.shiftright(number, BLOCK_BITS)}).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    order.withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    # The numbers start anew in each partition; the sizes of those before it, one row each, close the gaps.
+    stored = rows.sparkSession.read.parquet(path).withColumn("part", F.shiftright("number", 33))
+    sizes = stored.groupBy("part").agg(F.count("*").alias("size"))
+    before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = materialize(sizes.select("part", (before - F.shiftleft("part", 33)).alias("shift")))
+    row = F.col("number") + F.col("shift")
+    numbered = join_checked(stored, starts, "part").withColumns({f"{name}_row": row, name: F.shiftright(row, BLOCK_BITS)})
+    return numbered.drop("part", "number", "shift")
 
 
 def zone_map(blocks: DataFrame) -> DataFrame:
