@@ -1,7 +1,6 @@
 """Per-row feature attributions of a fitted tree ensemble (path-dependent TreeSHAP).
 
-MLlib has no per-row explanation, so this module computes exact Shapley values
-of the model's positive-class log-odds, where the value of a feature subset is
+This module computes exact Shapley values of the model's positive-class log-odds, where the value of a feature subset is
 each tree's expected output when the features outside the subset follow the
 training-row shares recorded at the splits (Lundberg, Erion and Lee, 2018,
 "Consistent individualized feature attribution for tree ensembles").
@@ -16,7 +15,7 @@ leaf adds to feature i in D
 
 The sum depends on the row only through the bit pattern o, and d is at most
 the tree depth, so each leaf's contributions for all 2^d patterns are
-tabulated once on the driver from the saved trees (their size is bounded by
+tabulated once on the driver from the trees (their size is bounded by
 the tree count and depth, not by the data). The tables are broadcast, and
 each Arrow batch of scored rows looks its patterns up with NumPy: no shuffle,
 and no student row leaves its task.
@@ -29,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,11 +74,7 @@ def leaf_table(z: np.ndarray, value: float) -> np.ndarray:
 
 
 def build_tree(nodes: dict[int, dict], weight: float) -> tuple[tuple, float]:
-    """Tables of one tree, and its contribution to the expected log-odds.
-
-    ``weight`` already includes the factor 2 that turns MLlib's margin into
-    log-odds.
-    """
+    """Tables of one tree, whose leaves count ``weight`` times, and its contribution to the expected log-odds."""
     children = {n["leftChild"] for n in nodes.values()} | {n["rightChild"] for n in nodes.values()}
     root = next(i for i in nodes if i not in children)
     root_count = float(nodes[root]["rawCount"])
@@ -124,23 +119,12 @@ def build_tree(nodes: dict[int, dict], weight: float) -> tuple[tuple, float]:
     return (splits, leaves, 0.0), expected
 
 
-def load_explainer(spark: SparkSession, model_path: str, tree_weights: list[float], n_features: int) -> Explainer:
-    """Read the saved trees of a fitted pipeline and tabulate them.
-
-    The saved node table (``treeID``, ``nodeData``) is MLlib's model format;
-    its reading is pinned by a test. It holds at most trees x 2^(depth+1)
-    rows, so collecting it is bounded by the model, not the data.
-    """
-    data = spark.read.parquet(f"{model_path.rstrip('/')}/stages/*GBTClassifier*/data")
-    rows = data.select("treeID", "nodeData").collect()
-    by_tree: dict[int, dict[int, dict]] = {}
-    for r in rows:
-        nd = r["nodeData"].asDict(recursive=True)
-        by_tree.setdefault(int(r["treeID"]), {})[int(nd["id"])] = nd
+def make_explainer(model_trees: list[list[dict]], n_features: int) -> Explainer:
+    """Tabulate the trees of a fitted model."""
     trees: list[tuple] = []
     expected = 0.0
-    for t in sorted(by_tree):
-        tree, e = build_tree(by_tree[t], 2.0 * tree_weights[t])
+    for nodes in model_trees:
+        tree, e = build_tree({node["id"]: node for node in nodes}, 1.0)
         trees.append(tree)
         expected += e
     return Explainer(trees, expected, n_features)

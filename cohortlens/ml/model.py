@@ -1,10 +1,9 @@
 """Model inputs, the gradient-boosted classifier, and scoring.
 
-The classifier is an MLlib ``Pipeline``: a ``StringIndexer`` stage learns the
-grade and school category indexes from the training rows, a
-``VectorAssembler`` packs the eleven inputs, and ``GBTClassifier`` grows the
-trees. Fitting is a distributed MLlib job over the training rows; only the
-fitted trees (bounded by the tree count and depth) reach the driver.
+A ``StringIndexer`` learns the grade and school category indexes from the
+training rows, and ``cohortlens.ml.boosting`` grows the trees from the eleven
+inputs. Both are saved together; only the trees, whose size is bounded by their
+number and leaves, reach the driver.
 
 Encoded inputs live in ``in_<feature>`` columns so that the feature rows pass
 through scoring unchanged.
@@ -15,13 +14,12 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.ml import boosting
+from cohortlens.ml.boosting import BoostingParams
 from cohortlens.session import materialize, scratch_dir
 from cohortlens.sources.sinks import path_exists
 
@@ -56,32 +54,11 @@ def _raw_col(feature: str) -> str:
     return f"{PREFIX}{feature}_text"
 
 
-@dataclass(frozen=True)
-class BoostingParams:
-    """Settings of the gradient-boosted trees.
-
-    Logistic loss, 100 trees, learning rate 0.1 (MLlib gives the first tree
-    full weight), depth up to 5 (at most 32
-    leaves), at least 20 training rows per leaf, every feature and every row
-    in every tree, seed 0.
-    """
-
-    max_iter: int = 100
-    step_size: float = 0.1
-    max_depth: int = 5
-    min_instances_per_node: int = 20
-    subsampling_rate: float = 1.0
-    feature_subset_strategy: str = "all"
-    seed: int = 0
-    min_max_bins: int = 255
-
-
 DEFAULT_PARAMS = BoostingParams()
 
-# Training rows per partition while fitting. Boosting runs several small jobs
-# per tree, each with one task per partition, so a few thousand rows spread
-# over many partitions spend their time launching tasks; large cohorts still
-# use every core. Override with the session setting cohortlens.fitRowsPerPartition.
+# Training rows per partition while fitting. Boosting over several partitions
+# runs a small job per tree level, so a few thousand rows are better kept in
+# one; large cohorts still use every core. Override with the session setting cohortlens.fitRowsPerPartition.
 DEFAULT_FIT_ROWS_PER_PARTITION = 50_000
 
 
@@ -150,35 +127,56 @@ def encoded_matrix(training_features: DataFrame, scoring_features: DataFrame) ->
 
 @dataclass
 class FittedModel:
-    """A fitted pipeline, where it is saved, and the size of its training set."""
+    """A fitted model, where it is saved, and the size of its training set."""
 
-    pipeline: PipelineModel
+    indexer: StringIndexerModel
+    trees: list[list[dict]]
     path: str
     train_rows: int
     positive_rows: int
 
-    @property
-    def trees(self) -> GBTClassificationModel:
-        return self.pipeline.stages[-1]
-
     @property
     def tree_count(self) -> int:
-        return self.trees.getNumTrees
+        return len(self.trees)
 
 
+TREES = (
+    "tree int, node struct<id: int, prediction: double, rawCount: bigint, leftChild: int, rightChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"
+)
 # Table inside a saved model that says that every part of it was written.
 COMPLETE = "complete"
 
 
+def save(spark: SparkSession, model: FittedModel) -> None:
+    """Write ``model`` to its path."""
+    model.indexer.write().overwrite().save(f"{model.path}/indexer")
+    rows = [(i, node) for i, nodes in enumerate(model.trees) for node in nodes]
+    spark.createDataFrame(rows, TREES).coalesce(1).write.mode("overwrite").parquet(f"{model.path}/trees")
+    # Written last: a save that was interrupted has no such table and is replaced by the next fit.
+    counts = spark.createDataFrame([(model.train_rows, model.positive_rows)], "train_rows bigint, positive_rows bigint")
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{model.path}/{COMPLETE}")
+
+
+def load(spark: SparkSession, path: str) -> FittedModel | None:
+    """The model saved at ``path``, or None if there is no complete one."""
+    if not path_exists(spark, f"{path}/{COMPLETE}/_SUCCESS"):
+        return None
+    trees: dict[int, list[dict]] = {}
+    for row in spark.read.parquet(f"{path}/trees").collect():
+        trees.setdefault(row.tree, []).append(row.node.asDict(recursive=True))
+    counts = spark.read.parquet(f"{path}/{COMPLETE}").first()
+    indexer = StringIndexerModel.load(f"{path}/indexer")
+    return FittedModel(indexer, [trees[i] for i in sorted(trees)], path, counts.train_rows, counts.positive_rows)
+
+
 class EmptyTrainingSet(ValueError):
     """The training cohort has no rows, so there is nothing to learn from."""
 
 
 def _fingerprint(stats, params: BoostingParams, spark_version: str) -> str:
     """Key of a fitted model: the training inputs' row count, label count and
-    order-independent content hash, the settings and the Spark version. The
-    seed is fixed, so equal keys mean equal models as long as MLlib looks for
-    splits in all rows; it samples them beyond some 65,000."""
+    order-independent content hash, the settings and the Spark version."""
     text = repr((int(stats["n"]), int(stats["pos"] or 0), str(stats["content"]), params, FEATURES, spark_version))
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
@@ -191,8 +189,8 @@ def fit(
 ) -> FittedModel:
     """Fit the classifier on every training row and save it with its indexes.
 
-    The training inputs are checkpointed first: boosting reads them once per
-    tree level, and a lost executor then re-reads the checkpoint instead of
+    The training inputs are checkpointed first: boosting reads them several
+    times, and a lost executor then re-reads the checkpoint instead of
     rebuilding the features from the sources. Their partitions are then
     merged, without a shuffle, to the number ``fit_partitions`` gives for the
     row count. With a ``store`` folder, a
@@ -207,62 +205,44 @@ def fit(
         F.count(F.lit(1)).alias("n"),
         F.sum(LABEL).alias("pos"),
         F.sum(row_hash).alias("content"),
-        *[F.countDistinct(_raw_col(c)).alias(c) for c in CATEGORICAL],
     ).first()
     n = int(stats["n"])
     if n == 0:
         raise EmptyTrainingSet("the training cohort is empty: no student was enrolled on the training as-of date")
     if store and not save_to:
         save_to = f"{store.rstrip('/')}/{_fingerprint(stats, params, spark.version)}"
-        if path_exists(spark, f"{save_to}/{COMPLETE}/_SUCCESS"):
-            return FittedModel(PipelineModel.load(save_to), save_to, n, int(stats["pos"] or 0))
+        saved = load(spark, save_to)
+        if saved:
+            return saved
     parts = fit_partitions(spark, n)
     if parts < inputs.rdd.getNumPartitions():
         inputs = inputs.coalesce(parts)
-    # maxBins must exceed the number of categories of every categorical input. It
-    # holds for all inputs, so beyond 253 schools numeric inputs get more splits too.
-    categories = max(int(stats[c]) for c in CATEGORICAL) + 2
-    max_bins = max(params.min_max_bins, categories)
-    if n < categories:
-        raise ValueError(f"{n} training rows are too few for inputs with {categories} categories")
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol=LABEL,
-        lossType="logistic",
-        maxIter=params.max_iter,
-        stepSize=params.step_size,
-        maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_instances_per_node,
-        subsamplingRate=params.subsampling_rate,
-        featureSubsetStrategy=params.feature_subset_strategy,
-        maxBins=max_bins,
-        seed=params.seed,
-        cacheNodeIds=False,
-        checkpointInterval=10,
-    )
-    assembler = VectorAssembler(inputCols=[input_col(c) for c in FEATURES], outputCol="features")
-    model = Pipeline(stages=[indexer(), assembler, gbt]).fit(inputs)
-    path = save_to or scratch_dir(spark, "model")
-    model.write().overwrite().save(path)
-    # Written last: a save that was interrupted has no such table and is replaced by the next fit.
-    spark.range(1).write.mode("overwrite").parquet(f"{path}/{COMPLETE}")
-    return FittedModel(PipelineModel.load(path), path, n, int(stats["pos"] or 0))
+    index = indexer().fit(inputs)
+    # One code more than the training values, for null and unseen ones.
+    codes = {FEATURES.index(c): len(labels) + 1 for c, labels in zip(CATEGORICAL, index.labelsArray, strict=True)}
+    rows = index.transform(inputs).select(_model_input().alias(boosting.FEATURES), F.col(LABEL).alias(boosting.LABEL))
+    positive = int(stats["pos"] or 0)
+    trees = boosting.fit_trees(rows, codes, params, positive / n)
+    model = FittedModel(index, trees, save_to or scratch_dir(spark, "model"), n, positive)
+    save(spark, model)
+    return model
+
+
+def _model_input():
+    return F.array(*[F.col(input_col(c)).cast("double") for c in FEATURES])
 
 
 def score(model: FittedModel, features: DataFrame) -> DataFrame:
     """Feature rows with ``attrition_probability`` (that attrited is true),
     ``predicted_attrition`` (probability above 0.5), ``model_log_odds`` and
-    ``model_input``, the eleven encoded values the trees saw.
-
-    MLlib's raw prediction is the boosting margin m with probability
-    1 / (1 + exp(-2m)), so the log-odds are 2m."""
-    keep = features.columns
-    encoded = model.pipeline.transform(with_inputs(features))
-    prob = vector_to_array("probability")[1]
-    return encoded.select(
-        *keep,
+    ``model_input``, the eleven encoded values the trees saw."""
+    encoded = model.indexer.transform(with_inputs(features)).select(*features.columns, _model_input().alias("model_input"))
+    scored = boosting.with_log_odds(encoded, model.trees, "model_input", "model_log_odds")
+    prob = 1 / (1 + F.exp(-F.col("model_log_odds")))
+    return scored.select(
+        *features.columns,
         prob.alias("attrition_probability"),
         (prob > 0.5).alias("predicted_attrition"),
-        (vector_to_array("rawPrediction")[1] * 2.0).alias("model_log_odds"),
-        vector_to_array("features").alias("model_input"),
+        "model_log_odds",
+        "model_input",
     )

@@ -31,7 +31,7 @@ def fit_attrition_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str, scoring=SCORING) -> DataFrame:
     src = load_sources(spark, data_dir)
-    model = fitted_model(spark, data_dir, TRAINING, sources=src)
+    model = fitted_model(spark, data_dir, TRAINING)
     return score(model, build_features(src, scoring))
 
 
@@ -42,7 +42,7 @@ def attrition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _explained(spark: SparkSession, data_dir: str) -> DataFrame:
     src = load_sources(spark, data_dir)
-    model = fitted_model(spark, data_dir, TRAINING, sources=src)
+    model = fitted_model(spark, data_dir, TRAINING)
     return scored_and_explained(spark, model, build_features(src, SCORING))
 
 
@@ -60,7 +60,7 @@ def explanation_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     log-odds plus the sum must equal the log-odds; a gap flags a model whose
     saved trees and scores disagree."""
     model = fitted_model(spark, data_dir, TRAINING)
-    expected = explainer_for(spark, model).expected_value
+    expected = explainer_for(model).expected_value
     total = F.aggregate("attributions", F.lit(0.0), lambda acc, x: acc + x)
     return _explained(spark, data_dir).select(
         STUDENT,

@@ -1,23 +1,25 @@
 """The attrition risk report: fit on last year's cohort, score this year's.
 
 A model is fitted once for the same training inputs, so scores, attributions and every report built on them share it.
-The fitted pipeline is saved under the shared work folder together with its
-category indexes, and the attributions are computed from the saved trees.
+It is saved under the shared work folder together with its category indexes,
+and the attributions are computed from its trees.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import commute_label, restore_grade, risk_band
 from cohortlens.ml import explain as X
-from cohortlens.ml.model import DEFAULT_PARAMS, FEATURES, BoostingParams, FittedModel, fit, score
+from cohortlens.ml.model import DEFAULT_PARAMS, FEATURES, BoostingParams, FittedModel, fit, load, score
 from cohortlens.plans.features import build_features
 from cohortlens.session import work_root
-from cohortlens.sources.tables import STUDENT, Sources, load_sources, school_years
+from cohortlens.sources.sinks import path_exists
+from cohortlens.sources.tables import STUDENT, load_sources, school_years, source_version
 from cohortlens.spec import SCORING, TRAINING, CohortSpec, as_date, specs_for_run_date
 
 REPORT_COLUMNS = (
@@ -51,13 +53,24 @@ def fitted_model(
     data_dir: str,
     training: CohortSpec = TRAINING,
     params: BoostingParams = DEFAULT_PARAMS,
-    sources: Sources | None = None,
 ) -> FittedModel:
-    """The model of the training cohort of ``data_dir``. While the training
-    inputs are unchanged it is taken from the model store in the shared work
-    folder; corrected rows give a new one."""
-    src = sources or load_sources(spark, data_dir)
-    return fit(build_features(src, training), params, store=model_store(spark))
+    """The model of the training cohort of ``data_dir``, from the model store in
+    the shared work folder if it is there.
+
+    While the source files are the same, the model is found by them and no
+    training row is read. Otherwise the training features are built, and a new
+    model is fitted only if they changed.
+    """
+    store = model_store(spark)
+    settings = repr((source_version(spark, data_dir), training, params, FEATURES, spark.version))
+    by_source = f"{store}/by-source/{hashlib.sha256(settings.encode()).hexdigest()[:24]}"
+    if path_exists(spark, f"{by_source}/_SUCCESS"):
+        model = load(spark, spark.read.parquet(by_source).first().path)
+        if model:
+            return model
+    model = fit(build_features(load_sources(spark, data_dir), training), params, store=store)
+    spark.createDataFrame([(model.path,)], "path string").coalesce(1).write.mode("overwrite").parquet(by_source)
+    return model
 
 
 def model_store(spark: SparkSession) -> str:
@@ -65,17 +78,17 @@ def model_store(spark: SparkSession) -> str:
     return f"{work_root(spark)}/cohortlens/models"
 
 
-def explainer_for(spark: SparkSession, model: FittedModel) -> X.Explainer:
+def explainer_for(model: FittedModel) -> X.Explainer:
     """Attribution tables of a saved model, built once per model."""
     if model.path not in _EXPLAINERS:
-        _EXPLAINERS[model.path] = X.load_explainer(spark, model.path, list(model.trees.treeWeights), len(FEATURES))
+        _EXPLAINERS[model.path] = X.make_explainer(model.trees, len(FEATURES))
     return _EXPLAINERS[model.path]
 
 
 def scored_and_explained(spark: SparkSession, model: FittedModel, features: DataFrame) -> DataFrame:
     """Scoring rows with probability, predicted class, per-feature
     attributions, log-odds and the three strongest drivers."""
-    explained = X.explain(score(model, features), explainer_for(spark, model))
+    explained = X.explain(score(model, features), explainer_for(model))
     first, second, third = X.top_features("attributions", FEATURES, 3)
     return explained.select("*", first.alias("first_driver"), second.alias("second_driver"), third.alias("third_driver"))
 
@@ -120,7 +133,7 @@ def risk_report_for(
     ``ordered`` sorts by student before scoring: sorting the scored rows would
     compute them twice, once to find the ranges."""
     src = load_sources(spark, data_dir)
-    model = fitted_model(spark, data_dir, training, params, src)
+    model = fitted_model(spark, data_dir, training, params)
     features = build_features(src, scoring)
     explained = scored_and_explained(spark, model, features.orderBy(STUDENT) if ordered else features)
     return format_report(explained, run_date)

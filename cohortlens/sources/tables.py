@@ -195,3 +195,11 @@ def load_sources(spark: SparkSession, data_dir: str) -> Sources:
         incidents=align_incidents(r("incidents")),
         calendar=r("school_calendar"),
     )
+
+
+def source_version(spark: SparkSession, data_dir: str) -> str:
+    """A key of the files that hold the sources: it changes when one is added, removed or written anew. No rows are read."""
+    paths = [table_path(data_dir, name) for name in SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    file = F.xxhash64("path", "length", F.col("modificationTime").cast("double")).cast("decimal(38,0)")
+    return "-".join(map(str, files.agg(F.count("path"), F.sum(file)).first()))

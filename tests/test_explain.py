@@ -1,6 +1,6 @@
 """Tree attributions: a hand-worked one-tree example, and exact agreement with
 brute-force Shapley values of the path-dependent value function on a fitted
-MLlib ensemble."""
+ensemble."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.ml import explain as X
-from cohortlens.ml.model import FEATURES, BoostingParams, fit, score
+from cohortlens.ml.model import FEATURES, BoostingParams, fit, load, score
 from cohortlens.plans.features import build_features
 from cohortlens.sources.tables import load_sources
 from cohortlens.spec import SCORING, TRAINING
@@ -55,12 +55,12 @@ def conditional(nodes, node_id, x, subset):
     return (l["rawCount"] * conditional(nodes, l["id"], x, subset) + r["rawCount"] * conditional(nodes, r["id"], x, subset)) / n["rawCount"]
 
 
-def brute_force(trees, weights, x, n_features):
+def brute_force(trees, x, n_features):
     value = {}
     for k in range(n_features + 1):
         for subset in itertools.combinations(range(n_features), k):
             s = frozenset(subset)
-            value[s] = sum(2.0 * w * conditional(nodes, min(nodes), x, s) for nodes, w in zip(trees, weights))
+            value[s] = sum(conditional(nodes, min(nodes), x, s) for nodes in trees)
     phi = np.zeros(n_features)
     for i in range(n_features):
         for s, v in value.items():
@@ -78,29 +78,23 @@ def small_model(spark):
     return src, fit(build_features(src, TRAINING), params)
 
 
-def test_saved_tree_layout_is_readable(spark, small_model):
+def test_saved_model_is_read_back_whole(spark, small_model):
     _, model = small_model
-    data = spark.read.parquet(f"{model.path}/stages/*GBTClassifier*/data")
-    node = data.schema["nodeData"].dataType
-    assert {"treeID", "nodeData"} <= set(data.columns)
-    assert {"id", "prediction", "rawCount", "leftChild", "rightChild", "split"} <= set(node.fieldNames())
-    assert {"featureIndex", "leftCategoriesOrThreshold", "numCategories"} <= set(node["split"].dataType.fieldNames())
+    again = load(spark, model.path)
+    assert [sorted(t, key=lambda n: n["id"]) for t in again.trees] == [sorted(t, key=lambda n: n["id"]) for t in model.trees]
+    assert (again.train_rows, again.positive_rows, again.indexer.labelsArray) == (model.train_rows, model.positive_rows, model.indexer.labelsArray)
+    assert load(spark, f"{model.path}/none") is None
 
 
 def test_attributions_equal_brute_force_shapley(spark, small_model):
     src, model = small_model
-    ex = X.load_explainer(spark, model.path, list(model.trees.treeWeights), len(FEATURES))
+    ex = X.make_explainer(model.trees, len(FEATURES))
     rows = score(model, build_features(src, SCORING)).orderBy("sa_scholar_id").limit(8).collect()
     x = np.array([r.model_input for r in rows])
     phi, log_odds = X.attributions(ex, x)
-    data = spark.read.parquet(f"{model.path}/stages/*GBTClassifier*/data").collect()
-    trees = {}
-    for r in data:
-        nd = r.nodeData.asDict(recursive=True)
-        trees.setdefault(r.treeID, {})[nd["id"]] = nd
-    ordered = [trees[t] for t in sorted(trees)]
+    trees = [{n["id"]: n for n in nodes} for nodes in model.trees]
     for k, r in enumerate(rows):
-        want, base, full = brute_force(ordered, list(model.trees.treeWeights), x[k], len(FEATURES))
+        want, base, full = brute_force(trees, x[k], len(FEATURES))
         assert phi[k] == pytest.approx(want, abs=1e-9)
         assert base == pytest.approx(ex.expected_value, abs=1e-9)
         assert full == pytest.approx(log_odds[k], abs=1e-9)
@@ -109,7 +103,7 @@ def test_attributions_equal_brute_force_shapley(spark, small_model):
 
 def test_distributed_attributions_add_up(spark, small_model):
     src, model = small_model
-    ex = X.load_explainer(spark, model.path, list(model.trees.treeWeights), len(FEATURES))
+    ex = X.make_explainer(model.trees, len(FEATURES))
     out = X.explain(score(model, build_features(src, SCORING)), ex)
     total = F.aggregate("attributions", F.lit(0.0), lambda a, b: a + b)
     worst = out.select(

@@ -97,6 +97,6 @@ def test_report_holds_only_scoring_students(spark, setup):
 
 def test_explainer_tables_are_bounded_by_the_model(spark, setup):
     _, _, model = setup
-    ex = X.load_explainer(spark, model.path, list(model.trees.treeWeights), len(FEATURES))
+    ex = X.make_explainer(model.trees, len(FEATURES))
     leaves = sum(len(t[1]) for t in ex.trees)
     assert leaves <= PARAMS.max_iter * 2 ** PARAMS.max_depth
