@@ -126,11 +126,12 @@ def status_row_rejections(spark: SparkSession, data_dir: str, out_path: str | No
 
 
 def status_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student-days with several status rows, and how the copies differ."""
+    """Student-days with several status rows, and how the copies differ. Rows without a student or date form groups too."""
     st = read_table(spark, data_dir, "daily_status")
     keys = [STUDENT, "date_key"]
     repeated = materialize(st.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*keys))
-    dup_rows = join_checked(st, repeated, keys, "left_semi")
+    same_day = F.col(STUDENT).eqNullSafe(F.col("student")) & F.col("date_key").eqNullSafe(F.col("day"))
+    dup_rows = join_checked(st, repeated.toDF("student", "day"), same_day, "left_semi")
     agg = dup_rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
         _distinct_count("attendance_status").alias("distinct_statuses"),
@@ -195,8 +196,10 @@ def upsert_status_versions(incoming: DataFrame, table_path: str, table_exists: b
     cols = SCHEMAS["daily_status"].fieldNames()
     merged = latest_versions(incoming.select(*cols))
     if table_exists:
-        days = incoming.select("date_key").distinct()
-        current = spark.read.schema(SCHEMAS["daily_status"]).parquet(table_path).join(days, "date_key", "left_semi")
+        # Rows without a date share a partition, which is rewritten like any other.
+        days = incoming.select(F.col("date_key").alias("day")).distinct()
+        stored = spark.read.schema(SCHEMAS["daily_status"]).parquet(table_path)
+        current = stored.join(days, F.col("date_key").eqNullSafe(F.col("day")), "left_semi")
         merged = materialize(latest_versions(incoming.select(*cols).unionByName(current.select(*cols))))
     merge_partitions(merged, table_path, "date_key")
     return spark.read.schema(SCHEMAS["daily_status"]).parquet(table_path).select(*cols)
@@ -236,14 +239,16 @@ def enrollment_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def school_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students at more than one school within a school year, with their
-    first and last school (ties on a day to the smallest school code)."""
+    first and last school (ties on a day to the smallest school code). Rows
+    without a date count as schools but are neither first nor last."""
     st = read_table(spark, data_dir, "daily_status")
     s = F.col("attendance_status")
     days = st.filter(s.isNotNull() & (s != NOT_APPLICABLE) & F.col("school_cd").isNotNull() & F.col("school_yr").isNotNull())
+    dated = F.col("date_key").isNotNull()
     agg = days.groupBy(STUDENT, "school_yr").agg(
         F.countDistinct("school_cd").alias("schools"),
-        F.min(F.struct(day_number("date_key").alias("d"), F.col("school_cd").alias("s"))).alias("first"),
-        F.min(F.struct((-day_number("date_key")).alias("d"), F.col("school_cd").alias("s"))).alias("last"),
+        F.min(F.when(dated, F.struct(day_number("date_key").alias("d"), F.col("school_cd").alias("s")))).alias("first"),
+        F.min(F.when(dated, F.struct((-day_number("date_key")).alias("d"), F.col("school_cd").alias("s")))).alias("last"),
     )
     return agg.filter(F.col("schools") >= 2).select(
         STUDENT, "school_yr", "schools", F.col("first.s").alias("first_school"), F.col("last.s").alias("last_school")

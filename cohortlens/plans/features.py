@@ -277,6 +277,6 @@ def build_features(sources: Sources, spec: CohortSpec) -> DataFrame:
 
 def point_in_time(sources: Sources, as_of: dt.date) -> Sources:
     """The sources as the warehouse knew them at the end of ``as_of``: status
-    rows loaded on a later day are ignored everywhere."""
+    rows loaded on a later day are ignored everywhere. Rows without a load time stay."""
     cut = start_of_day(as_of + dt.timedelta(days=1))
-    return sources.with_status(sources.daily_status.filter(F.col("loaded_at") < cut))
+    return sources.with_status(sources.daily_status.filter(F.col("loaded_at").isNull() | (F.col("loaded_at") < cut)))

@@ -105,13 +105,16 @@ def streaming_attendance_counts(spark: SparkSession, data_dir: str, base: str |
 
 def incident_count_updates(incidents: DataFrame) -> DataFrame:
     """Running reprimand and suspension counts per student; an incident id
-    seen before, however long ago, is not counted again."""
+    seen before for the same student and kind, however long ago, is not counted
+    again, and rows without an id are not counted."""
     name = F.col("incidenttype_nm")
     counted = incidents.filter(name.startswith(REPRIMAND_PREFIX) | name.startswith(SUSPENSION_PREFIX))
-    unique = counted.dropDuplicates(["incident_id"])
-    return unique.groupBy(F.col("idnumber").alias(STUDENT)).agg(
-        count_where(name.startswith(REPRIMAND_PREFIX)).alias("reprimands"),
-        count_where(name.startswith(SUSPENSION_PREFIX)).alias("suspensions"),
+    kinds = counted.select("incident_id", F.col("idnumber").alias(STUDENT), name.startswith(REPRIMAND_PREFIX).alias("is_reprimand"))
+    unique = kinds.dropDuplicates()
+    known = F.col("incident_id").isNotNull()
+    return unique.groupBy(STUDENT).agg(
+        count_where(known & F.col("is_reprimand")).alias("reprimands"),
+        count_where(known & ~F.col("is_reprimand")).alias("suspensions"),
     )
 
 
