@@ -180,16 +180,16 @@ def status_order_key():
     )
 
 
-def attendance_summary(window_days: DataFrame) -> DataFrame:
-    """Per (student, grade): the day counts and the key of the latest status
-    row, in one pass over the window rows.
+def attendance_summary(window_days: DataFrame, more_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per (student, grade) and value of ``more_keys``: the day counts and the
+    key of the latest status row, in one pass over the window rows.
 
     Counting is exact: 'true', 'FALSE', a null excused and any other status
     code count nowhere, yet the pair keeps its row. Repeated rows count each
     time. ``total_days`` adds the four disjoint counts.
     """
     s, e = F.col("attendance_status"), F.col("excused")
-    pair = (STUDENT, "scholar_grade", "start_date", "end_date")
+    pair = (STUDENT, "scholar_grade", "start_date", "end_date", *more_keys)
     # Counts and a date fit a hash aggregate; the ordering by text below would
     # sort its input, so it gets one row per pair and set of statuses.
     by_status = window_days.groupBy(*pair, "school_cd", "ell_status", "sped_status", "frpl_status").agg(

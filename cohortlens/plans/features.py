@@ -57,6 +57,67 @@ FEATURE_COLUMNS = (
 )
 
 
+def one_row_per_student(labelled: DataFrame, early: F.Column, more_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per student (and value of ``more_keys``) from labelled rows per grade.
+
+    Keeps the grade row with the earliest start, then the smallest grade, among
+    those that are not ``early``, counts those grade rows, and takes the latest
+    status over all grade rows (early ones included). Doing all three in one
+    aggregate keeps the year-to-date status slice to a single scan.
+    """
+    payload = [
+        "start_date",
+        "scholar_grade",
+        "end_date",
+        "total_days",
+        "tardy_percent",
+        "absent_percent",
+        "last_sa_day",
+        "attrited",
+        "absent_days",
+        "excused_absent_days",
+    ]
+    agg = labelled.groupBy(STUDENT, *more_keys).agg(
+        F.sum(F.when(~early, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("grade_rows"),
+        F.min(F.when(~early, F.struct(*[F.col(c) for c in payload]))).alias("k"),
+        F.min("latest_key").alias("status"),
+    )
+    return agg.filter(F.col("grade_rows") > 0).select(
+        STUDENT,
+        *more_keys,
+        "grade_rows",
+        *[F.col(f"k.{c}").alias(c) for c in payload],
+        *[F.col(f"status.{c}").alias(c) for c in ("school_cd", "ell_status", "sped_status", "frpl_status")],
+    )
+
+
+def feature_rows(wide: DataFrame) -> DataFrame:
+    """The columns of the feature table from students joined to all their side relations."""
+    zero = F.lit(0).cast("long")
+    return wide.select(
+        STUDENT,
+        "last_sa_day",
+        new_student_flag("new_v_returning", "scholar_grade").alias("new_scholar"),
+        "start_date",
+        "end_date",
+        "run_date",
+        "attrited",
+        F.coalesce(F.col("gender_female"), F.lit(False)).alias("gender_female"),
+        "ell_status",
+        "sped_status",
+        "frpl_status",
+        "tardy_percent",
+        "absent_percent",
+        "total_days",
+        F.coalesce(F.col("total_rep"), zero).alias("total_rep"),
+        F.coalesce(F.col("total_sus"), zero).alias("total_sus"),
+        "scholar_grade",
+        F.col("school_cd").alias("school_name"),
+        "address",
+        F.coalesce(F.col("commute"), F.lit(COMMUTE_OTHER)).cast("int").alias("commute"),
+    )
+
+
 class CohortBuild:
     """The relations of one cohort build, each a lazy DataFrame plan.
 
@@ -169,37 +230,8 @@ class CohortBuild:
 
     @cached_property
     def per_student(self) -> DataFrame:
-        """One row per student, from one pass over the per-grade summary.
-
-        Keeps the non-excluded grade row with the earliest start, then the
-        smallest grade, counts those grade rows, and takes the latest status
-        over all grade rows (excluded ones included). Doing all three in one
-        aggregate keeps the year-to-date status slice to a single scan.
-        """
-        payload = [
-            "start_date",
-            "scholar_grade",
-            "end_date",
-            "total_days",
-            "tardy_percent",
-            "absent_percent",
-            "last_sa_day",
-            "attrited",
-            "absent_days",
-            "excused_absent_days",
-        ]
-        keep = ~self._early()
-        agg = self.labelled.groupBy(STUDENT).agg(
-            F.sum(F.when(keep, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("grade_rows"),
-            F.min(F.when(keep, F.struct(*[F.col(c) for c in payload]))).alias("k"),
-            F.min("latest_key").alias("status"),
-        )
-        return agg.filter(F.col("grade_rows") > 0).select(
-            STUDENT,
-            "grade_rows",
-            *[F.col(f"k.{c}").alias(c) for c in payload],
-            *[F.col(f"status.{c}").alias(c) for c in ("school_cd", "ell_status", "sped_status", "frpl_status")],
-        )
+        """One row per student, from one pass over the per-grade summary."""
+        return one_row_per_student(self.labelled, self._early())
 
     @cached_property
     def collapse(self) -> DataFrame:
@@ -245,29 +277,7 @@ class CohortBuild:
             .join(com, STUDENT, "left")
             .join(gen, STUDENT, "left")
         )
-        zero = F.lit(0).cast("long")
-        return wide.select(
-            STUDENT,
-            "last_sa_day",
-            new_student_flag("new_v_returning", "scholar_grade").alias("new_scholar"),
-            "start_date",
-            "end_date",
-            F.lit(self.spec.as_of).cast("date").alias("run_date"),
-            "attrited",
-            F.coalesce(F.col("gender_female"), F.lit(False)).alias("gender_female"),
-            "ell_status",
-            "sped_status",
-            "frpl_status",
-            "tardy_percent",
-            "absent_percent",
-            "total_days",
-            F.coalesce(F.col("total_rep"), zero).alias("total_rep"),
-            F.coalesce(F.col("total_sus"), zero).alias("total_sus"),
-            "scholar_grade",
-            F.col("school_cd").alias("school_name"),
-            "address",
-            F.coalesce(F.col("commute"), F.lit(COMMUTE_OTHER)).cast("int").alias("commute"),
-        )
+        return feature_rows(wide.withColumn("run_date", F.lit(self.spec.as_of).cast("date")))
 
 
 def build_features(sources: Sources, spec: CohortSpec) -> DataFrame:

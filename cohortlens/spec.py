@@ -56,18 +56,23 @@ SCORING = CohortSpec(
 TRAINING_LAG_DAYS = 365
 
 
+def spec_of_year(day: dt.date, name: str, first_day: dt.date) -> CohortSpec:
+    """The build as of ``day`` in the school year ``name``. The incident counts
+    of a year without values of its own start on its first day."""
+    known = {spec.school_year: spec for spec in (TRAINING, SCORING)}
+    return known[name].at(day) if name in known else CohortSpec(day, name, first_day, first_day)
+
+
 def spec_on(day: dt.date, years: Iterable[tuple[str, dt.date, dt.date]]) -> CohortSpec:
     """The build as of ``day``, in the school year that covers it.
 
-    ``years`` holds each school year's name, first and last calendar day. The
-    incident counts of a year without values of its own start on its first day.
+    ``years`` holds each school year's name, first and last calendar day.
     """
     covering = [(start, name) for name, start, end in years if start <= day <= end]
     if not covering:
         raise ValueError(f"no school year in the school calendar covers {day}")
     start, name = max(covering)
-    known = {spec.school_year: spec for spec in (TRAINING, SCORING)}
-    return known[name].at(day) if name in known else CohortSpec(day, name, start, start)
+    return spec_of_year(day, name, start)
 
 
 def specs_for_run_date(run_date: dt.date, years: Iterable[tuple[str, dt.date, dt.date]]) -> tuple[CohortSpec, CohortSpec]:
