@@ -201,6 +201,10 @@ MONTH_DAY_YEAR = "M-d-yyyy"
 
 
 def month_day_year(text: str | Column) -> Column:
-    """Date from month-day-year text such as '8-15-2022'; text that is not
-    such a date fails the job (ANSI)."""
-    return F.to_date(col_(text), MONTH_DAY_YEAR)
+    """Date from month-day-year text such as '8-15-2022'. Text in another form,
+    or naming a day that does not exist, fails the job whatever the ANSI
+    setting; null stays null."""
+    t = col_(text)
+    found = F.when(t.rlike(r"^[1-9][0-9]?-[1-9][0-9]?-[0-9]{4}$"), F.try_to_timestamp(t, F.lit(MONTH_DAY_YEAR)).cast("date"))
+    wrong = F.raise_error(F.concat(F.lit("not a month-day-year date: "), t)).cast("date")
+    return F.when(t.isNotNull(), F.coalesce(found, wrong))

@@ -6,28 +6,23 @@ under data_dir and returns a DataFrame.
 
 from __future__ import annotations
 
-from cohortlens.plans import audit_jobs, cohort_jobs, model_jobs, output_jobs, summary_jobs
+import inspect
+
+from cohortlens.plans import audit_jobs, cohort_jobs, evaluation, model_jobs, output_jobs, panel, retention, summary_jobs
 from cohortlens.streaming import jobs as streaming_jobs
 
-_MODULES = (cohort_jobs, model_jobs, output_jobs, summary_jobs, audit_jobs, streaming_jobs)
+_MODULES = (cohort_jobs, panel, model_jobs, evaluation, output_jobs, summary_jobs, retention, audit_jobs, streaming_jobs)
 
-# Functions of the job modules that are helpers, not jobs.
-_HELPERS = {
-    "cohort_build", "attendance_code_counts", "unpivot", "key_profile", "status_rejection_reason", "validate_status",
-    "clean_status", "quarantined_status", "latest_versions", "upsert_status_versions", "committed", "run_report",
-    "merge_feature_history", "run_update_stream", "current_table", "attendance_count_updates", "incident_count_updates",
-    "exit_updates", "build_features", "risk_report", "scoring_features_for",
-}
+# Functions of (spark, data_dir) that other jobs are made of.
+_PARTS = {"cohort_build", "merge_feature_history", "run_report", "scoring_features_for"}
 
 
 def catalog() -> dict:
     """Job name -> function of (spark, data_dir)."""
     jobs = {}
     for module in _MODULES:
-        for name, fn in vars(module).items():
-            if name.startswith("_") or name in _HELPERS or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
-                continue
-            if isinstance(fn, type):
-                continue
-            jobs[name] = fn
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes = list(inspect.signature(function).parameters)[:2]
+            if function.__module__ == module.__name__ and not name.startswith("_") and name not in _PARTS and takes == ["spark", "data_dir"]:
+                jobs[name] = function
     return jobs
