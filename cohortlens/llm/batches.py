@@ -17,6 +17,16 @@ from pyspark.sql import DataFrame
 PIECE_BYTES = 1_000_000
 
 _STATE: dict = {}
+_USER = ""
+
+
+def start_operator(name: str) -> None:
+    """Forget what this Python worker keeps for any other operator than ``name``, as workers live on between stages."""
+    global _USER
+    if name != _USER:
+        _STATE.clear()
+        pa.default_memory_pool().release_unused()
+        _USER = name
 
 
 def worker_state(key: str, build: Callable[[], object]):
@@ -66,6 +76,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     """``function`` over pieces of the rows of ``df``, which needs a column ``text``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_operator(function.__module__)
         for batch in batches:
             for piece in pieces(batch):
                 out = function(piece)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import map_batches, pieces
+from cohortlens.llm.batches import map_batches, pieces, start_operator
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.selection import drop_documents
 from cohortlens.llm.words import mix, ngrams, words
@@ -58,6 +58,7 @@ def summarise(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, n_shingles and set_id of every document, and rows with parts of the task's shingle counts."""
 
     def run(batches):
+        start_operator(__name__)
         cells = np.zeros(SKETCH_CELLS, np.uint32)
         for batch in batches:
             for piece in pieces(batch):
@@ -110,6 +111,7 @@ def first_shingles(docs: DataFrame, counts: np.ndarray, shingle_words: int, perc
     sent = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches):
+        start_operator(__name__)
         done: set[int] = set()
         for batch in batches:
             for piece in pieces(batch):

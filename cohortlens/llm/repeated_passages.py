@@ -62,10 +62,11 @@ def mark_shared(suffixes: DataFrame) -> np.ndarray:
     """MARKS bits, in which each suffix that several documents have sets one."""
 
     def mark(batches):
-        bits = np.zeros(MARKS, bool)
+        bits = np.zeros(MARKS // 8, np.uint8)
         for batch in batches:
-            bits[(batch.column("suffix").to_numpy().view(np.uint64) % np.uint64(MARKS)).astype(np.int64)] = True
-        parts = [(i, np.packbits(part).tobytes()) for i, part in enumerate(np.split(bits, _MARK_PARTS)) if part.any()]
+            bit = (batch.column("suffix").to_numpy().view(np.uint64) % np.uint64(MARKS)).astype(np.int64)
+            np.bitwise_or.at(bits, bit >> 3, (128 >> (bit & 7)).astype(np.uint8))
+        parts = [(i, part.tobytes()) for i, part in enumerate(np.split(bits, _MARK_PARTS)) if part.any()]
         if parts:
             yield pa.RecordBatch.from_pydict({"part": [i for i, _ in parts], "bits": [data for _, data in parts]})
 

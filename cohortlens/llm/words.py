@@ -36,19 +36,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
+# Bytes or words hashed at once, so that temporary arrays stay small however long a text is.
+BLOCK = 1 << 17
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, _U(base))
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_POWERS = {_BASE: _powers(_BASE, 1 << 16), _BASE_INVERSE: _powers(_BASE_INVERSE, 1 << 16)}
+_POWERS, _INVERSE_POWERS = _powers(_BASE, BLOCK), _powers(_BASE_INVERSE, BLOCK)
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    if len(_POWERS[base]) < n:
-        _POWERS[base] = _powers(base, max(n, 2 * len(_POWERS[base])))
-    return _POWERS[base]
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse; only a single longer word needs more than BLOCK."""
+    return (_POWERS[:n], _INVERSE_POWERS[:n]) if n <= BLOCK else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
 
 
 @dataclass
@@ -76,29 +79,62 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array, fold_case: bool = False) -> Words:
-    """Hash every word of every text of ``column``; ``fold_case`` lower-cases A-Z."""
-    data, bounds = text_bytes(column)
-    if not data.size:
-        none = np.zeros(0, np.int64)
-        return Words(none.view(np.uint64), none, none, np.zeros(len(bounds), np.int64))
+def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where to cut ``data`` into blocks of about BLOCK bytes without cutting a word: after white space or between texts."""
+    cuts = [0]
+    while cuts[-1] + BLOCK < len(data):
+        at = cuts[-1]
+        text = int(bounds[np.searchsorted(bounds, at + BLOCK, side="right") - 1])
+        spaces = np.flatnonzero(_SPACE[data[at : at + BLOCK]])
+        best = max(text, at + int(spaces[-1]) + 1 if len(spaces) else 0)
+        while best <= at:
+            # A word longer than a block: it ends at the next white space or with its text.
+            end = int(bounds[np.searchsorted(bounds, at, side="right")])
+            spaces = np.flatnonzero(_SPACE[data[at:end]])
+            best = at + int(spaces[0]) + 1 if len(spaces) else end
+        cuts.append(best)
+    return np.unique([*cuts, len(data)])
+
+
+def _hash_block(data: np.ndarray, edges: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the words of one block; ``edges`` are the places in it where texts begin."""
     inside = ~_SPACE[data]
     edge = np.zeros(data.size + 1, bool)
-    edge[bounds] = True
+    edge[[0, *edges, data.size]] = True
     before = np.concatenate([[False], inside[:-1]])
     after = np.concatenate([inside[1:], [False]])
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _EXACT)[data] * powers(_BASE, data.size)[: data.size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, data.size)[starts])
+    up, down = powers(data.size)
+    np.cumsum(table[data] * up, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends
+
+
+def words(column: pa.Array, fold_case: bool = False) -> Words:
+    """Hash every word of every text of ``column``; ``fold_case`` lower-cases A-Z."""
+    data, bounds = text_bytes(column)
+    if not data.size:
+        none = np.zeros(0, np.int64)
+        return Words(none.view(np.uint64), none, none, np.zeros(len(bounds), np.int64))
+    found = []
+    cuts = _word_ends(data, bounds)
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        edges = bounds[np.searchsorted(bounds, a) : np.searchsorted(bounds, b, side="right")] - a
+        hashes, starts, ends = _hash_block(data[a:b], edges, _FOLDED if fold_case else _EXACT)
+        found.append((hashes, starts + a, ends + a))
+    hashes, starts, ends = (np.concatenate(parts) for parts in zip(*found, strict=True))
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """The hash of every run of ``n`` words, runs across texts included."""
-    if len(hashes) < n:
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers(_BASE, len(hashes))[: len(hashes)], out=sums[1:])
-    return mix((sums[n:] - sums[:-n]) * powers(_BASE_INVERSE, len(hashes))[: len(hashes) - n + 1])
+    out = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
+    for start in range(0, len(out), BLOCK - n):
+        part = hashes[start : start + BLOCK - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        up, down = powers(len(part))
+        np.cumsum(part * up, out=sums[1:])
+        found = mix((sums[n:] - sums[:-n]) * down[: len(part) - n + 1])
+        out[start : start + len(found)] = found
+    return out
