@@ -70,7 +70,7 @@ def summarise(docs: DataFrame, shingle_words: int) -> DataFrame:
         if parts:
             none = pa.nulls(len(parts), pa.int64())
             rows = {"doc_id": pa.nulls(len(parts), docs_type), "n_shingles": none, "set_id": none}
-            yield pa.RecordBatch.from_pydict(rows | {"part": [i for i, _ in parts], "cells": [data for _, data in parts]})
+            yield pa.RecordBatch.from_pydict(rows | {"part": [i for i, _ in parts], "cells": [pa.compress(data, "zstd", asbytes=True) for _, data in parts]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
@@ -81,7 +81,9 @@ def shingle_counts(summary: DataFrame) -> np.ndarray:
     """Roughly how often the shingles of each cell occur over all documents, on a scale that fits a byte."""
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(cells, np.uint32).astype(np.uint64) for cells in table.column("cells").to_pylist())
+        size = 4 * SKETCH_CELLS // _SKETCH_PARTS
+        parts = (pa.decompress(cells, size, "zstd", asbytes=True) for cells in table.column("cells").to_pylist())
+        total = sum(np.frombuffer(cells, np.uint32).astype(np.uint64) for cells in parts)
         level = np.minimum(np.log1p(total) * 8, 255).astype(np.uint8)
         return pa.table({"part": table.column("part")[:1], "cells": [level.tobytes()]})
 
