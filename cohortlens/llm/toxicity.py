@@ -2,11 +2,12 @@
 
 Documents are TF-IDF vectors over all terms of the labelled examples: words, and
 beginnings of words, which catch inflected forms. Terms weigh more the more
-surely they tell toxic from other examples, but none is left out. A document's
-score is the vote of the examples nearest by cosine, weighted by similarity. The
-search is exact: every document is compared with every example. Terms that many
-examples contain are multiplied as a dense matrix, the others are looked up in an
-inverted index.
+often they come from toxic examples, but none is left out. A document's score is
+the vote of the examples nearest by cosine, weighted by similarity and
+calibrated on the examples themselves, each judged by the others. The search is
+exact: examples lie in blocks, and the greatest weight of each term in a block
+bounds the similarity of all its examples from above, so that blocks without a
+possible neighbour are skipped.
 """
 
 from __future__ import annotations
@@ -22,19 +23,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import Remembered, map_batches, pieces, worker_state
+from cohortlens.llm.batches import Remembered, map_batches, start_operator, worker_state
 from cohortlens.operators.keys import join_checked
-from cohortlens.session import materialize
+from cohortlens.session import materialize, scratch_dir
 
 # The classifier is fitted on about this many labelled documents of each label, chosen by a hash of their ids.
 EXAMPLES_PER_LABEL = 4000
-# Standard errors between a term's shares of toxic and other examples at which it has about half its full weight.
-HALF_EVIDENCE = 6.0
+# Examples with the usual share of toxic ones that are added to those of each term, so that rare terms weigh less.
+USUAL_EXAMPLES = 2.0
+# Weight of terms that do not point to toxic examples at all.
+LEAST_WEIGHT = 0.02
 STEM = 4
 NEAREST = 15
 # Share of the examples from which on a term's weights are kept as a dense row.
 DENSE_SHARE = 0.07
+BLOCK_EXAMPLES = 64
+# Similarities are rounded to so many digits, so that equal ones are ties.
+DIGITS = 5
 REMEMBERED_WORDS = 300_000
+# Documents whose similarities with all examples are held at once.
+SCORED_AT_ONCE = 512
 _COUNT_PARTS = 64
 
 _EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum())
@@ -84,16 +92,28 @@ class TermNumbers:
         return [np.unique(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32), return_counts=True) for words in split]
 
 
-def document_frequencies(docs: DataFrame, n_terms: int, numbers) -> np.ndarray:
-    """In how many of ``docs`` each term occurs, and the number of documents at the end."""
+def counted_terms(docs: DataFrame, numbers) -> DataFrame:
+    """doc_id, terms and counts (32-bit numbers) of every document, written once and read for frequencies and scores."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = numbers().count(batch.column("text").to_pylist())
+        columns = {"terms": [t.astype(np.int32).tobytes() for t, _ in found], "counts": [n.astype(np.int32).tobytes() for _, n in found]}
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | columns)
+
+    path = scratch_dir(docs.sparkSession, "terms")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, terms binary, counts binary").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def document_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
+    """In how many documents each term occurs, and the number of documents at the end."""
 
     def run(batches):
         seen = np.zeros(n_terms + 1, np.int64)
         for batch in batches:
-            for piece in pieces(batch):
-                found = numbers().count(piece.column("text").to_pylist())
-                seen += np.bincount(np.concatenate([t for t, _ in found]), minlength=n_terms + 1)
-                seen[-1] += len(found)
+            seen[:-1] += np.bincount(np.frombuffer(b"".join(batch.column("terms").to_pylist()), np.int32), minlength=n_terms)
+            seen[-1] += batch.num_rows
         if seen[-1]:
             yield pa.RecordBatch.from_pydict({"part": np.arange(_COUNT_PARTS), "seen": [part.tobytes() for part in np.array_split(seen, _COUNT_PARTS)]})
 
@@ -101,23 +121,19 @@ def document_frequencies(docs: DataFrame, n_terms: int, numbers) -> np.ndarray:
         total = sum(np.frombuffer(seen, np.int64) for seen in table.column("seen").to_pylist())
         return pa.table({"part": table.column("part")[:1], "seen": [np.asarray(total).tobytes()]})
 
-    parts = docs.select("text").mapInArrow(run, "part bigint, seen binary").groupBy("part").applyInArrow(add, "part bigint, seen binary")
+    parts = counted.select("terms").mapInArrow(run, "part bigint, seen binary").groupBy("part").applyInArrow(add, "part bigint, seen binary")
     return np.concatenate([np.frombuffer(row["seen"], np.int64) for row in sorted(parts.collect())])
 
 
-def evidence(terms: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
-    """How surely each term tells toxic from other examples, above 0 and below 1.
+def toxic_lift(terms: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
+    """How much more often than usual the examples with each term are toxic, as a logarithm of at least LEAST_WEIGHT.
 
     ``terms`` holds the distinct terms of all examples in order; ``lengths`` and
     ``toxic`` how many each example has, and its label.
     """
     n, a = np.bincount(terms, minlength=n_terms), np.bincount(terms, np.repeat(toxic, lengths), n_terms)
-    positive, total = toxic.sum(), len(toxic)
-    share = n / total
-    variance = share * (1 - share) * (1 / positive + 1 / (total - positive))
-    difference = a / positive - (n - a) / (total - positive)
-    errors = np.sqrt(np.divide(difference**2, variance, out=np.zeros(n_terms), where=variance > 0))
-    return (1 + errors**4) / (1 + errors**4 + HALF_EVIDENCE**4)
+    usual = toxic.mean()
+    return np.maximum(np.log((a + USUAL_EXAMPLES * usual) / (n + USUAL_EXAMPLES) / usual), 0) + LEAST_WEIGHT
 
 
 @dataclass
@@ -125,8 +141,10 @@ class ExampleIndex:
     """Unit vectors of labelled examples, by term.
 
     ``weights`` holds the weight of each term. Terms in many examples are rows of
-    ``dense``; ``examples`` and ``values`` hold the others' examples and weights,
-    those of term t from ``first[t]`` to ``first[t + 1]``.
+    ``dense``, which holds one matrix per block of examples, and of ``highest``,
+    their greatest weight in each block; ``examples`` and ``values`` hold the
+    others' examples and weights, those of term t from ``first[t]`` to
+    ``first[t + 1]``. Votes are raised to ``power``.
     """
 
     weights: np.ndarray
@@ -135,10 +153,13 @@ class ExampleIndex:
     importance: np.ndarray
     usual_score: float
     row: np.ndarray = field(init=False)
-    dense: np.ndarray = field(init=False)
+    blocks: list[np.ndarray] = field(init=False)
+    dense: list[np.ndarray] = field(init=False)
+    highest: np.ndarray = field(init=False)
     first: np.ndarray = field(init=False)
     examples: np.ndarray = field(init=False)
     values: np.ndarray = field(init=False)
+    power: float = 1.0
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.weights[terms]
@@ -152,48 +173,94 @@ class ExampleIndex:
         common = np.flatnonzero(np.bincount(terms, minlength=len(self.weights)) >= max(2, DENSE_SHARE * len(vectors)))
         self.row = np.full(len(self.weights), -1, np.int32)
         self.row[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), len(vectors)), np.float32)
+        dense = np.zeros((len(common) + 1, len(vectors)), np.float32)
         inside = self.row[terms] >= 0
-        self.dense[self.row[terms[inside]], examples[inside]] = values[inside]
+        dense[self.row[terms[inside]], examples[inside]] = values[inside]
+        # Examples with the same label and strongest term are neighbours, which keeps the bounds close.
+        alike = np.lexsort((dense.argmax(axis=0), self.labels))
+        self.blocks = np.array_split(alike, -(-len(vectors) // BLOCK_EXAMPLES))
+        self.dense = [np.ascontiguousarray(dense[:-1, block]) for block in self.blocks]
+        self.highest = np.stack([dense[:-1, block].max(axis=1) for block in self.blocks], axis=1)
         order = np.flatnonzero(~inside)[np.argsort(terms[~inside], kind="stable")]
         self.examples, self.values = examples[order], values[order]
         self.first = np.searchsorted(terms[order], np.arange(len(self.weights) + 1))
 
     def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine of each document (rows) with each example (columns)."""
-        common, rare = np.zeros((len(vectors), len(self.dense)), np.float32), []
+        """The cosine of each document (rows) with each example (columns).
+
+        It is exact for the NEAREST + 1 greatest of a document, and otherwise
+        exact or too small.
+        """
+        common, out = np.zeros((len(vectors), len(self.highest)), np.float32), np.zeros((len(vectors), len(self.labels)), np.float32)
         for i, (terms, counts) in enumerate(vectors):
             weights, row = self.vector(terms, counts), self.row[terms]
             common[i, row[row >= 0]] = weights[row >= 0]
-            rare.append((terms[row < 0], weights[row < 0]))
-        out = common @ self.dense
-        for i, (terms, weights) in enumerate(rare):
+            terms, weights = terms[row < 0], weights[row < 0]
             start, n = self.first[terms], self.first[terms + 1] - self.first[terms]
             at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
-            out[i] += np.bincount(self.examples[at], self.values[at] * np.repeat(weights, n), out.shape[1])
+            out[i] = np.bincount(self.examples[at], self.values[at] * np.repeat(weights, n), out.shape[1])
+        bound = common @ self.highest + np.stack([out[:, block].max(axis=1) for block in self.blocks], axis=1)
+        # The most promising blocks first; what they hold then rules out most of the others.
+        chosen = bound >= np.partition(bound, -min(2, bound.shape[1]), axis=1)[:, -min(2, bound.shape[1]), None]
+        self._add(out, common, chosen)
+        if out.shape[1] > NEAREST + 1:
+            least = np.partition(out, -NEAREST - 1, axis=1)[:, -NEAREST - 1, None]
+            self._add(out, common, ~chosen & (bound >= least - 2 * 10.0**-DIGITS))
+        else:
+            self._add(out, common, ~chosen)
         return out
 
-    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list]]:
-        """Score of each document, and the ids of the NEAREST examples that decided it; ties go to the first."""
+    def _add(self, out: np.ndarray, common: np.ndarray, chosen: np.ndarray) -> None:
+        """Add the part of the terms in ``common`` to the similarities with the ``chosen`` blocks."""
+        for i, block in enumerate(self.blocks):
+            rows = np.flatnonzero(chosen[:, i])
+            if len(rows):
+                out[np.ix_(rows, block)] += common[rows] @ self.dense[i]
+
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], left_out: np.ndarray | None = None) -> list[tuple[float, list]]:
+        """Score of each document, and the ids of the NEAREST examples that decided it; ties go to the first.
+
+        ``left_out`` names an example for each document that has no vote.
+        """
+        found = np.round(self.similarities(vectors), DIGITS)
+        if left_out is not None:
+            found[np.arange(len(found)), left_out] = 0
         out = []
-        for similarity in np.round(self.similarities(vectors), 5):
+        for similarity in found:
             least = np.partition(similarity, -NEAREST)[-NEAREST] if len(similarity) > NEAREST else 0.0
             near = np.flatnonzero((similarity >= least) & (similarity > 0))
             near = near[np.argsort(-similarity[near], kind="stable")][:NEAREST]
             weights = similarity[near] * self.importance[near]
             # One vote for the usual score, so that a single distant example decides nothing.
             score = ((weights * self.labels[near]).sum() + 0.1 * self.usual_score) / (weights.sum() + 0.1)
-            out.append((float(score), [self.ids[i] for i in near]))
+            out.append((float(score) ** self.power, [self.ids[i] for i in near]))
         return out
 
+    def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Choose the power of votes that puts the best cut at one half: the one with the fewest errors when each example is judged by the others."""
+        votes = []
+        for start in range(0, len(vectors), BLOCK_EXAMPLES * 4):
+            some = vectors[start : start + BLOCK_EXAMPLES * 4]
+            votes += [score for score, _ in self.votes(some, np.arange(start, start + len(some)))]
+        order = np.argsort(votes)
+        votes, wrong = np.array(votes)[order], np.where(self.labels[order] == 1, 1.0, -1.0) * self.importance[order]
+        # Examples below a cut count as clean: toxic ones are errors there, clean ones no longer are.
+        errors = np.cumsum(wrong)
+        errors[:-1][np.diff(votes) < 1e-6] = np.inf
+        best = int(np.argmin(errors[:-1]))
+        cut = min(max((votes[best] + votes[best + 1]) / 2, 0.05), 0.95)
+        self.power = float(np.log(0.5) / np.log(cut))
+
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, score (0 to 1) and neighbours (ids of the deciding examples) of every document.
 
     ``labels`` has doc_id and label, the rows to learn from. Only the text
     counts. Documents that share no term with any example, null and empty texts
-    among them, score the share of toxic documents among all labelled ones.
-    Without labelled documents of both kinds every score is 0.
+    among them, score as if the usual share of toxic documents had voted. If all
+    labelled documents are toxic every score is 1, if none is it is 0. Repeated
+    rows get equal scores, and so does every row of an id that occurs twice if
+    its texts are equal.
     """
     is_toxic = (F.col("label") >= 0.5).cast("double").alias("label")
     labels = labels.select("doc_id", is_toxic)
@@ -206,7 +273,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = examples.column("label").to_numpy()
     kind = docs.schema["doc_id"].dataType.simpleString()
     if not 0 < toxic.sum() < len(toxic):
-        return docs.select("doc_id", F.lit(0.0).alias("score"), F.array().cast(f"array<{kind}>").alias("neighbours"))
+        return docs.select("doc_id", F.lit(float(len(toxic) > 0 and toxic.all())).alias("score"), F.array().cast(f"array<{kind}>").alias("neighbours"))
 
     coded = pc.list_flatten(examples.column("terms")).combine_chunks().dictionary_encode()
     terms, found = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -218,20 +285,27 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return worker_state(key, lambda: TermNumbers(sent_terms.value))
 
     n_terms = len(terms)
-    seen = document_frequencies(docs, n_terms, numbers)
-    weights = (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1) * evidence(found, lengths, toxic, n_terms)
+    counted = counted_terms(docs, numbers)
+    seen = document_frequencies(counted, n_terms)
+    weights = (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1) * toxic_lift(found, lengths, toxic, n_terms)
     # The sample holds as many toxic as other documents; votes restore their true proportion.
     importance = np.where(toxic == 1, sizes[1.0] / toxic.sum(), sizes[0.0] / (1 - toxic).sum())
     index = ExampleIndex(weights, examples.column("doc_id").to_pylist(), toxic, importance / importance.max(), sizes[1.0] / (sizes[0.0] + sizes[1.0]))
     ends = np.cumsum(lengths)[:-1]
-    index.fill(list(zip(np.split(found, ends), np.split(pc.list_flatten(examples.column("counts")).to_numpy(), ends), strict=True)))
+    vectors = list(zip(np.split(found, ends), np.split(pc.list_flatten(examples.column("counts")).to_numpy(), ends), strict=True))
+    index.fill(vectors)
+    index.calibrate(vectors)
     sent = docs.sparkSession.sparkContext.broadcast(index)
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = numbers().count(batch.column("text").to_pylist())
-        compared = iter(sent.value.votes([v for v in vectors if len(v[0])]))
-        votes = [next(compared) if len(terms) else (sent.value.usual_score, []) for terms, _ in vectors]
-        neighbours = pa.array([ids for _, ids in votes], pa.list_(batch.column("doc_id").type))
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": [s for s, _ in votes], "neighbours": neighbours})
-
-    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, score double, neighbours array<{kind}>")
+    def run(batches):
+        start_operator(f"{__name__} votes")
+        for batch in batches:
+            for start in range(0, batch.num_rows, SCORED_AT_ONCE):
+                some = batch.slice(start, SCORED_AT_ONCE)
+                terms, counts = ([np.frombuffer(x, np.int32) for x in some.column(c).to_pylist()] for c in ("terms", "counts"))
+                compared = iter(sent.value.votes([v for v in zip(terms, counts, strict=True) if len(v[0])]) if any(map(len, terms)) else [])
+                votes = [next(compared) if len(t) else (sent.value.usual_score**sent.value.power, []) for t in terms]
+                neighbours = pa.array([ids for _, ids in votes], pa.list_(some.column("doc_id").type))
+                yield pa.RecordBatch.from_pydict({"doc_id": some.column("doc_id"), "score": [s for s, _ in votes], "neighbours": neighbours})
+
+    return counted.mapInArrow(run, f"doc_id {kind}, score double, neighbours array<{kind}>")
