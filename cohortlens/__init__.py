@@ -6,9 +6,8 @@ gradient-boosted classifier on last year's cohort, scores this year's cohort and
 reports each student's probability of leaving, risk band and strongest drivers.
 
 Every step is a DataFrame plan: filters and column selection reach the Parquet
-scan, facts are reduced to one row per student before they meet, and the model
-is fitted and applied with MLlib. Python runs inside tasks only for the per-row
-Shapley attributions, which MLlib lacks.
+scan and facts are reduced to one row per student before they meet. Python runs
+inside tasks only to fit and apply the model and to explain its scores.
 """
 
 from cohortlens.spec import SCORING, TRAINING, CohortSpec, specs_for_run_date
