@@ -311,8 +311,8 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     ``shingle_words`` words (A-Z in lower case) have a Jaccard similarity of at
     least ``percent`` percent, 50 to 100; component_id is the least doc_id that links reach, or the
     document's own. A text with fewer words is a single shingle. Texts without
-    words, null ones included, have no shingles and no links. Rows without a
-    doc_id get no component. Equal rows get equal results.
+    words, null ones included, have no shingles and no links. A row without a
+    doc_id gets a component only if its text has near copies with one. Equal rows get equal results.
     """
     if not 50 <= percent <= 100:
         raise ValueError(f"percent must be 50 to 100, not {percent}")

@@ -11,7 +11,6 @@ import hashlib
 import json
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from cohortlens.llm.batches import Remembered, map_batches, worker_state
@@ -64,6 +63,8 @@ class TokenCounter:
 def added_tokens(definition: str):
     """A pattern for the strings that the tokenizer takes as special tokens wherever they stand, or None."""
     tokens = [t["content"] for t in json.loads(definition)["added_tokens"]]
+    import regex
+
     return regex.compile("|".join(map(regex.escape, sorted(tokens, key=len, reverse=True)))) if tokens else None
 
 

@@ -270,7 +270,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     examples = example_terms(join_checked(docs.select("doc_id", "text"), sample, "doc_id"))
     examples = examples.filter(pc.greater(pc.list_value_length(examples.column("terms")), 0)).combine_chunks()
     examples = without_copies(examples).combine_chunks() if len(examples) else examples
-    toxic = examples.column("label").to_numpy()
+    toxic = examples.column("label").to_numpy().copy()
     kind = docs.schema["doc_id"].dataType.simpleString()
     if not 0 < toxic.sum() < len(toxic):
         return docs.select("doc_id", F.lit(float(len(toxic) > 0 and toxic.all())).alias("score"), F.array().cast(f"array<{kind}>").alias("neighbours"))
@@ -278,6 +278,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     coded = pc.list_flatten(examples.column("terms")).combine_chunks().dictionary_encode()
     terms, found = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     lengths = pc.list_value_length(examples.column("terms")).to_numpy()
+    counts, ids = pc.list_flatten(examples.column("counts")).to_numpy(), examples.column("doc_id").to_pylist()
+    # The terms as text are the largest part by far and are not needed any more.
+    del examples, coded
+    pa.default_memory_pool().release_unused()
     sent_terms = docs.sparkSession.sparkContext.broadcast(terms)
     key = f"toxicity {hashlib.sha256(repr(terms).encode()).hexdigest()}"
 
@@ -290,9 +294,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights = (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1) * toxic_lift(found, lengths, toxic, n_terms)
     # The sample holds as many toxic as other documents; votes restore their true proportion.
     importance = np.where(toxic == 1, sizes[1.0] / toxic.sum(), sizes[0.0] / (1 - toxic).sum())
-    index = ExampleIndex(weights, examples.column("doc_id").to_pylist(), toxic, importance / importance.max(), sizes[1.0] / (sizes[0.0] + sizes[1.0]))
+    index = ExampleIndex(weights, ids, toxic, importance / importance.max(), sizes[1.0] / (sizes[0.0] + sizes[1.0]))
     ends = np.cumsum(lengths)[:-1]
-    vectors = list(zip(np.split(found, ends), np.split(pc.list_flatten(examples.column("counts")).to_numpy(), ends), strict=True))
+    vectors = list(zip(np.split(found, ends), np.split(counts, ends), strict=True))
     index.fill(vectors)
     index.calibrate(vectors)
     sent = docs.sparkSession.sparkContext.broadcast(index)
