@@ -102,7 +102,7 @@ def counted_terms(docs: DataFrame, numbers) -> DataFrame:
 
     path = scratch_dir(docs.sparkSession, "terms")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, terms binary, counts binary").write.parquet(path)
+    map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, terms binary, counts binary").write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
