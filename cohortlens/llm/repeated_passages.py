@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.batches import map_batches, pieces
 from cohortlens.llm.words import ngrams, text_bytes, words
 from cohortlens.operators.keys import join_checked
-from cohortlens.session import materialize
+from cohortlens.session import materialize, scratch_dir
 
 PASSAGE_WORDS = 50
 RUN_WORDS = 5
@@ -108,7 +108,10 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = marked_passages(known, mark_shared(kept_suffixes(known)))
     owners = found.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
-    rows = found.join(owners.select("passage", "first"), "passage").select("doc_id", (F.col("doc_id") > F.col("first")).alias("copied"), "start")
+    # Read from a table, the owners are a plain side of the join: Spark broadcasts few and splits a very common passage of many.
+    path = scratch_dir(docs.sparkSession, "passages")
+    owners.select("passage", "first").write.parquet(path)
+    rows = found.join(docs.sparkSession.read.parquet(path), "passage").select("doc_id", (F.col("doc_id") > F.col("first")).alias("copied"), "start")
     in_order = Window.partitionBy("doc_id", "copied").orderBy("start")
     apart = F.coalesce(F.col("start") > F.lag("start").over(in_order) + PASSAGE_WORDS, F.lit(True))
     parts = rows.withColumn("apart", apart.cast("int")).withColumn("part", F.sum("apart").over(in_order))
