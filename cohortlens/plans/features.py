@@ -196,6 +196,12 @@ class CohortBuild:
     def kept(self) -> DataFrame:
         return self.labelled.filter(~self._early())
 
+    @cached_property
+    def countable_students(self) -> DataFrame:
+        """Students of the cohort with countable days, and whether they get a
+        feature row (``has_features``) or are early leavers in every grade."""
+        return self.labelled.groupBy(STUDENT).agg(F.max(~self._early()).alias("has_features"))
+
     @cached_property
     def enrollment(self) -> DataFrame:
         return S.latest_enrollment(self.sources.enrollments, self.spec.school_year)

@@ -6,7 +6,9 @@ restart neither loses nor double-counts rows) and emits, per micro-batch, the
 updated rows of the keys that changed. A ``foreachBatch`` writer stores those
 updates as the batch's own partition of a changelog table; rewriting the same
 batch after a failure replaces that partition, so the sink is exactly-once.
-The current table is, per key, the row of the latest batch.
+The current table is, per key, the row of the latest batch. Every
+SNAPSHOT_EVERY batches it is stored as a snapshot, so that reading it takes one
+snapshot and the few batches since, however long the job has been running.
 
 There is no watermark: late rows must still update their day or student, so
 state is kept for every key, and it is bounded by the number of keys
@@ -27,9 +29,12 @@ from cohortlens.operators.keys import first_per_key
 from cohortlens.operators.sides import REPRIMAND_PREFIX, SUSPENSION_PREFIX
 from cohortlens.plans.summary_jobs import attendance_code_counts
 from cohortlens.session import scratch_dir
+from cohortlens.sources.sinks import partition_path, path_exists
 from cohortlens.sources.tables import STUDENT, read_table_stream
 
 BATCH = "batch_id"
+# Batches after which the current table is stored whole; readers never read more batches than this.
+SNAPSHOT_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -47,20 +52,50 @@ class StreamPaths:
     def checkpoint(self) -> str:
         return f"{self.base.rstrip('/')}/checkpoint"
 
+    def batch(self, batch_id: int) -> str:
+        return partition_path(self.table, BATCH, batch_id)
 
-def _changelog_writer(table_path: str):
+    def snapshot(self, batch_id: int) -> str:
+        """The current table as of the end of a batch."""
+        return partition_path(f"{self.base.rstrip('/')}/snapshots", BATCH, batch_id)
+
+
+def latest_log(spark: SparkSession, paths: StreamPaths, last_batch: int) -> DataFrame:
+    """The newest snapshot before ``last_batch`` and the batches since, up to that one, with BATCH."""
+    start = last_batch // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    # A table begun without snapshots gets its first one at the next turn; until then all its batches count.
+    while start > 0 and not path_exists(spark, paths.snapshot(start - 1)):
+        start -= SNAPSHOT_EVERY
+    log = spark.read.option("basePath", paths.table).parquet(*[paths.batch(i) for i in range(start, last_batch + 1)])
+    if start > 0:
+        stored = spark.read.parquet(paths.snapshot(start - 1)).withColumn(BATCH, F.lit(start - 1))
+        log = log.unionByName(stored)
+    return log
+
+
+def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row written by the latest batch."""
+    return first_per_key(log, keys, [-F.col(BATCH)], [c for c in log.columns if c not in (*keys, BATCH)])
+
+
+def _changelog_writer(paths: StreamPaths, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(paths.batch(batch_id))
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            log = latest_log(batch.sparkSession, paths, batch_id)
+            latest_rows(log, keys).write.mode("overwrite").parquet(paths.snapshot(batch_id))
 
     return write
 
 
-def run_update_stream(updates: DataFrame, paths: StreamPaths, max_wait_s: float | None = None) -> None:
-    """Process every file available now, in micro-batches, then stop."""
+def run_update_stream(updates: DataFrame, paths: StreamPaths, keys: list[str], max_wait_s: float | None = None) -> None:
+    """Process every file available now, in micro-batches, then stop.
+
+    ``keys`` tell the rows of the current table apart."""
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_changelog_writer(paths.table))
+        .foreachBatch(_changelog_writer(paths, keys))
         .trigger(availableNow=True)
         .start()
     )
@@ -71,11 +106,21 @@ def run_update_stream(updates: DataFrame, paths: StreamPaths, max_wait_s: float
         raise query.exception()
 
 
+def last_batch(spark: SparkSession, paths: StreamPaths) -> int:
+    """The number of the last batch written. Batches follow one another without gaps, so a few probes find it."""
+    step = 1
+    while path_exists(spark, paths.batch(step)):
+        step *= 2
+    low, high = step // 2, step
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if path_exists(spark, paths.batch(middle)) else (low, middle)
+    return low
+
+
 def current_table(spark: SparkSession, paths: StreamPaths, keys: list[str], columns: list[str]) -> DataFrame:
     """Per key, the row written by the latest batch."""
-    log = spark.read.parquet(paths.table)
-    latest = first_per_key(log, keys, [-F.col(BATCH)], [c for c in columns if c not in keys])
-    return latest.select(*columns)
+    return latest_rows(latest_log(spark, paths, last_batch(spark, paths)), keys).select(*columns)
 
 
 def attendance_count_updates(status: DataFrame) -> DataFrame:
@@ -99,7 +144,7 @@ def streaming_attendance_counts(spark: SparkSession, data_dir: str, base: str |
     status rows arrive, late rows and corrections included."""
     paths = StreamPaths(base or scratch_dir(spark, "stream-attendance"))
     status = read_table_stream(spark, data_dir, "daily_status", max_files_per_trigger)
-    run_update_stream(attendance_count_updates(status), paths)
+    run_update_stream(attendance_count_updates(status), paths, [STUDENT, "school_yr"])
     return current_table(spark, paths, [STUDENT, "school_yr"], ATTENDANCE_COLUMNS)
 
 
@@ -123,7 +168,7 @@ def streaming_incident_counts(spark: SparkSession, data_dir: str, base: str | No
     counted once, kept current as incidents arrive."""
     paths = StreamPaths(base or scratch_dir(spark, "stream-incidents"))
     incidents = read_table_stream(spark, data_dir, "incidents", max_files_per_trigger)
-    run_update_stream(incident_count_updates(incidents), paths)
+    run_update_stream(incident_count_updates(incidents), paths, [STUDENT])
     return current_table(spark, paths, [STUDENT], [STUDENT, "reprimands", "suspensions"])
 
 
@@ -142,7 +187,7 @@ def streaming_latest_exit(spark: SparkSession, data_dir: str, base: str | None =
     """Effective-exit table kept current as departure records arrive."""
     paths = StreamPaths(base or scratch_dir(spark, "stream-exits"))
     exits = read_table_stream(spark, data_dir, "exits", max_files_per_trigger)
-    run_update_stream(exit_updates(exits), paths)
+    run_update_stream(exit_updates(exits), paths, [STUDENT, "school_year"])
     return current_table(spark, paths, [STUDENT, "school_year"], [STUDENT, "school_year", "last_sa_day"])
 
 
@@ -154,5 +199,5 @@ def streaming_school_daily_attendance(spark: SparkSession, data_dir: str, base:
     stream; a row loaded weeks late still updates its day."""
     paths = StreamPaths(base or scratch_dir(spark, "stream-school-days"))
     status = read_table_stream(spark, data_dir, "daily_status", max_files_per_trigger)
-    run_update_stream(attendance_code_counts(status, ["date_key", "school_cd"]), paths)
+    run_update_stream(attendance_code_counts(status, ["date_key", "school_cd"]), paths, ["date_key", "school_cd"])
     return current_table(spark, paths, ["date_key", "school_cd"], SCHOOL_DAY_COLUMNS)

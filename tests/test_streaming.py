@@ -78,3 +78,32 @@ def test_exit_table_matches_any_arrival_order(spark, work_dir):
     final = S.streaming_latest_exit(spark, src, f"{work_dir}/stream-exits", max_files_per_trigger=1)
     expected = S.exit_updates(exits)
     assert sorted(final.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_reading_takes_the_newest_snapshot_and_later_batches_only(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 3)
+    src = f"{work_dir}/stream-src-snapshots"
+    folder = f"{src}/exits.parquet"
+    exits = read_table(spark, data_dir("odd"), "exits")
+    base = f"{work_dir}/stream-snapshots"
+    paths = S.StreamPaths(base)
+    expected = sorted(S.exit_updates(exits).collect(), key=repr)
+    for part in exits.randomSplit([1.0] * 5, seed=4):
+        append_chunk(part, folder)
+    S.streaming_latest_exit(spark, src, base, max_files_per_trigger=1)
+    append_chunk(exits, folder)  # all rows a second time, after a stop
+    final = S.streaming_latest_exit(spark, src, base, max_files_per_trigger=1)
+    assert sorted(final.collect(), key=repr) == expected
+    assert S.last_batch(spark, paths) == 5
+    append_chunk(exits.limit(1), folder)
+    again = S.streaming_latest_exit(spark, src, base)
+    assert sorted(again.collect(), key=repr) == expected
+    read = {path.split("stream-snapshots/")[1].rsplit("/", 1)[0] for path in again.inputFiles()}
+    assert read == {"snapshots/batch_id=5", "table/batch_id=6"}
+
+
+def test_last_batch_is_found_at_every_length(spark, work_dir):
+    paths = S.StreamPaths(f"{work_dir}/stream-lengths")
+    for n in range(9):
+        os.makedirs(paths.batch(n))
+        assert S.last_batch(spark, paths) == n
