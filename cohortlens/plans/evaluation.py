@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import count_where, risk_band
-from cohortlens.ml.model import DEFAULT_PARAMS, EmptyTrainingSet, fit, score
+from cohortlens.ml.model import DEFAULT_PARAMS, BoostingParams, EmptyTrainingSet, fit, score
 from cohortlens.plans.features import build_features
 from cohortlens.plans.panel import feature_panel, month_end_specs
 from cohortlens.plans.report import fitted_model
-from cohortlens.session import materialize
+from cohortlens.session import materialize, scratch_dir
 from cohortlens.sources.tables import STUDENT, load_sources, school_years
 from cohortlens.spec import SCORING, TRAINING
 
@@ -83,6 +86,18 @@ def with_folds(features: DataFrame, folds: int = FOLDS) -> DataFrame:
     return numbered.withColumn("fold", F.pmod(F.col("start") + F.col("own"), F.lit(folds)).cast("int")).select(*features.columns, "fold")
 
 
+def scores_by_other_folds(features: DataFrame, params: BoostingParams) -> DataFrame:
+    """Every row of ``features`` (with ``fold``) scored by a model fitted on the other folds, category indexes included."""
+    scored = None
+    for fold in range(FOLDS):
+        others, own = features.where(F.col("fold") != fold).drop("fold"), features.where(F.col("fold") == fold)
+        if own.isEmpty():
+            continue
+        part = score(fit(others, params), own)
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
+
+
 def model_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated quality of small and large models on last year's students, and which one to choose.
 
@@ -95,15 +110,9 @@ def model_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = None
     for trees in (20, 100):
         for depth in (2, 5):
-            params = replace(DEFAULT_PARAMS, max_iter=trees, max_depth=depth)
-            for fold in range(FOLDS):
-                others, own = features.where(F.col("fold") != fold).drop("fold"), features.where(F.col("fold") == fold)
-                if own.isEmpty():
-                    continue
-                part = score(fit(others, params), own).select(
-                    F.lit(trees).alias("trees"), F.lit(depth).alias("depth"), "fold", "attrited", "attrition_probability", "predicted_attrition"
-                )
-                scored = part if scored is None else scored.unionByName(part)
+            own = scores_by_other_folds(features, replace(DEFAULT_PARAMS, max_iter=trees, max_depth=depth))
+            part = own.select(F.lit(trees).alias("trees"), F.lit(depth).alias("depth"), "fold", "attrited", "attrition_probability", "predicted_attrition")
+            scored = part if scored is None else scored.unionByName(part)
     scored = materialize(scored)
     auc = pair_auc(scored, ["trees", "depth", "fold"], "attrition_probability", F.col("attrited")).groupBy("trees", "depth").agg(F.avg("auc").alias("auc"))
     errors = count_where(F.col("predicted_attrition") != F.col("attrited"))
@@ -150,3 +159,53 @@ def risk_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     # One made-up probability inside each band names all five, also those without students.
     bands = spark.range(5).select(risk_band(F.col("id") / 5 + 0.1).alias("attrition_risk"))
     return bands.join(found, "attrition_risk", "left").fillna(0, ["students", "leavers"])
+
+
+def with_level(rows: DataFrame, starts: list[float], score_column: str) -> DataFrame:
+    """``rows`` with ``level``, from 1: the last of the ascending ``starts`` that is not above the score, else the first."""
+    found = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=score_column, outputCol="level").transform(rows)
+    return found.withColumn("level", F.greatest(F.col("level").cast("int"), F.lit(1)))
+
+
+def calibration_levels(scored: DataFrame, score_column: str, label: str) -> list[tuple]:
+    """The non-decreasing function of a score that is nearest to a boolean ``label`` by squared error.
+
+    One tuple per distinct value, ascending: lowest score, highest score, rows
+    and rows with the label; the value is their share. Spark pools neighbours
+    in its tasks, and only the steps of the function come to the driver.
+    """
+    fitted = IsotonicRegression(featuresCol=score_column, labelCol="_y").fit(scored.withColumn("_y", F.col(label).cast("double")))
+    bounds, values = fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist()
+    starts = [b for i, b in enumerate(bounds) if i == 0 or values[i] != values[i - 1]]
+    counted = with_level(scored, starts, score_column).groupBy("level").agg(F.min(score_column), F.max(score_column), F.count("*"), count_where(F.col(label)))
+    levels: list[tuple] = []
+    for _, low, high, rows, yes in sorted(counted.collect()):
+        # Neighbours of equal share are one value, which rounding may have kept apart.
+        if levels and levels[-1][3] * rows == yes * levels[-1][2]:
+            last = levels.pop()
+            low, rows, yes = last[0], rows + last[2], yes + last[3]
+        levels.append((low, high, rows, yes))
+    return levels
+
+
+def probability_calibration(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Turn scores into probabilities that match how often such students left, and check them on this year's students.
+
+    Last year's students are scored by models that never saw them, and the
+    calibration is learned from those scores. The calibrated probability of each
+    of this year's students is written as a table. The result has one row per
+    step of the calibration; only its ``leavers`` depend on this year's outcomes.
+    """
+    features = materialize(with_folds(build_features(load_sources(spark, data_dir), TRAINING)))
+    if features.isEmpty():
+        raise EmptyTrainingSet("the training cohort is empty: no student was enrolled on the training as-of date")
+    scored = materialize(scores_by_other_folds(features, DEFAULT_PARAMS).select("attrition_probability", "attrited"))
+    levels = calibration_levels(scored, "attrition_probability", "attrited")
+    rows = [(i, *level, level[3] / level[2]) for i, level in enumerate(levels, 1)]
+    steps = spark.createDataFrame(rows, "level int, score_from double, score_to double, train_rows bigint, train_leavers bigint, calibrated_probability double")
+    students = with_level(_scored_cohort(spark, data_dir), [level[0] for level in levels], "attrition_probability")
+    path = table_path or scratch_dir(spark, "calibrated")
+    students = students.join(F.broadcast(steps), "level").select(STUDENT, "attrition_probability", "calibrated_probability", "level", "attrited")
+    students.write.mode("overwrite").parquet(path)
+    counts = spark.read.parquet(path).groupBy("level").agg(F.count("*").alias("students"), count_where(F.col("attrited")).alias("leavers"))
+    return steps.join(counts, "level", "left").fillna(0, ["students", "leavers"])

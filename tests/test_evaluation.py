@@ -80,3 +80,41 @@ def test_groups_and_bands_add_up(spark):
     assert [sum(r[c] for r in bands) for c in ("students", "leavers")] == [students, leavers]
     assert sorted(r.attrition_risk for r in bands) == sorted(["0-20%", "20-40%", "40-60%", "60-80%", ">80%"])
     assert all((r.mean_probability is None) == (r.students == 0) for r in bands)
+
+
+def pooled(rows):
+    """Blocks of adjacent scores, merged while a later one has no larger share of leavers."""
+    blocks = []
+    for value in sorted({s for s, _ in rows}):
+        same = [y for s, y in rows if s == value]
+        blocks.append((value, value, len(same), sum(same)))
+        while len(blocks) > 1 and blocks[-2][3] * blocks[-1][2] >= blocks[-1][3] * blocks[-2][2]:
+            b, a = blocks.pop(), blocks.pop()
+            blocks.append((a[0], b[1], a[2] + b[2], a[3] + b[3]))
+    return blocks
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_calibration_equals_pooling_neighbours_by_hand(spark, seed):
+    rng = random.Random(seed)
+    scores = [rng.choice([0.1, 0.5, rng.random()]) for _ in range(200)]
+    rows = [(s, rng.random() < s) for s in scores]
+    df = spark.createDataFrame(rows, "s double, y boolean").repartition(5)
+    assert evaluation.calibration_levels(df, "s", "y") == pooled(rows)
+
+
+def test_calibration_of_one_kind_of_outcome_has_one_level(spark):
+    df = spark.createDataFrame([(0.2, False), (0.4, False)], "s double, y boolean")
+    assert evaluation.calibration_levels(df, "s", "y") == [(0.2, 0.4, 2, 0)]
+    assert [r.level for r in evaluation.with_level(df, [0.3, 0.4], "s").orderBy("s").collect()] == [1, 2]
+
+
+def test_calibrated_levels_add_up_to_both_cohorts(spark, work_dir):
+    folder, path = data_dir("sf0.01"), f"{work_dir}/calibrated"
+    levels = sorted(evaluation.probability_calibration(spark, folder, path).collect())
+    shares = [r.calibrated_probability for r in levels]
+    assert shares == sorted(set(shares)) and all(a.score_to < b.score_from for a, b in zip(levels, levels[1:]))
+    for spec, rows, left in ((TRAINING, "train_rows", "train_leavers"), (SCORING, "students", "leavers")):
+        features = build_features(load_sources(spark, folder), spec)
+        assert (sum(r[rows] for r in levels), sum(r[left] for r in levels)) == (features.count(), features.where("attrited").count())
+    assert spark.read.parquet(path).count() == sum(r.students for r in levels)
