@@ -6,7 +6,7 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -208,3 +208,9 @@ def month_day_year(text: str | Column) -> Column:
     found = F.when(t.rlike(r"^[1-9][0-9]?-[1-9][0-9]?-[0-9]{4}$"), F.try_to_timestamp(t, F.lit(MONTH_DAY_YEAR)).cast("date"))
     wrong = F.raise_error(F.concat(F.lit("not a month-day-year date: "), t)).cast("date")
     return F.when(t.isNotNull(), F.coalesce(found, wrong))
+
+
+def covering_years(day: str, years: Iterable[tuple]) -> Column:
+    """Names of the school years, each given with its first and last day, that ``day`` falls in."""
+    names = [F.when(F.col(day).between(F.lit(first), F.lit(last)), F.lit(name)) for name, first, last in years]
+    return F.array_compact(F.array(*names)).cast("array<string>")

@@ -10,8 +10,9 @@ import inspect
 
 from cohortlens.plans import audit_jobs, cohort_jobs, evaluation, model_jobs, output_jobs, panel, retention, students, summary_jobs
 from cohortlens.streaming import jobs as streaming_jobs
+from cohortlens.streaming import status_jobs
 
-_MODULES = (cohort_jobs, panel, model_jobs, evaluation, output_jobs, summary_jobs, retention, students, audit_jobs, streaming_jobs)
+_MODULES = (cohort_jobs, panel, model_jobs, evaluation, output_jobs, summary_jobs, retention, students, audit_jobs, streaming_jobs, status_jobs)
 
 # Functions of (spark, data_dir) that other jobs are made of.
 _PARTS = {"cohort_build", "merge_feature_history", "run_report", "scoring_features_for"}

@@ -170,17 +170,22 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 STATUS_KEY = [STUDENT, "date_key", "scholar_grade", "school_cd"]
 
 
-def latest_versions(daily_status: DataFrame) -> DataFrame:
-    """Newest loaded version of each (student, day, grade, school), nulls
-    equal as keys; ties on loaded_at go to the smallest remaining columns,
-    text in code-point order, false before true, nulls last."""
-    cols = SCHEMAS["daily_status"].fieldNames()
+def version_order() -> list[F.Column]:
+    """Order of the versions of a status row, the one to keep first: the newest
+    loaded; ties on loaded_at go to the smallest remaining columns, text in
+    code-point order, false before true, nulls last."""
     loaded = F.col("loaded_at")
     order = [loaded.isNull(), -local_micros(loaded)]
     for c in ("attendance_status", "excused", "ell_status", "sped_status", "frpl_status", "school_yr"):
         order += nulls_last(c)
+    return order
+
+
+def latest_versions(daily_status: DataFrame) -> DataFrame:
+    """Newest loaded version of each (student, day, grade, school), nulls equal as keys."""
+    cols = SCHEMAS["daily_status"].fieldNames()
     payload = [c for c in cols if c not in STATUS_KEY]
-    kept = first_per_key(daily_status, STATUS_KEY, order, payload)
+    kept = first_per_key(daily_status, STATUS_KEY, version_order(), payload)
     return kept.select(*cols)
 
 

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import attrition_label, count_where, normalize_grade, rounded_rate
+from cohortlens.functions.columns import attrition_label, count_where, covering_years, normalize_grade, rounded_rate
 from cohortlens.operators import cohort as C
 from cohortlens.operators import sides as S
 from cohortlens.operators.keys import first_per_key, join_checked
@@ -30,9 +30,7 @@ Years = Iterable[tuple[str, dt.date, dt.date]]
 
 def month_end_specs(daily_status: DataFrame, years: Years) -> list[CohortSpec]:
     """A build for every calendar month of every school year: as of the last day with status rows in both."""
-    day = F.col("date_key")
-    covering = F.array_compact(F.array(*[F.when(day.between(F.lit(a), F.lit(b)), F.lit(name)) for name, a, b in years]))
-    months = daily_status.select(day, F.explode(covering).alias(YEAR)).groupBy(YEAR, F.trunc("date_key", "month")).agg(F.max("date_key").alias("last"))
+    months = daily_status.select("date_key", F.explode(covering_years("date_key", years)).alias(YEAR)).groupBy(YEAR, F.trunc("date_key", "month")).agg(F.max("date_key").alias("last"))
     first_day = {name: start for name, start, _ in years}
     return [spec_of_year(row["last"], row[YEAR], first_day[row[YEAR]]) for row in months.orderBy("last", YEAR).collect()]
 

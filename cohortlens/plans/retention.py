@@ -1,7 +1,9 @@
-"""How long students stay, and students who stayed longer than their records say."""
+"""How long students stay, how many will, and students who stayed longer than their records say."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from cohortlens.functions.columns import SENIOR_GRADE, attrition_label, normaliz
 from cohortlens.operators.cohort import NOT_APPLICABLE, PRESENT, TARDY
 from cohortlens.operators.keys import join_checked
 from cohortlens.operators.sides import latest_exit_by
+from cohortlens.plans.features import build_features
 from cohortlens.session import materialize
 from cohortlens.sources.tables import STUDENT, Sources, load_sources
+from cohortlens.spec import SCORING, TRAINING
 
 GRADE = ["school_year", "scholar_grade"]
 
@@ -31,10 +35,15 @@ def enrollment_spells(sources: Sources) -> DataFrame:
     return spells.select(STUDENT, *GRADE, week_of("first_day").alias("entry_week"), F.when(left, week_of("last_sa_day")).alias("exit_week"))
 
 
-def week_of(day: str) -> F.Column:
+def week_of(day: str | F.Column) -> F.Column:
     return F.floor(F.datediff(day, "start_date") / 7).cast("int")
 
 
+def share_staying() -> F.Column:
+    """Part of the students at risk in a week who did not leave in it."""
+    return F.when(F.col("at_risk") > 0, 1 - F.col("departures") / F.col("at_risk")).otherwise(F.lit(1.0))
+
+
 def product_limit(spells: DataFrame, weeks: DataFrame) -> DataFrame:
     """Share of students still enrolled after each week, per school year and grade (Kaplan and Meier, 1958, with late entry).
 
@@ -51,19 +60,55 @@ def product_limit(spells: DataFrame, weeks: DataFrame) -> DataFrame:
     all_weeks = weeks.join(weekly.select(*GRADE).distinct(), GRADE, "left_semi").join(weekly, [*GRADE, "week"], "left").fillna(0, ["entries", "departures"])
     to_date = Window.partitionBy(*GRADE).orderBy("week")
     at_risk = F.sum("entries").over(to_date) - F.sum("departures").over(to_date) + F.col("departures")
-    stayed = F.when(F.col("at_risk") > 0, 1 - F.col("departures") / F.col("at_risk")).otherwise(F.lit(1.0))
     return all_weeks.withColumn("at_risk", at_risk).select(
-        *GRADE, "week", "at_risk", F.col("departures").cast("long").alias("departures"), F.product(stayed).over(to_date).alias("retention")
+        *GRADE, "week", "at_risk", F.col("departures").cast("long").alias("departures"), F.product(share_staying()).over(to_date).alias("retention")
     )
 
 
+def curve_of(sources: Sources) -> DataFrame:
+    """The retention curve of every school year and grade of the calendar."""
+    weeks = sources.calendar.select(*GRADE, "start_date", "end_date").distinct()
+    weeks = weeks.select(*GRADE, F.explode(F.sequence(F.lit(0), week_of("end_date"))).alias("week"))
+    return product_limit(enrollment_spells(sources), weeks)
+
+
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school year and grade, the share of students still enrolled after each
     week of the grade's calendar. Students who join late count from then on."""
+    return curve_of(load_sources(spark, data_dir))
+
+
+def forecast(students: DataFrame, curve: DataFrame, as_of: dt.date, until: dt.date) -> DataFrame:
+    """Per school and month end after ``as_of``, how many of ``students`` are
+    expected to be still enrolled, and how many were.
+
+    ``curve`` has one school year's weekly departures per grade. A student stays
+    with the chance that students of the grade had in the same weeks of that
+    year; grades and weeks that the curve lacks lose nobody.
+    """
+    # Students of a school and grade share their chances, so they are counted before the months multiply them.
+    left_on = F.when(F.col("attrited"), F.col("last_sa_day")).alias("left_on")
+    groups = students.groupBy("school_name", "scholar_grade", "start_date", left_on).agg(F.count(F.lit(1)).alias("n"))
+    weeks = curve.groupBy("scholar_grade").agg(F.sort_array(F.collect_list(F.struct("week", share_staying().alias("stay")))).alias("weeks"))
+    months = F.sequence(F.trunc(F.lit(as_of), "month"), F.lit(until), F.expr("interval 1 month"))
+    ends = F.filter(F.transform(months, F.last_day), lambda day: (day > F.lit(as_of)) & (day <= F.lit(until)))
+    by_month = groups.join(F.broadcast(weeks), "scholar_grade", "left").select("*", F.explode(ends).alias("month_end"))
+    ahead = F.filter("weeks", lambda w: (w["week"] > week_of(F.lit(as_of))) & (w["week"] <= week_of("month_end")))
+    chance = F.coalesce(F.aggregate(ahead, F.lit(1.0), lambda product, w: product * w["stay"]), F.lit(1.0))
+    gone = F.coalesce(F.col("left_on") <= F.col("month_end"), F.lit(False))
+    return by_month.groupBy("school_name", "month_end").agg(
+        F.sum("n").alias("students"),
+        F.sum(F.col("n") * chance).alias("expected_students"),
+        F.sum(F.when(gone, 0).otherwise(F.col("n"))).alias("actual_students"),
+    )
+
+
+def enrollment_forecast(spark: SparkSession, data_dir: str, until: dt.date = dt.date(2024, 5, 31)) -> DataFrame:
+    """How many of each school's current students will be enrolled at each month
+    end up to ``until``, by last year's retention, beside how many were."""
     sources = load_sources(spark, data_dir)
-    weeks = sources.calendar.select(*GRADE, "start_date", "end_date").distinct()
-    weeks = weeks.select(*GRADE, F.explode(F.sequence(F.lit(0), week_of("end_date"))).alias("week"))
-    return product_limit(enrollment_spells(sources), weeks)
+    last_year = curve_of(sources).where(F.col("school_year") == TRAINING.school_year)
+    return forecast(build_features(sources, SCORING), last_year, SCORING.as_of, until)
 
 
 def departure_days(sources: Sources) -> DataFrame:

@@ -78,7 +78,14 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     return first_per_key(log, keys, [-F.col(BATCH)], [c for c in log.columns if c not in (*keys, BATCH)])
 
 
-def _changelog_writer(paths: StreamPaths, keys: list[str]):
+def rows_before(spark: SparkSession, paths: StreamPaths, keys: list[str], batch_id: int) -> DataFrame | None:
+    """The current table as it was before a batch; None before the first one."""
+    return latest_rows(latest_log(spark, paths, batch_id - 1), keys) if batch_id > 0 else None
+
+
+def changelog_writer(paths: StreamPaths, keys: list[str]):
+    """Writer of a batch's rows; a batch written again replaces its own."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(paths.batch(batch_id))
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
@@ -88,14 +95,12 @@ def _changelog_writer(paths: StreamPaths, keys: list[str]):
     return write
 
 
-def run_update_stream(updates: DataFrame, paths: StreamPaths, keys: list[str], max_wait_s: float | None = None) -> None:
-    """Process every file available now, in micro-batches, then stop.
-
-    ``keys`` tell the rows of the current table apart."""
+def process_available(stream: DataFrame, paths: StreamPaths, write, max_wait_s: float | None = None) -> None:
+    """Hand every file available now to ``write(batch, batch_id)``, in micro-batches, then stop."""
     query = (
-        updates.writeStream.outputMode("update")
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_changelog_writer(paths, keys))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -106,6 +111,13 @@ def run_update_stream(updates: DataFrame, paths: StreamPaths, keys: list[str], m
         raise query.exception()
 
 
+def run_update_stream(updates: DataFrame, paths: StreamPaths, keys: list[str], max_wait_s: float | None = None) -> None:
+    """Store the updates from every file available now.
+
+    ``keys`` tell the rows of the current table apart."""
+    process_available(updates, paths, changelog_writer(paths, keys), max_wait_s)
+
+
 def last_batch(spark: SparkSession, paths: StreamPaths) -> int:
     """The number of the last batch written. Batches follow one another without gaps, so a few probes find it."""
     step = 1
