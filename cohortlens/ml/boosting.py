@@ -2,9 +2,9 @@
 
 Training rows are kept as blocks of small integer codes, one per feature, with
 their label and current log-odds. For each level of a tree, every partition sums
-first and second derivatives of the loss per open node, feature and code; only
-these sums, whose size does not depend on the rows, reach the driver, where
-splits are chosen. Rows that fill one partition only need no such exchange: their
+first and second derivatives of the loss per open node, feature and code. The
+sums of a node meet in one task, which chooses its split; only the splits reach
+the driver, however many partitions, codes and rows there are. Rows that fill one partition only need no such exchange: their
 task goes on from its own sums, with the same result. Unlike MLlib's boosting, every tree including the first is
 scaled by the learning rate, leaf values are Newton steps, and trees grow
 leaf-wise: the split with the greatest gain comes first until ``max_leaves``.
@@ -15,7 +15,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from operator import add
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -114,17 +114,19 @@ def node_of_rows(codes: np.ndarray, splits: dict[int, Split]) -> np.ndarray:
 def sums(blocks: Iterable[tuple], splits: dict[int, Split], nodes: list[int], starts: np.ndarray) -> np.ndarray:
     """Gradients, second derivatives and rows per node of ``nodes`` and code of every feature."""
     out = np.zeros((3, len(nodes) * starts[-1]))
-    place = np.full(max(nodes) + 1, -1)
+    place = np.full(1 + max(*nodes, *(2 * node + 1 for node in splits), 1), -1)
     place[nodes] = np.arange(len(nodes))
     for codes, label, log_odds in blocks:
-        at = node_of_rows(codes, splits)
-        rows = np.flatnonzero(np.isin(at, nodes))
-        p = 1 / (1 + np.exp(-log_odds[rows]))
-        first = place[at[rows]] * starts[-1]
+        spot = place[node_of_rows(codes, splits)]
+        rows = np.flatnonzero(spot >= 0)
+        if len(rows) < len(spot):
+            codes, label, log_odds, spot = codes[:, rows], label[rows], log_odds[rows], spot[rows]
+        p = 1 / (1 + np.exp(-log_odds))
+        first, weights = spot * starts[-1], (label - p, p * (1 - p), None)
         for feature, start in enumerate(starts[:-1]):
-            cell = first + start + codes[feature, rows]
-            for i, weights in enumerate((label[rows] - p, p * (1 - p), None)):
-                out[i] += np.bincount(cell, weights, out.shape[1])
+            cell = first + start + codes[feature]
+            for i, weight in enumerate(weights):
+                out[i] += np.bincount(cell, weight, out.shape[1])
     return out.reshape(3, len(nodes), -1)
 
 
@@ -155,18 +157,34 @@ def best_split(cells: np.ndarray, coding: Coding, params: BoostingParams) -> Spl
     return best
 
 
+def choose(cells: np.ndarray, coding: Coding, params: BoostingParams) -> tuple[np.ndarray, Split | None]:
+    """The sums of all rows of one node, and its best split."""
+    return cells[:, : coding.starts[1]].sum(axis=1), best_split(cells, coding, params)
+
+
 class SpreadRows:
     """Blocks of training rows in the partitions of an RDD."""
 
     def __init__(self, blocks: RDD):
         self.blocks, self.before, self.trees = blocks.persist(StorageLevel.MEMORY_AND_DISK), None, 0
 
-    def sums(self, splits: dict[int, Split], nodes: list[int], starts: np.ndarray) -> np.ndarray:
-        found = self.blocks.mapPartitions(lambda part: [sums(part, splits, nodes, starts)]).treeReduce(add)
+    def best_splits(self, splits: dict[int, Split], nodes: list[int], coding: Coding, params: BoostingParams) -> dict[int, tuple]:
+        """``choose`` for each of ``nodes``. Parts are added in the order of the partitions, so that runs agree."""
+
+        def by_node(number: int, part: Iterable[tuple]) -> Iterator[tuple]:
+            cells = sums(part, splits, nodes, coding.starts)
+            return ((node, (number, cells[:, i])) for i, node in enumerate(nodes))
+
+        def chosen(parts: Iterable[tuple]) -> tuple[np.ndarray, dict | None]:
+            total, split = choose(sum(cells for _, cells in sorted(parts, key=itemgetter(0))), coding, params)
+            return total, split and vars(split)
+
+        tasks = min(len(nodes), self.blocks.getNumPartitions())
+        found = self.blocks.mapPartitionsWithIndex(by_node).groupByKey(tasks).mapValues(chosen).collectAsMap()
         if self.before:
             self.before.unpersist()
             self.before = None
-        return found
+        return {node: (total, split and Split(**split)) for node, (total, split) in found.items()}
 
     def advance(self, splits: dict[int, Split], values: np.ndarray) -> None:
         self.before, self.trees = self.blocks, self.trees + 1
@@ -181,8 +199,9 @@ class OwnRows:
     def __init__(self, blocks: Iterable[tuple]):
         self.blocks = list(blocks)
 
-    def sums(self, splits: dict[int, Split], nodes: list[int], starts: np.ndarray) -> np.ndarray:
-        return sums(self.blocks, splits, nodes, starts)
+    def best_splits(self, splits: dict[int, Split], nodes: list[int], coding: Coding, params: BoostingParams) -> dict[int, tuple]:
+        cells = sums(self.blocks, splits, nodes, coding.starts)
+        return {node: choose(cells[:, i], coding, params) for i, node in enumerate(nodes)}
 
     def advance(self, splits: dict[int, Split], values: np.ndarray) -> None:
         self.blocks = [advanced(block, splits, values) for block in self.blocks]
@@ -202,12 +221,11 @@ def grow_tree(rows: SpreadRows | OwnRows, coding: Coding, params: BoostingParams
     the tree that splits one leaf at a time.
     """
     possible: dict[int, Split] = {}
-    nodes, root, starts = [1], None, coding.starts
+    nodes, root = [1], None
     for _ in range(params.max_depth):
-        cells = rows.sums(possible, nodes, starts)
-        root = cells[:, 0, : starts[1]].sum(axis=1) if root is None else root
-        found = {node: best_split(cells[:, i], coding, params) for i, node in enumerate(nodes)}
-        found = {node: split for node, split in found.items() if split}
+        best = rows.best_splits(possible, nodes, coding, params)
+        root = best[1][0] if root is None else root
+        found = {node: best[node][1] for node in nodes if best[node][1]}
         possible |= found
         nodes = [child for node in found for child in (2 * node, 2 * node + 1)]
         if not nodes:

@@ -3,10 +3,12 @@ one leaf at a time, and able to learn from numbers and categories."""
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 
-from cohortlens.ml.boosting import BoostingParams, Coding, OwnRows, best_split, fit_trees, grow_tree, log_odds, sums
+from cohortlens.ml.boosting import BoostingParams, Coding, OwnRows, SpreadRows, best_split, fit_trees, grow_tree, log_odds, sums
 from cohortlens.session import materialize
 
 
@@ -64,3 +66,15 @@ def test_leaves_keep_enough_rows_and_constant_labels_need_no_split(spark, made_u
     assert all(n["rawCount"] >= 100 for nodes in trees for n in nodes)
     same = fit_trees(frame(spark, x, np.ones(len(y)), 1), {1: 7}, BoostingParams(max_iter=2), 1.0)
     assert [len(nodes) for nodes in same] == [1, 1] and (log_odds(same, x) > 5).all()
+
+
+def test_spread_rows_send_splits_instead_of_sums(spark, made_up):
+    x, y = made_up
+    edges = np.arange(-3, 3, 0.01)
+    coding, params = Coding([edges, None, np.array([0.0])], [len(edges) + 1, 7, 2]), BoostingParams()
+    codes = np.array([np.searchsorted(edges, x[:, 0]), x[:, 1], x[:, 2]]).astype(np.uint16)
+    blocks = [(codes[:, i::3], y[i::3].astype(np.uint8), np.zeros(len(y[i::3]))) for i in range(3)]
+    found = SpreadRows(spark.sparkContext.parallelize(blocks, 3)).best_splits({}, [1], coding, params)
+    total, split = OwnRows(blocks).best_splits({}, [1], coding, params)[1]
+    assert found[1][0] == pytest.approx(total) and found[1][1].gain == pytest.approx(split.gain) and found[1][1].feature == split.feature
+    assert len(pickle.dumps(found)) < sums(blocks, {}, [1], coding.starts).nbytes / 5
