@@ -56,10 +56,10 @@ def _raw_col(feature: str) -> str:
 
 DEFAULT_PARAMS = BoostingParams()
 
-# Training rows per partition while fitting. Boosting over several partitions
-# runs a small job per tree level, so a few thousand rows are better kept in
-# one; large cohorts still use every core. Override with the session setting cohortlens.fitRowsPerPartition.
-DEFAULT_FIT_ROWS_PER_PARTITION = 50_000
+# Training rows per partition while fitting, each of which takes about 20 bytes.
+# Boosting over several partitions runs a small job per tree level; up to about
+# this many rows, that takes longer than one task that adds up all of them. Override with the session setting cohortlens.fitRowsPerPartition.
+DEFAULT_FIT_ROWS_PER_PARTITION = 500_000
 
 
 def fit_partitions(spark, rows: int) -> int:
