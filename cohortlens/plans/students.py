@@ -23,8 +23,9 @@ def status_periods(daily_status: DataFrame) -> DataFrame:
     Dates without a value neither end a period nor count as its days. Rows
     without a student or date are ignored.
 
-    Rows are first reduced to one per student and date, with all attributes side
-    by side, so one ordering per student serves all of them.
+    Rows are dealt out and ordered by student and date once, which serves both the
+    reduction to one row per date and the periods of all attributes. Periods are
+    counted by hash, so memory does not grow with their days.
     """
     loaded = F.col("loaded_at")
     newest = [loaded.isNull().alias("unloaded"), (-local_micros(loaded)).alias("age")]
@@ -34,6 +35,7 @@ def status_periods(daily_status: DataFrame) -> DataFrame:
         return F.min(F.when(value.isNotNull(), F.struct(*newest, value.alias("value"))))["value"].alias(name)
 
     known = daily_status.where(F.col(STUDENT).isNotNull() & F.col("date_key").isNotNull())
+    known = known.select(STUDENT, "date_key", "loaded_at", *STATUS_ATTRIBUTES).repartition(STUDENT)
     days = known.groupBy(STUDENT, "date_key").agg(*map(value_of_day, STATUS_ATTRIBUTES))
     so_far = Window.partitionBy(STUDENT).orderBy("date_key")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
@@ -42,8 +44,9 @@ def status_periods(daily_status: DataFrame) -> DataFrame:
     days = days.select("*", *[F.sum(f"{a}_new").over(so_far).alias(f"{a}_period") for a in STATUS_ATTRIBUTES])
     each = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value"), F.col(f"{a}_period").alias("period")) for a in STATUS_ATTRIBUTES])
     rows = days.select(STUDENT, "date_key", F.inline(each)).where("value is not null")
-    periods = rows.groupBy(STUDENT, "attribute", "period").agg(
-        F.first("value").alias("value"), F.min("date_key").alias("valid_from"), F.max("date_key").alias("valid_to"), F.count("*").alias("days")
+    # A period has one value; as a key it needs no ordering of the rows, which picking one of its texts would.
+    periods = rows.groupBy(STUDENT, "attribute", "period", "value").agg(
+        F.min("date_key").alias("valid_from"), F.max("date_key").alias("valid_to"), F.count("*").alias("days")
     )
     return periods.select(STUDENT, "attribute", "value", "valid_from", "valid_to", "days")
 

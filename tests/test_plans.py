@@ -3,10 +3,14 @@ filters at the scan, and the fixed-size calendar broadcast."""
 
 from __future__ import annotations
 
+from cohortlens.plans import audit_jobs, output_jobs
 from cohortlens.plans.features import build_features
-from cohortlens.sources.tables import load_sources
+from cohortlens.plans.students import status_periods
+from cohortlens.sources.tables import SCHEMAS, load_sources, read_table
 from cohortlens.spec import SCORING
+from cohortlens.streaming.status_jobs import nightly_versions
 from conftest import data_dir
+from helpers import D, status_row
 
 
 def plan_text(df) -> str:
@@ -40,3 +44,10 @@ def test_feature_scan_reads_only_needed_columns(spark):
     assert status_scans
     for line in status_scans:
         assert "loaded_at" not in line and "school_yr" not in line
+
+
+def test_status_periods_are_ordered_once_and_counted_by_hash(spark):
+    text = plan_text(status_periods(read_table(spark, data_dir("sf0.001"), "daily_status")))
+    assert text.count("Exchange") == 1
+    after_the_days = text[: text.index("Generate")]
+    assert "HashAggregate" in after_the_days and "Sort" not in after_the_days
