@@ -87,7 +87,8 @@ def run_report(spark: SparkSession, data_dir: str, table_path: str, run_date=Non
     returned; without it the rows are returned and nothing is written.
     """
     day = as_date(run_date)
-    report = risk_report(spark, data_dir, day)
+    # A stored partition has no order, and sorting would build the features twice.
+    report = risk_report(spark, data_dir, day, ordered=not write)
     if not write:
         return report
     write_partition(report, table_path, "ds", day.isoformat())

@@ -51,3 +51,16 @@ def test_status_periods_are_ordered_once_and_counted_by_hash(spark):
     assert text.count("Exchange") == 1
     after_the_days = text[: text.index("Generate")]
     assert "HashAggregate" in after_the_days and "Sort" not in after_the_days
+
+
+def test_stored_reports_are_not_sorted(spark, work_dir, monkeypatch):
+    asked = []
+
+    def report(session, data, day, ordered=True):
+        asked.append(ordered)
+        return session.createDataFrame([], output_jobs.REPORT_SCHEMA)
+
+    monkeypatch.setattr(output_jobs, "risk_report", report)
+    output_jobs.run_report(spark, "", f"{work_dir}/unsorted", D(2023, 11, 15))
+    output_jobs.run_report(spark, "", "", D(2023, 11, 15), write=False)
+    assert asked == [False, True]
