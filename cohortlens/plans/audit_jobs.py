@@ -149,22 +149,24 @@ def status_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct keys of each side table whose student never appears
-    in daily status. The side tables' keys are stacked and meet the known
-    students in a single anti join, so daily status is read once."""
-    known = read_table(spark, data_dir, "daily_status").select(STUDENT).distinct()
+    in daily status.
+
+    The keys of all tables are stacked and counted per student in one hash
+    aggregate, so nothing is joined or sorted, and a student with very many rows
+    is added up before the shuffle.
+    """
     sides = [name for name in SOURCE_TABLES if name != "daily_status"]
     keys = None
-    for name in sides:
+    for name in SOURCE_TABLES:
         part = read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), F.col(KEY_COLUMN[name]).alias(STUDENT))
         keys = part if keys is None else keys.unionByName(part)
-    orphans = keys.filter(F.col(STUDENT).isNotNull()).join(known, STUDENT, "left_anti")
-    counts = orphans.groupBy("table_name").agg(F.count(F.lit(1)).alias("orphan_rows"), F.countDistinct(STUDENT).alias("orphan_ids"))
-    names = spark.createDataFrame([(n,) for n in sides], "table_name string")
-    return names.join(F.broadcast(counts), "table_name", "left").select(
-        "table_name",
-        F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
-        F.coalesce("orphan_ids", F.lit(0)).cast("long").alias("orphan_ids"),
+    of = F.col("table_name")
+    students = keys.filter(F.col(STUDENT).isNotNull()).groupBy(STUDENT).agg(
+        F.max(of == "daily_status").alias("known"), *[count_where(of == name).alias(name) for name in sides]
     )
+    orphans = students.filter(~F.col("known"))
+    totals = orphans.agg(*[F.struct(F.coalesce(F.sum(n), F.lit(0)).alias("orphan_rows"), count_where(F.col(n) > 0).alias("orphan_ids")).alias(n) for n in sides])
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(n).alias("table_name"), f"{n}.orphan_rows", f"{n}.orphan_ids") for n in sides])))
 
 
 STATUS_KEY = [STUDENT, "date_key", "scholar_grade", "school_cd"]

@@ -53,6 +53,11 @@ def test_status_periods_are_ordered_once_and_counted_by_hash(spark):
     assert "HashAggregate" in after_the_days and "Sort" not in after_the_days
 
 
+def test_orphans_are_found_without_joins_or_sorts(spark):
+    text = plan_text(audit_jobs.orphan_references(spark, data_dir("sf0.001")))
+    assert "Join" not in text and "Sort" not in text
+
+
 def test_stored_reports_are_not_sorted(spark, work_dir, monkeypatch):
     asked = []
 
