@@ -32,7 +32,8 @@ def nightly_versions(incoming: DataFrame, stored: DataFrame | None = None) -> Da
     ``stored`` has the clean table's rows with ``before``, their content before
     the night that loaded them. A night that began in an earlier batch is thus
     compared with the same rows as if it had come whole; ``old`` tells what was
-    known of it.
+    known of it. The rows are dealt out and ordered by key once, for the nights
+    as well as for what came before each.
     """
     content = F.struct(*CONTENT)
     unknown = F.when(F.lit(False), F.struct(content.alias("before"), content.alias("after")))
@@ -40,7 +41,7 @@ def nightly_versions(incoming: DataFrame, stored: DataFrame | None = None) -> Da
     if stored is not None:
         rows = rows.unionByName(stored.select(*STATUS_COLUMNS, F.struct("before", content.alias("after")).alias("old")))
     order = [o.alias(f"_o{i}") for i, o in enumerate(version_order())]
-    nights = rows.groupBy(*STATUS_KEY, F.to_date("loaded_at").alias("load_date")).agg(
+    nights = rows.repartition(*STATUS_KEY).groupBy(*STATUS_KEY, F.to_date("loaded_at").alias("load_date")).agg(
         F.min(F.struct(*order, "loaded_at", *CONTENT)).alias("newest"),
         F.max("old").alias("old"),
         count_where(F.col("old").isNull()).alias("row_count"),

@@ -58,6 +58,11 @@ def test_orphans_are_found_without_joins_or_sorts(spark):
     assert "Join" not in text and "Sort" not in text
 
 
+def test_nights_are_dealt_out_once(spark):
+    text = plan_text(nightly_versions(read_table(spark, data_dir("sf0.001"), "daily_status")))
+    assert text.count("Exchange") == 1 and text.count(" Sort [") == 1
+
+
 def test_stored_reports_are_not_sorted(spark, work_dir, monkeypatch):
     asked = []
 
