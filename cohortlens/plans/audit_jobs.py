@@ -169,7 +169,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(F.inline(F.array(*[F.struct(F.lit(n).alias("table_name"), f"{n}.orphan_rows", f"{n}.orphan_ids") for n in sides])))
 
 
-STATUS_KEY = [STUDENT, "date_key", "scholar_grade", "school_cd"]
+# The date comes first: rows grouped in this order can be written by date as they are.
+STATUS_KEY = ["date_key", STUDENT, "scholar_grade", "school_cd"]
 
 
 def version_order() -> list[F.Column]:
@@ -191,6 +192,11 @@ def latest_versions(daily_status: DataFrame) -> DataFrame:
     return kept.select(*cols)
 
 
+def latest_by_date(daily_status: DataFrame) -> DataFrame:
+    """``latest_versions``, each date's rows together and in one task: what writing them by date needs, from one shuffle."""
+    return latest_versions(daily_status.repartition("date_key"))
+
+
 def upsert_status_versions(incoming: DataFrame, table_path: str, table_exists: bool) -> DataFrame:
     """Merge status rows into the clean status table at ``table_path``,
     partitioned by date_key: for every key the newest loaded version wins.
@@ -201,13 +207,13 @@ def upsert_status_versions(incoming: DataFrame, table_path: str, table_exists: b
     """
     spark = incoming.sparkSession
     cols = SCHEMAS["daily_status"].fieldNames()
-    merged = latest_versions(incoming.select(*cols))
+    merged = latest_by_date(incoming.select(*cols))
     if table_exists:
         # Rows without a date share a partition, which is rewritten like any other.
         days = incoming.select(F.col("date_key").alias("day")).distinct()
         stored = spark.read.schema(SCHEMAS["daily_status"]).parquet(table_path)
         current = stored.join(days, F.col("date_key").eqNullSafe(F.col("day")), "left_semi")
-        merged = materialize(latest_versions(incoming.select(*cols).unionByName(current.select(*cols))))
+        merged = materialize(latest_by_date(incoming.select(*cols).unionByName(current.select(*cols))))
     merge_partitions(merged, table_path, "date_key")
     return spark.read.schema(SCHEMAS["daily_status"]).parquet(table_path).select(*cols)
 

@@ -9,6 +9,9 @@ the files it is replacing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,17 +46,22 @@ def write_partition(df: DataFrame, path: str, partition_col: str, value) -> None
 def merge_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions ``df`` has rows for (dynamic overwrite).
 
-    Rows are first clustered by the partition column so that each partition
-    is written by few tasks instead of every task writing a file into every
-    partition. Adaptive execution splits a partition that is too large for one
-    task."""
-    (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    The rows of a partition should already be together in few tasks, because
+    every task writes a file into each partition that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
+@contextmanager
+def open_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """While this holds, a writing task may keep the files of ``count`` partitions
+    open, so it need not sort its rows, and spill them, to write one after the other."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, "0")
+    spark.conf.set(name, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -63,6 +63,11 @@ def test_nights_are_dealt_out_once(spark):
     assert text.count("Exchange") == 1 and text.count(" Sort [") == 1
 
 
+def test_newest_versions_are_dealt_out_once_by_date(spark):
+    text = plan_text(audit_jobs.latest_by_date(read_table(spark, data_dir("sf0.001"), "daily_status")))
+    assert text.count("Exchange") == 1 and "hashpartitioning(date_key" in text and "Sort [date_key" in text
+
+
 def test_stored_reports_are_not_sorted(spark, work_dir, monkeypatch):
     asked = []
 
