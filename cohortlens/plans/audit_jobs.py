@@ -16,13 +16,14 @@ from cohortlens.functions.columns import count_where, day_number, local_micros,
 from cohortlens.operators.cohort import ABSENT, EXCUSED_NO, EXCUSED_YES, NOT_APPLICABLE, PRESENT, TARDY
 from cohortlens.operators.keys import first_per_key, join_checked
 from cohortlens.session import materialize, scratch_dir
-from cohortlens.sources.sinks import merge_partitions, table_exists
+from cohortlens.sources.sinks import merge_partitions, open_partitions, table_exists
 from cohortlens.sources.tables import KEY_COLUMN, SCHEMAS, SOURCE_TABLES, STUDENT, read_table
 
 # Grades the attendance jobs understand, as stored.
 KNOWN_GRADES = ("K",) + tuple(str(g) for g in range(1, 13))
 KNOWN_STATUSES = (PRESENT, TARDY, ABSENT, NOT_APPLICABLE)
 ACCEPTED = "accepted"
+REASONS = ("null_id", "null_date", "unknown_grade", "bad_status", "bad_excused", ACCEPTED)
 
 
 def _distinct_count(*cols: str) -> F.Column:
@@ -105,7 +106,8 @@ def validate_status(daily_status: DataFrame, out_path: str) -> DataFrame:
     and every other partition is the quarantine with its reason. Returns the
     written table."""
     checked = daily_status.withColumn("reason", status_rejection_reason())
-    checked.write.mode("overwrite").partitionBy("reason").parquet(out_path)
+    with open_partitions(daily_status.sparkSession, len(REASONS)):
+        checked.write.mode("overwrite").partitionBy("reason").parquet(out_path)
     return daily_status.sparkSession.read.parquet(out_path)
 
 

@@ -68,6 +68,22 @@ def test_newest_versions_are_dealt_out_once_by_date(spark):
     assert text.count("Exchange") == 1 and "hashpartitioning(date_key" in text and "Sort [date_key" in text
 
 
+def test_checked_rows_are_written_with_all_reasons_open(spark, work_dir, monkeypatch):
+    name, seen, opened = "spark.sql.maxConcurrentOutputFileWriters", [], audit_jobs.open_partitions
+    before = spark.conf.get(name)
+
+    def spy(session, count):
+        seen.append(count)
+        return opened(session, count)
+
+    monkeypatch.setattr(audit_jobs, "open_partitions", spy)
+    day = D(2022, 9, 1)
+    rows = [status_row(1, day), status_row(None, day), status_row(1, None), status_row(1, day, grade="PK"), status_row(1, day, status="?"), status_row(1, day, status="A", excused="?")]
+    written = audit_jobs.validate_status(spark.createDataFrame(rows, SCHEMAS["daily_status"]), f"{work_dir}/all-reasons")
+    assert sorted(row.reason for row in written.collect()) == sorted(audit_jobs.REASONS)
+    assert seen == [len(audit_jobs.REASONS)] and spark.conf.get(name) == before
+
+
 def test_stored_reports_are_not_sorted(spark, work_dir, monkeypatch):
     asked = []
 
