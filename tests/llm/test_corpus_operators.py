@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortlens.llm import binary_codes, byte_bpe, components, jaccard, language, mixing, quality_classifier, quality_rules, repeated_passages, token_counts, toxicity
+from cohortlens.session import materialize
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
@@ -140,6 +141,21 @@ def test_components_of_a_long_path(spark):
     assert found == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 60, 61: 60}
 
 
+@pytest.mark.parametrize(("partition_links", "most"), [(100, 1), (25, 3)])
+def test_rounds_over_few_links_start_few_tasks(spark, monkeypatch, partition_links, most):
+    monkeypatch.setattr(components, "PARTITION_LINKS", partition_links, raising=False)
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    links = spark.createDataFrame([(i, i + i % 3) for i in range(60)], "a long, b long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {row.node: row.component for row in components.connected_components(links).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {i: i for i in range(0, 60, 3)} | {i: 1 for i in range(62) if i % 3}
+    assert len(written) > 2 and max(df.rdd.getNumPartitions() for df in written[1:]) <= most
+
+
 def test_shared_passages_are_found_and_cut(spark):
     passage, short = words(7, 60), words(8, 49)
     texts = [" ".join(words(20, 30) + passage + words(21, 10)), " ".join(words(22, 5) + passage + short), " ".join(short), None, "", " ".join(passage)]
