@@ -102,32 +102,63 @@ def as_blocks(rows: DataFrame, coding: Coding, start: float) -> RDD:
     return rows.select(FEATURES, LABEL).mapInArrow(pack, "codes binary, label binary").rdd.map(unpack)
 
 
-def node_of_rows(codes: np.ndarray, splits: dict[int, Split]) -> np.ndarray:
-    """The node each row reaches; node i has the children 2i and 2i + 1, the root is 1."""
-    at = np.ones(codes.shape[1], np.int64)
+def moves(splits: dict[int, Split]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per level of a tree, the feature that each node looks at and the node that each of its codes leads to.
+
+    Node i has the children 2i and 2i + 1, the root is 1. A node without a split leads to itself.
+    """
+    levels: dict[int, dict[int, Split]] = {}
     for node in sorted(splits):
-        rows = np.flatnonzero(at == node)
-        at[rows] = 2 * node + ~splits[node].left_codes[codes[splits[node].feature, rows]]
+        levels.setdefault(node.bit_length(), {})[node] = splits[node]
+    out = []
+    for bits, level in levels.items():
+        feature = np.full(1 << bits, next(iter(level.values())).feature)
+        to = np.repeat(np.arange(1 << bits)[:, None], max(len(split.left_codes) for split in level.values()), axis=1)
+        for node, split in level.items():
+            feature[node] = split.feature
+            to[node, : len(split.left_codes)] = 2 * node + ~split.left_codes
+        out.append((feature, to))
+    return out
+
+
+def moved(codes: np.ndarray, at: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The node that each row reaches from ``at`` by the given ``moves``."""
+    rows = np.arange(codes.shape[1])
+    for feature, to in steps:
+        code = codes.reshape(-1).take((feature * len(rows)).take(at) + rows)
+        at = to.reshape(-1).take(at * to.shape[1] + code)
     return at
 
 
+def located(block: tuple, steps: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
+    """Codes, node, gradient and second derivative of the rows of a block."""
+    codes, label, log_odds = block
+    p = 1 / (1 + np.exp(-log_odds))
+    return codes, moved(codes, np.ones(len(label), np.int64), steps), label - p, p * (1 - p)
+
+
 def sums(blocks: Iterable[tuple], splits: dict[int, Split], nodes: list[int], starts: np.ndarray) -> np.ndarray:
     """Gradients, second derivatives and rows per node of ``nodes`` and code of every feature."""
-    out = np.zeros((3, len(nodes) * starts[-1]))
-    place = np.full(1 + max(*nodes, *(2 * node + 1 for node in splits), 1), -1)
+    steps = moves(splits)
+    return located_sums((located(block, steps) for block in blocks), nodes, starts, max(*nodes, *(2 * node + 1 for node in splits), 1))
+
+
+def located_sums(blocks: Iterable[tuple], nodes: list[int], starts: np.ndarray, last: int) -> np.ndarray:
+    """``sums`` of ``located`` blocks, whose rows are in nodes up to ``last``."""
+    sizes = np.diff(starts).tolist()
+    out = [np.zeros((3, len(nodes) * size)) for size in sizes]
+    place = np.full(last + 1, -1)
     place[nodes] = np.arange(len(nodes))
-    for codes, label, log_odds in blocks:
-        spot = place[node_of_rows(codes, splits)]
+    for codes, at, gradient, second in blocks:
+        spot = place.take(at)
         rows = np.flatnonzero(spot >= 0)
         if len(rows) < len(spot):
-            codes, label, log_odds, spot = codes[:, rows], label[rows], log_odds[rows], spot[rows]
-        p = 1 / (1 + np.exp(-log_odds))
-        first, weights = spot * starts[-1], (label - p, p * (1 - p), None)
-        for feature, start in enumerate(starts[:-1]):
-            cell = first + start + codes[feature]
-            for i, weight in enumerate(weights):
-                out[i] += np.bincount(cell, weight, out.shape[1])
-    return out.reshape(3, len(nodes), -1)
+            codes, spot, gradient, second = codes[:, rows], spot[rows], gradient[rows], second[rows]
+        for total, size, code in zip(out, sizes, codes, strict=True):
+            cell = spot * size + code
+            for i, weight in enumerate((gradient, second, None)):
+                total[i] += np.bincount(cell, weight, total.shape[1])
+    return np.concatenate([total.reshape(3, len(nodes), -1) for total in out], axis=2)
 
 
 def best_split(cells: np.ndarray, coding: Coding, params: BoostingParams) -> Split | None:
@@ -188,29 +219,37 @@ class SpreadRows:
 
     def advance(self, splits: dict[int, Split], values: np.ndarray) -> None:
         self.before, self.trees = self.blocks, self.trees + 1
-        self.blocks = self.blocks.map(lambda block: advanced(block, splits, values)).persist(StorageLevel.MEMORY_AND_DISK)
+        steps = moves(splits)
+        self.blocks = self.blocks.map(lambda block: advanced(block, steps, values)).persist(StorageLevel.MEMORY_AND_DISK)
         if self.trees % CHECKPOINT_TREES == 0:
             self.blocks.checkpoint()
 
 
 class OwnRows:
-    """Blocks of training rows that one task holds."""
+    """Blocks of training rows that one task holds. While a tree grows, each row's node is kept from level to level."""
 
     def __init__(self, blocks: Iterable[tuple]):
-        self.blocks = list(blocks)
+        self.blocks, self.located = list(blocks), []
 
     def best_splits(self, splits: dict[int, Split], nodes: list[int], coding: Coding, params: BoostingParams) -> dict[int, tuple]:
-        cells = sums(self.blocks, splits, nodes, coding.starts)
+        """``choose`` for each of ``nodes``: the root, then the children of all nodes that the last call split."""
+        if splits:
+            steps = moves({node // 2: splits[node // 2] for node in nodes})
+            self.located = [(codes, moved(codes, at, steps), *rest) for codes, at, *rest in self.located]
+        else:
+            self.located = [located(block, []) for block in self.blocks]
+        cells = located_sums(self.located, nodes, coding.starts, max(nodes))
         return {node: choose(cells[:, i], coding, params) for i, node in enumerate(nodes)}
 
     def advance(self, splits: dict[int, Split], values: np.ndarray) -> None:
-        self.blocks = [advanced(block, splits, values) for block in self.blocks]
+        steps = moves(splits)
+        self.blocks = [advanced(block, steps, values) for block in self.blocks]
 
 
-def advanced(block: tuple, splits: dict[int, Split], values: np.ndarray) -> tuple:
-    """A block after one more tree, whose leaves have ``values`` by node."""
+def advanced(block: tuple, steps: list[tuple[np.ndarray, np.ndarray]], values: np.ndarray) -> tuple:
+    """A block after one more tree, given by its ``moves`` and the ``values`` of its leaves by node."""
     codes, label, log_odds = block
-    return codes, label, log_odds + values[node_of_rows(codes, splits)]
+    return codes, label, log_odds + values.take(moved(codes, np.ones(len(label), np.int64), steps))
 
 
 def grow_tree(rows: SpreadRows | OwnRows, coding: Coding, params: BoostingParams) -> tuple[dict[int, Split], np.ndarray]:

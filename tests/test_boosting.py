@@ -8,6 +8,7 @@ import pickle
 import numpy as np
 import pytest
 
+from cohortlens.ml import boosting
 from cohortlens.ml.boosting import BoostingParams, Coding, OwnRows, SpreadRows, best_split, fit_trees, grow_tree, log_odds, sums
 from cohortlens.session import materialize
 
@@ -60,6 +61,14 @@ def test_leaves_are_split_by_greatest_gain(made_up):
     assert {n: s.gain for n, s in chosen.items()} == pytest.approx({n: s.gain for n, s in grown.items()})
 
 
+def test_rows_move_one_level_at_a_time(made_up, monkeypatch):
+    coding, blocks = blocks_of(*made_up)
+    levels, moved = [], boosting.moved
+    monkeypatch.setattr(boosting, "moved", lambda codes, at, steps: levels.append(len(steps)) or moved(codes, at, steps))
+    grow_tree(OwnRows(blocks), coding, BoostingParams(max_depth=4))
+    assert levels == [0, 1, 1, 1]
+
+
 def test_leaves_keep_enough_rows_and_constant_labels_need_no_split(spark, made_up):
     x, y = made_up
     trees = fit_trees(frame(spark, x, y, 1), {1: 7}, BoostingParams(max_iter=5, min_instances_per_node=100), y.mean())
