@@ -12,6 +12,7 @@ through scoring unchanged.
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
@@ -181,6 +182,10 @@ def _fingerprint(stats, params: BoostingParams, spark_version: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
+# By the folder of a model, who may write to it: runs at the same time may have the same training inputs.
+_WRITERS: dict[str, threading.Lock] = {}
+
+
 def fit(
     training_features: DataFrame,
     params: BoostingParams = DEFAULT_PARAMS,
@@ -211,9 +216,14 @@ def fit(
         raise EmptyTrainingSet("the training cohort is empty: no student was enrolled on the training as-of date")
     if store and not save_to:
         save_to = f"{store.rstrip('/')}/{_fingerprint(stats, params, spark.version)}"
-        saved = load(spark, save_to)
-        if saved:
-            return saved
+        with _WRITERS.setdefault(save_to, threading.Lock()):
+            return load(spark, save_to) or _fit_inputs(inputs, params, save_to, n, int(stats["pos"] or 0))
+    return _fit_inputs(inputs, params, save_to or scratch_dir(spark, "model"), n, int(stats["pos"] or 0))
+
+
+def _fit_inputs(inputs: DataFrame, params: BoostingParams, path: str, n: int, positive: int) -> FittedModel:
+    """Fit and save a model of ``n`` materialized training inputs, ``positive`` of which have the label."""
+    spark = inputs.sparkSession
     parts = fit_partitions(spark, n)
     if parts < inputs.rdd.getNumPartitions():
         inputs = inputs.coalesce(parts)
@@ -221,9 +231,8 @@ def fit(
     # One code more than the training values, for null and unseen ones.
     codes = {FEATURES.index(c): len(labels) + 1 for c, labels in zip(CATEGORICAL, index.labelsArray, strict=True)}
     rows = index.transform(inputs).select(_model_input().alias(boosting.FEATURES), F.col(LABEL).alias(boosting.LABEL))
-    positive = int(stats["pos"] or 0)
     trees = boosting.fit_trees(rows, codes, params, positive / n)
-    model = FittedModel(index, trees, save_to or scratch_dir(spark, "model"), n, positive)
+    model = FittedModel(index, trees, path, n, positive)
     save(spark, model)
     return model
 

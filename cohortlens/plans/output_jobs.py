@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cohortlens.plans.cohort_jobs import scoring_features
 from cohortlens.plans.report import REPORT_COLUMNS, band_history_changes, risk_report
-from cohortlens.session import scratch_dir
+from cohortlens.session import scratch_dir, side_by_side
 from cohortlens.sources.sinks import partition_path, path_exists, read_csv, read_partitioned, write_csv, write_partition
 from cohortlens.spec import as_date
 
@@ -120,14 +120,12 @@ BACKFILL_RUNS = (dt.date(2023, 9, 20), dt.date(2023, 10, 17), dt.date(2023, 11,
 
 def as_of_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None, run_dates: Iterable = BACKFILL_RUNS) -> DataFrame:
     """Recompute the report for past run dates, each with its own model, into
-    the dated results table. Dates whose partition is already committed are
-    skipped, so a restarted backfill resumes where it stopped."""
+    the dated results table, several dates at a time. Dates whose partition is already
+    committed are skipped, so a restarted backfill resumes where it stopped."""
     path = table_path or scratch_dir(spark, "risk-backfill")
-    for day in run_dates:
-        day = as_date(day)
-        if committed(spark, partition_path(path, "ds", day.isoformat())):
-            continue
-        run_report(spark, data_dir, path, day)
+    days = dict.fromkeys(map(as_date, run_dates))
+    missing = [day for day in days if not committed(spark, partition_path(path, "ds", day.isoformat()))]
+    side_by_side(spark, lambda day: run_report(spark, data_dir, path, day), missing)
     return read_partitioned(spark, path, REPORT_SCHEMA)
 
 

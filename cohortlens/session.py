@@ -6,8 +6,10 @@ import getpass
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,6 +58,18 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+# Runs whose Spark jobs share the cluster at a time.
+RUNS_AT_A_TIME = 3
+
+
+def side_by_side(spark: SparkSession, run: Callable, items: Iterable) -> list:
+    """``run`` of every item, in order. The Spark jobs of several items run at the same
+    time, so that cores which one leaves idle, such as while a model is fitted, serve the others."""
+    with ThreadPoolExecutor(RUNS_AT_A_TIME) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        return [one.result() for one in started]
+
+
 def local_session(cores: str = "*", app_name: str = "cohortlens") -> SparkSession:
     """A local session for command-line use and tests; clusters bring their own."""
     return (

@@ -4,6 +4,7 @@ backfill and the feature history."""
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,19 @@ def test_feature_history_merge_is_idempotent(spark, work_dir):
     assert sorted(table.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+def test_backfill_runs_dates_at_the_same_time(spark, work_dir, monkeypatch):
+    both, path = threading.Barrier(2, timeout=60), f"{work_dir}/backfill-both"
+
+    def report(spark, data_dir, table_path, day):
+        both.wait()
+        O.write_partition(spark.createDataFrame([], O.REPORT_SCHEMA), table_path, "ds", day.isoformat())
+
+    monkeypatch.setattr(O, "run_report", report)
+    days = [dt.date(2023, 11, 14), dt.date(2023, 11, 15), dt.date(2023, 11, 14)]
+    assert O.as_of_backfill(spark, "unused", path, days).count() == 0
+    assert all(O.committed(spark, f"{path}/ds={day}") for day in days)
+
+
 def test_backfill_resumes_with_dates_not_yet_written(spark, work_dir, monkeypatch):
     path = f"{work_dir}/backfill"
     calls = []
