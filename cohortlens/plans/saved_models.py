@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.ml.model import DEFAULT_PARAMS, FEATURES, BoostingParams, FittedModel, fit, load, score
 from cohortlens.plans.features import build_features
-from cohortlens.session import scratch_dir
+from cohortlens.session import scratch_dir, side_by_side
 from cohortlens.sources.sinks import partition_path, path_exists
 from cohortlens.sources.tables import Sources
 from cohortlens.spec import SCORING, TRAINING, CohortSpec
@@ -83,11 +83,14 @@ def score_runs(
     model it used. A model is fitted only where none in ``folder`` (by default a
     new one) has the same tables and settings; otherwise no training row is built."""
     registry = ModelRegistry(spark, folder or scratch_dir(spark, "model-registry"))
-    rows = []
-    for number, (day, sources) in enumerate(runs, 1):
-        model, version, fitted = registry.model(sources, training, params)
+
+    def scored(run: tuple) -> tuple:
+        number, day, sources, (model, version, fitted) = run
         # Added up as decimals, so that the mean does not depend on the order of the rows.
         total = F.sum(F.col("attrition_probability").cast("decimal(28,18)")).cast("double")
         n, mean = score(model, build_features(sources, scoring.at(day))).agg(F.count(F.lit(1)), total / F.count(F.lit(1))).first()
-        rows.append((number, day, fitted, version, model.train_rows, model.positive_rows, n, mean))
-    return spark.createDataFrame(rows, RUNS)
+        return number, day, fitted, version, model.train_rows, model.positive_rows, n, mean
+
+    # Models are looked up and fitted in the order of the runs, while the runs before are still scored.
+    ready = ((number, day, sources, registry.model(sources, training, params)) for number, (day, sources) in enumerate(runs, 1))
+    return spark.createDataFrame(side_by_side(spark, scored, ready), RUNS)

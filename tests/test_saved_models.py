@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 
 import pytest
@@ -40,6 +41,14 @@ def test_runs_fit_only_after_a_correction(spark, work_dir, monkeypatch):
     assert (later.fitted, later.model_version, built) == (False, 2, [SCORING.school_year])
 
 
+def test_runs_are_scored_at_the_same_time(spark, work_dir, monkeypatch):
+    sources, both, score = load_sources(spark, data_dir("sf0.001")), threading.Barrier(2, timeout=60), M.score
+    monkeypatch.setattr(M, "score", lambda *args: both.wait() >= 0 and score(*args))
+    runs = M.score_runs(spark, [(SCORING.as_of, sources)] * 2, f"{work_dir}/registry-both", params=PARAMS).collect()
+    assert [(r.run, r.fitted, r.model_version) for r in runs] == [(1, True, 1), (2, False, 1)]
+    assert runs[0].mean_probability == runs[1].mean_probability
+
+
 def test_nothing_to_learn_from_is_an_error(spark, work_dir):
     sources = load_sources(spark, data_dir("sf0.001"))
     with pytest.raises(EmptyTrainingSet):
