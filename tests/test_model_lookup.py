@@ -18,7 +18,7 @@ PARAMS = BoostingParams(max_iter=2)
 def test_unchanged_files_need_no_training_rows(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
     for name in SCHEMAS:
-        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), f"{folder}/{name}.parquet")
     first = report.fitted_model(spark, folder, params=PARAMS)
 
     def unexpected(*_):
