@@ -13,17 +13,17 @@ possible neighbour are skipped.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import Remembered, map_batches, start_operator, worker_state
+from cohortlens.llm.batches import map_batches, start_operator, worker_state
+from cohortlens.llm.words import words
 from cohortlens.operators.keys import join_checked
 from cohortlens.session import materialize, scratch_dir
 
@@ -40,27 +40,63 @@ DENSE_SHARE = 0.07
 BLOCK_EXAMPLES = 64
 # Similarities are rounded to so many digits, so that equal ones are ties.
 DIGITS = 5
-REMEMBERED_WORDS = 300_000
 # Documents whose similarities with all examples are held at once.
 SCORED_AT_ONCE = 512
 _COUNT_PARTS = 64
 
+_OTHERS = np.dtype([("example", np.int32), ("weight", np.float32)])
 _EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum())
 
 
-def terms_of_word(word: str) -> tuple[str, ...]:
-    """The terms of a word between spaces: itself in lower case without punctuation, and its first letters."""
-    word = word.strip(_EDGES).lower()
-    return () if not word else (word, word[:STEM] + "*") if len(word) > STEM else (word,)
+@dataclass
+class WordTerms:
+    """The terms of several texts.
+
+    ``terms`` has those of all distinct words between spaces: first each in lower
+    case without punctuation, then each one's first letters, empty where there is
+    no such term. ``word`` has the place of each word of the texts, in order, and
+    ``text`` its text.
+    """
+
+    terms: pa.Array
+    word: np.ndarray
+    text: np.ndarray
+    n_texts: int
+
+    def count(self, numbers: np.ndarray, n_numbers: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The distinct numbers of each text, ascending, and how often each occurs.
+
+        ``numbers`` has that of each of ``terms``, below ``n_numbers``; terms below 0 do not count.
+        """
+        found = numbers.reshape(2, -1)[:, self.word]
+        keys, counts = np.unique((found + self.text * n_numbers)[found >= 0], return_counts=True)
+        keys, bounds = (keys % n_numbers).astype(np.int32), np.searchsorted(keys, np.arange(self.n_texts + 1) * n_numbers)
+        return [(keys[a:b], counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def word_terms(texts: pa.Array) -> WordTerms:
+    """The terms of all words between spaces, found for the whole column at once."""
+    # Python lower-cases letters by their place in a word, which Arrow does not.
+    split = pc.utf8_split_whitespace(pa.array([(text or "").lower() for text in texts.to_pylist()], pa.string()))
+    coded = split.flatten().dictionary_encode()
+    whole = pc.ascii_trim(coded.dictionary, characters=_EDGES)
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, STEM), "*", "")
+    stems = pc.if_else(pc.greater(pc.utf8_length(whole), STEM), stems, "")
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    return WordTerms(pa.concat_arrays([whole, stems]), coded.indices.to_numpy(), text, len(texts))
 
 
 def example_terms(examples: DataFrame) -> pa.Table:
     """doc_id, label, terms (ascending) and counts of each example, in the order of their ids."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [sorted(Counter(chain.from_iterable(map(terms_of_word, (text or "").split()))).items()) for text in batch.column("text").to_pylist()]
-        terms, counts = [[t for t, _ in row] for row in found], [[n for _, n in row] for row in found]
-        columns = {"terms": pa.array(terms, pa.list_(pa.string())), "counts": pa.array(counts, pa.list_(pa.int32()))}
+        found = word_terms(batch.column("text"))
+        coded = found.terms.dictionary_encode()
+        order = pc.sort_indices(coded.dictionary)
+        numbers = np.argsort(order.to_numpy())[coded.indices.to_numpy()]
+        numbers[pc.equal(found.terms, "").to_numpy(zero_copy_only=False)] = -1
+        rows, names = found.count(numbers, len(order)), coded.dictionary.take(order)
+        columns = {"terms": pa.array([names.take(pa.array(t)).to_pylist() for t, _ in rows], pa.list_(pa.string())), "counts": pa.array([n for _, n in rows], pa.list_(pa.int32()))}
         return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "label": batch.column("label")} | columns)
 
     kind = examples.schema["doc_id"].dataType.simpleString()
@@ -78,25 +114,31 @@ def without_copies(examples: pa.Table) -> pa.Table:
     return examples.take(pa.array(list(first.values()), pa.int64()))
 
 
+def term_hashes(terms: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each term; 0 for empty ones."""
+    found, out = words(terms), np.zeros(len(terms), np.uint64)
+    out[found.counts > 0] = found.hashes
+    return out
+
+
 class TermNumbers:
     """Numbers the terms of texts by their place in ``terms``; other terms are ignored."""
 
     def __init__(self, terms: list[str]):
-        numbers = {term: i for i, term in enumerate(terms)}
-        self.words = Remembered(lambda new: [tuple(numbers[t] for t in terms_of_word(word) if t in numbers) for word in new], REMEMBERED_WORDS)
+        hashes, places = np.unique(term_hashes(pa.array(terms, pa.string())), return_index=True)
+        self.n_terms, self.hashes, self.places = len(terms), pd.Index(hashes), np.append(places, -1)
 
-    def count(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def count(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """The distinct terms of each text, ascending, and how often each occurs."""
-        split = [(text or "").split() for text in texts]
-        known = self.words.results(set().union(*split))
-        return [np.unique(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32), return_counts=True) for words in split]
+        found = word_terms(texts)
+        return found.count(self.places[self.hashes.get_indexer(term_hashes(found.terms))], self.n_terms)
 
 
 def counted_terms(docs: DataFrame, numbers) -> DataFrame:
     """doc_id, terms and counts (32-bit numbers) of every document, written once and read for frequencies and scores."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = numbers().count(batch.column("text").to_pylist())
+        found = numbers().count(batch.column("text"))
         columns = {"terms": [t.astype(np.int32).tobytes() for t, _ in found], "counts": [n.astype(np.int32).tobytes() for _, n in found]}
         return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | columns)
 
@@ -142,9 +184,9 @@ class ExampleIndex:
 
     ``weights`` holds the weight of each term. Terms in many examples are rows of
     ``dense``, which holds one matrix per block of examples, and of ``highest``,
-    their greatest weight in each block; ``examples`` and ``values`` hold the
-    others' examples and weights, those of term t from ``first[t]`` to
-    ``first[t + 1]``. Votes are raised to ``power``.
+    their greatest weight in each block; ``others`` holds the examples and weights
+    of the other terms, those of term t from ``first[t]`` to ``first[t + 1]``.
+    Votes are raised to ``power``.
     """
 
     weights: np.ndarray
@@ -157,8 +199,7 @@ class ExampleIndex:
     dense: list[np.ndarray] = field(init=False)
     highest: np.ndarray = field(init=False)
     first: np.ndarray = field(init=False)
-    examples: np.ndarray = field(init=False)
-    values: np.ndarray = field(init=False)
+    others: np.ndarray = field(init=False)
     power: float = 1.0
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -182,14 +223,14 @@ class ExampleIndex:
         self.dense = [np.ascontiguousarray(dense[:-1, block]) for block in self.blocks]
         self.highest = np.stack([dense[:-1, block].max(axis=1) for block in self.blocks], axis=1)
         order = np.flatnonzero(~inside)[np.argsort(terms[~inside], kind="stable")]
-        self.examples, self.values = examples[order], values[order]
+        self.others = np.empty(len(order), _OTHERS)
+        self.others["example"], self.others["weight"] = examples[order], values[order]
         self.first = np.searchsorted(terms[order], np.arange(len(self.weights) + 1))
 
-    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine of each document (rows) with each example (columns).
+    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The cosine of each document (rows) with each example (columns), and a value that the NEAREST + 1 greatest of each document reach.
 
-        It is exact for the NEAREST + 1 greatest of a document, and otherwise
-        exact or too small.
+        The cosine is exact for these, and otherwise exact or too small.
         """
         common, out = np.zeros((len(vectors), len(self.highest)), np.float32), np.zeros((len(vectors), len(self.labels)), np.float32)
         for i, (terms, counts) in enumerate(vectors):
@@ -198,17 +239,20 @@ class ExampleIndex:
             terms, weights = terms[row < 0], weights[row < 0]
             start, n = self.first[terms], self.first[terms + 1] - self.first[terms]
             at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
-            out[i] = np.bincount(self.examples[at], self.values[at] * np.repeat(weights, n), out.shape[1])
+            # An example and its weight are read as one number, as reading memory costs the most here.
+            found = self.others.view(np.int64).take(at).view(_OTHERS)
+            out[i] = np.bincount(found["example"], found["weight"] * np.repeat(weights, n), out.shape[1])
         bound = common @ self.highest + np.stack([out[:, block].max(axis=1) for block in self.blocks], axis=1)
         # The most promising blocks first; what they hold then rules out most of the others.
         chosen = bound >= np.partition(bound, -min(2, bound.shape[1]), axis=1)[:, -min(2, bound.shape[1]), None]
         self._add(out, common, chosen)
         if out.shape[1] > NEAREST + 1:
-            least = np.partition(out, -NEAREST - 1, axis=1)[:, -NEAREST - 1, None]
-            self._add(out, common, ~chosen & (bound >= least - 2 * 10.0**-DIGITS))
+            least = np.partition(out, -NEAREST - 1, axis=1)[:, -NEAREST - 1] - 2 * 10.0**-DIGITS
+            self._add(out, common, ~chosen & (bound >= least[:, None]))
         else:
+            least = np.zeros(len(out))
             self._add(out, common, ~chosen)
-        return out
+        return out, least
 
     def _add(self, out: np.ndarray, common: np.ndarray, chosen: np.ndarray) -> None:
         """Add the part of the terms in ``common`` to the similarities with the ``chosen`` blocks."""
@@ -222,12 +266,12 @@ class ExampleIndex:
 
         ``left_out`` names an example for each document that has no vote.
         """
-        found = np.round(self.similarities(vectors), DIGITS)
+        found, reached = self.similarities(vectors)
+        found = np.round(found, DIGITS)
         if left_out is not None:
             found[np.arange(len(found)), left_out] = 0
         out = []
-        for similarity in found:
-            least = np.partition(similarity, -NEAREST)[-NEAREST] if len(similarity) > NEAREST else 0.0
+        for similarity, least in zip(found, reached, strict=True):
             near = np.flatnonzero((similarity >= least) & (similarity > 0))
             near = near[np.argsort(-similarity[near], kind="stable")][:NEAREST]
             weights = similarity[near] * self.importance[near]
